@@ -72,7 +72,7 @@ def document_kind(url: Column) -> Column:
 
 
 def _path(doc: Column, path: str) -> Column:
-    return F.variant_get(doc, path)
+    return F.variant_get(doc, path, "variant")
 
 
 def typed_field(doc: Column, path: str, spark_type: str) -> Column:
