@@ -183,7 +183,7 @@ LATE_CALLS = f"""
 SELECT (load_date - CAST({_CALL_TIME} AS DATE))::INTEGER AS delay_days,
        count(*)::BIGINT AS calls,
        count(DISTINCT incident_number)::BIGINT AS incidents,
-       count_if(nature_of_call LIKE '%Accident%')::BIGINT AS accidents
+       count_if(coalesce(nature_of_call LIKE '%Accident%', false))::BIGINT AS accidents
 FROM police_calls GROUP BY 1
 """
 
