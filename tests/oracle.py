@@ -24,7 +24,7 @@ def duck_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, _dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
@@ -37,7 +37,17 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple(
+        (x is None, str(type(x)), f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def normalised(rows) -> list[tuple]:
@@ -67,5 +77,5 @@ def assert_matches(df, sql: str, source_dir: str, check_names: bool = True) -> i
     want = normalised(expected)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != expected {w}"
+        assert _same(g, w), f"row {g} != expected {w}"
     return len(got)
