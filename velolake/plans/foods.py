@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake.functions.columns import stamp_date
 from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
 from velolake.operators.transforms import any_of
 from velolake.session import run_label, source_table
+from velolake.sources.files import csv_multiline
 from velolake.sources.tables import TableStore
 
 # Nutrients kept in the branded table: exact names, then LIKE patterns.
@@ -124,6 +126,24 @@ def publish_branded(store: TableStore, rows: DataFrame) -> GateReport:
     return report
 
 
+def bronze_load(store: TableStore, manifest: dict[str, str], day, suffix: str = "_bronze") -> DataFrame:
+    """Load each CSV file of a release into its own bronze table, stamped with the load day.
+
+    ``manifest`` maps a table name to its file(s). Headers name the columns, quoted cells
+    may hold commas, doubled quotes and newlines, and types are inferred (a declared
+    schema is cheaper at scale: see ``csv_multiline``). Each table is replaced whole.
+    Returns one row per table: table_name, row_count, column_count.
+    """
+    spark = store.spark
+    rows = []
+    for name, path in manifest.items():
+        table = stamp_date(csv_multiline(spark, path), "uploaded_date", day)
+        store.overwrite(table, f"{name}{suffix}")
+        written = store.read(f"{name}{suffix}")
+        rows.append((name, written.count(), len(written.columns)))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+
+
 # ---------------------------------------------------------------------------------------
 # exact order statistics without gathering a group's rows
 # ---------------------------------------------------------------------------------------

@@ -243,3 +243,9 @@ WHERE nature_of_call LIKE '%Accident%' AND block IS NOT NULL AND location IS NOT
 GROUP BY block, upper(trim(location))
 HAVING count(DISTINCT load_date) >= 3
 """
+
+# Gold history after a full backfill: the silver rows of every day that passes the gate.
+INCIDENTS_GOLD_HISTORY = INCIDENTS_BACKFILL_REPORT.replace(
+    "SELECT event_date, silver_rows, passed,\n       CASE WHEN passed THEN silver_rows ELSE 0 END::BIGINT AS gold_rows\nFROM judged",
+    "SELECT * FROM silver WHERE event_date IN (SELECT event_date FROM judged WHERE passed)",
+)

@@ -25,6 +25,7 @@ from velolake.functions.columns import map_values, text_before
 from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
 from velolake.operators.transforms import filter_batch, union_all
 from velolake.session import run_label, source_table
+from velolake.sources.files import csv_typed
 from velolake.sources.tables import TableStore
 
 # The 20 measure columns of a produce file, in file order.
@@ -151,6 +152,26 @@ def publish_produce(store: TableStore, files: dict[str, DataFrame], day) -> dict
     return reports
 
 
+def read_produce_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read each kind's CSV file by position: the header's names are ignored and the 22
+    columns are bound to ``name, energy_kcal_kj`` and the 20 measures; ``kind`` records
+    which file a row came from."""
+    parts = [
+        csv_typed(spark, path, FILE_COLUMNS, text_columns=("name", "energy_kcal_kj")).select(
+            F.lit(kind).alias("kind"), *FILE_COLUMNS
+        )
+        for kind, path in paths.items()
+    ]
+    return union_all(*parts)
+
+
+def load_produce_bronze(store: TableStore, typed: DataFrame, day) -> None:
+    """Write each kind's typed rows to its bronze table, stamped with the load day."""
+    for kind, (bronze, _, _) in TABLES.items():
+        rows = typed.where(F.col("kind") == kind).drop("kind").withColumn(DAY, F.lit(day).cast("date"))
+        store.replace_partition(rows, bronze, DAY, day)
+
+
 # ---------------------------------------------------------------------------------------
 # reports
 # ---------------------------------------------------------------------------------------

@@ -30,7 +30,8 @@ def csv_typed(
     """
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = spark.read.csv(
-        path, schema=schema, header=True, enforceSchema=True, multiLine=True, escape='"'
+        path, schema=schema, header=True, enforceSchema=True, multiLine=True, escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
     text = set(text_columns)
     return raw.select(
@@ -45,7 +46,13 @@ def csv_multiline(
 
     With ``schema`` the header names must match it; without one, types are inferred.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -55,4 +62,11 @@ def csv_multiline(
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a DataFrame as CSV with a header, quoting fields that need it."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

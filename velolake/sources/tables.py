@@ -71,45 +71,51 @@ class TableStore:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
 
     # -- history writes ----------------------------------------------------------------
-    def _ensure_partitioned(self, df: DataFrame, name: str, column: str) -> list[str]:
+    def _ensure_partitioned(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> list[str]:
+        parts = [columns] if isinstance(columns, str) else list(columns)
         if not self.exists(name):
-            data_cols = [c for c in df.columns if c != column]
+            data_cols = [c for c in df.columns if c not in parts]
             (
-                df.select(*data_cols, column)
+                df.select(*data_cols, *parts)
                 .limit(0)
                 .write.format("parquet")
-                .partitionBy(column)
+                .partitionBy(*parts)
                 .saveAsTable(self.qualified(name))
             )
-        return [c for c in self.columns(name) if c != column]
+        return [c for c in self.columns(name) if c not in parts]
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value) -> None:
         """Make partition ``column = value`` hold exactly ``df``'s rows (created if missing)."""
         data_cols = self._ensure_partitioned(df, name, column)
+        # the view lives in the DataFrame's own session (a micro-batch has its own)
+        session = df.sparkSession
         view = f"_velolake_{uuid.uuid4().hex[:12]}"
         df.select(*data_cols).createOrReplaceTempView(view)
         try:
-            self.spark.sql(
+            session.sql(
                 f"INSERT OVERWRITE TABLE {self.qualified(name)} "
                 f"PARTITION (`{column}` = {_sql_literal(value)}) "
                 f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
-    def replace_partitions(self, df: DataFrame, name: str, column: str) -> None:
+    def replace_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
         """Replace every partition present in ``df``; other partitions are kept."""
-        data_cols = self._ensure_partitioned(df, name, column)
+        parts = [columns] if isinstance(columns, str) else list(columns)
+        data_cols = self._ensure_partitioned(df, name, parts)
+        session = df.sparkSession
         view = f"_velolake_{uuid.uuid4().hex[:12]}"
-        df.select(*data_cols, column).createOrReplaceTempView(view)
+        df.select(*data_cols, *parts).createOrReplaceTempView(view)
         try:
-            with _session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}`) "
-                    f"SELECT {', '.join(f'`{c}`' for c in [*data_cols, column])} FROM {view}"
+            with _session_conf(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                session.sql(
+                    f"INSERT OVERWRITE TABLE {self.qualified(name)} "
+                    f"PARTITION ({', '.join(f'`{c}`' for c in parts)}) "
+                    f"SELECT {', '.join(f'`{c}`' for c in [*data_cols, *parts])} FROM {view}"
                 )
         finally:
-            self.spark.catalog.dropTempView(view)
+            session.catalog.dropTempView(view)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Plain append, creating the table on first use (no de-duplication)."""
