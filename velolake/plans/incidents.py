@@ -143,45 +143,52 @@ def daily_refresh(store: TableStore, calls: DataFrame, gazetteer: DataFrame, day
     return publish_day(store, day)
 
 
+def publish_days(store: TableStore, days: list) -> dict:
+    """Gate and publish many batch days at once from their written bronze rows.
+
+    Silver is derived from bronze and judged with one grouped aggregate. Passing days
+    replace their gold partitions; failing days lose any gold they had and keep their
+    silver rows for a retry; passing days end with no silver rows, as after a purge.
+    Every step is idempotent, so a stopped run is simply run again. Returns
+    ``{day: (silver_rows, passed)}``.
+    """
+    if not days:
+        return {}
+    silver = accident_silver(store.read(BRONZE).where(F.col(DAY).isin(days)))
+    verdict = {r[DAY]: (int(r["rows"]), bool(r["passed"])) for r in report_by_group(silver, DAY, GATE).collect()}
+    passed = [d for d in days if verdict.get(d, (0, False))[1]]
+    failed = [d for d in days if not verdict.get(d, (0, False))[1]]
+    store.drop_partitions(SILVER, DAY, days)
+    if failed:
+        store.replace_partitions(silver.where(F.col(DAY).isin(failed)), SILVER, DAY)
+    store.drop_partitions(GOLD, DAY, failed)
+    if passed:
+        store.replace_partitions(silver.where(F.col(DAY).isin(passed)), GOLD, DAY)
+    return {d: verdict.get(d, (0, False)) for d in days}
+
+
 def backfill(store: TableStore, calls: DataFrame, gazetteer: DataFrame, city: str = CITY) -> DataFrame:
     """Run the daily job for every load date at once, as set-based Spark jobs.
 
     Days already in gold are skipped (a restart after a stop neither re-writes nor
-    duplicates them). Pending days are processed together: bronze and silver are written
-    with dynamic partition overwrite, the gate is one grouped aggregate over all days, the
-    passing days are copied to gold from silver, and only then purged from silver. Failed
-    days stay in silver for a retry. Returns one report row per load date.
+    duplicates them). Pending days are processed together: bronze is written with one
+    dynamic partition overwrite, then ``publish_days`` gates all of them with one grouped
+    aggregate and publishes the passing ones. Returns one report row per load date.
     """
     spark = calls.sparkSession
     published = {_dt.date.fromisoformat(v) for v in store.partition_values(GOLD, DAY)}
     all_days = [r[0] for r in calls.select("load_date").distinct().collect()]
     pending = sorted(d for d in all_days if d not in published)
-
     if pending:
         todo = calls.where(F.col("load_date").isin(pending))
         store.replace_partitions(bronze_calls(todo, gazetteer, city), BRONZE, DAY)
-        bronze = store.read(BRONZE).where(F.col(DAY).isin(pending))
-        store.replace_partitions(accident_silver(bronze), SILVER, DAY)
-        silver = store.read(SILVER).where(F.col(DAY).isin(pending))
-        by_day = {r[DAY]: r for r in report_by_group(silver, DAY, GATE).collect()}
-        passed = [d for d in pending if d in by_day and by_day[d]["passed"]]
-        if passed:
-            store.replace_partitions(store.read(SILVER).where(F.col(DAY).isin(passed)), GOLD, DAY)
-            store.drop_partitions(SILVER, DAY, passed)
-    else:
-        by_day, passed = {}, []
-
-    rows = []
-    for d in pending:
-        n = int(by_day[d]["rows"]) if d in by_day else 0
-        ok = d in passed
-        rows.append((d, n, ok, n if ok else 0))
+    outcome = publish_days(store, pending)
+    rows = [(d, n, ok, n if ok else 0) for d, (n, ok) in outcome.items()]
     if published:
         gold_counts = (
             store.read(GOLD).where(F.col(DAY).isin(sorted(published))).groupBy(DAY).count().collect()
         )
-        for r in gold_counts:
-            rows.append((r[DAY], int(r["count"]), True, int(r["count"])))
+        rows += [(r[DAY], int(r["count"]), True, int(r["count"])) for r in gold_counts]
     return spark.createDataFrame(
         rows, "event_date date, silver_rows bigint, passed boolean, gold_rows bigint"
     )

@@ -8,7 +8,8 @@ day at a time, so every write can be re-run without duplicating rows:
 * ``replace_partition``   ``INSERT OVERWRITE ... PARTITION (day = D)``: clears the day even
                           when the new rows are empty, and leaves other days alone.
 * ``replace_partitions``  dynamic partition overwrite: every day present in the input is
-                          replaced, days absent from it are kept.
+                          replaced, days absent from it are kept; rows are rebalanced by
+                          day first so each day is written as a few right-sized files.
 * ``drop_partitions``     purge published days from a table; a missing table is a no-op.
 """
 
@@ -109,10 +110,14 @@ class TableStore:
         df.select(*data_cols, *parts).createOrReplaceTempView(view)
         try:
             with _session_conf(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                # REBALANCE clusters rows by partition value; adaptive execution then
+                # splits oversized days and merges small ones, so each partition gets a
+                # few right-sized files instead of one file per task
                 session.sql(
                     f"INSERT OVERWRITE TABLE {self.qualified(name)} "
                     f"PARTITION ({', '.join(f'`{c}`' for c in parts)}) "
-                    f"SELECT {', '.join(f'`{c}`' for c in [*data_cols, *parts])} FROM {view}"
+                    f"SELECT /*+ REBALANCE({', '.join(f'`{c}`' for c in parts)}) */ "
+                    f"{', '.join(f'`{c}`' for c in [*data_cols, *parts])} FROM {view}"
                 )
         finally:
             session.catalog.dropTempView(view)

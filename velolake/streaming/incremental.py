@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velolake.operators.quality import report_by_group
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.plans import produce as pr
@@ -43,25 +42,13 @@ def _run(stream_writer) -> None:
 # incidents
 # ---------------------------------------------------------------------------------------
 def refresh_days(store: TableStore, gazetteer: DataFrame, days: list, city: str = inc.CITY) -> None:
-    """Rebuild bronze, silver and the gate for the given load days from every landed row,
-    then make gold hold exactly the passing days among them."""
+    """Rebuild bronze for the given load days from every landed row, then re-gate and
+    publish them, so gold holds exactly the passing days."""
     if not days:
         return
     landed = store.read(LANDED_CALLS).where(F.col("load_date").isin(days)).drop("batch_id")
     store.replace_partitions(inc.bronze_calls(landed, gazetteer, city), inc.BRONZE, inc.DAY)
-    bronze = store.read(inc.BRONZE).where(F.col(inc.DAY).isin(days))
-    # clear the days first so a day whose accident rows all dropped out ends up empty;
-    # a crash in between is repaired by the replayed batch, which rebuilds the same days
-    store.drop_partitions(inc.SILVER, inc.DAY, days)
-    store.replace_partitions(inc.accident_silver(bronze), inc.SILVER, inc.DAY)
-    silver = store.read(inc.SILVER).where(F.col(inc.DAY).isin(days))
-    verdict = {r[inc.DAY]: r["passed"] for r in report_by_group(silver, inc.DAY, inc.GATE).collect()}
-    passed = [d for d in days if verdict.get(d)]
-    failed = [d for d in days if not verdict.get(d)]
-    store.drop_partitions(inc.GOLD, inc.DAY, failed)
-    if passed:
-        store.replace_partitions(store.read(inc.SILVER).where(F.col(inc.DAY).isin(passed)), inc.GOLD, inc.DAY)
-        store.drop_partitions(inc.SILVER, inc.DAY, passed)
+    inc.publish_days(store, days)
 
 
 def incidents_stream(
