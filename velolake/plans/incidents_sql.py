@@ -249,3 +249,11 @@ INCIDENTS_GOLD_HISTORY = INCIDENTS_BACKFILL_REPORT.replace(
     "SELECT event_date, silver_rows, passed,\n       CASE WHEN passed THEN silver_rows ELSE 0 END::BIGINT AS gold_rows\nFROM judged",
     "SELECT * FROM silver WHERE event_date IN (SELECT event_date FROM judged WHERE passed)",
 )
+
+# Distinct located accidents, as weighted coordinates (input of the clustering job).
+ACCIDENT_POINTS = _LAYERS + """
+SELECT latitude, longitude, count(*)::DOUBLE AS w FROM (
+    SELECT DISTINCT latitude, longitude, incident_number, event_date
+    FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+GROUP BY latitude, longitude
+"""
