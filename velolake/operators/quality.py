@@ -69,6 +69,21 @@ def require_columns(df: DataFrame, names: Sequence[str]) -> list[tuple]:
     return [("columns", n, 1 if n in present else 0, n in present) for n in names]
 
 
+def require_rows(df: DataFrame, minimum: int) -> list[tuple]:
+    """Minimum row count, as report rows."""
+    return evaluate(df, Rules(min_rows=minimum)).rows
+
+
+def require_not_null(df: DataFrame, columns: Sequence[str]) -> list[tuple]:
+    """No NULL in the listed columns (one aggregate for all of them), as report rows."""
+    return evaluate(df, Rules(not_null=tuple(columns))).rows
+
+
+def require_unique(df: DataFrame, keys: Sequence[str]) -> list[tuple]:
+    """Exactly one row per non-NULL key, as report rows."""
+    return evaluate(df, Rules(unique=tuple(keys))).rows
+
+
 def _summary_exprs(df: DataFrame, rules: Rules) -> list[Column]:
     exprs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(rules.not_null):
