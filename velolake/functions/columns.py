@@ -95,29 +95,26 @@ def call_time(c: ColumnOrName) -> Column:
     """The call's wall-clock time as written, from either feed layout (NULL otherwise).
 
     Built from the written fields as a zone-less timestamp, so the hour and the date
-    never shift with the session time zone or a daylight-saving gap.
+    never shift with the session time zone or a daylight-saving gap. One pattern test
+    per layout and one pass collecting the digit groups keep it cheap per row.
     """
     text = _col(c)
-    iso_p = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{3})$"
-    us_p = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
+    iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$")
+    us = text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$")
+    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx).try_cast("int")
+    def part(i: int) -> Column:
+        return F.get(digits, i).try_cast("int")
 
-    is_iso = text.rlike(iso_p)
-    is_us = text.rlike(us_p)
     iso_ts = F.try_make_timestamp_ntz(
-        part(iso_p, 1), part(iso_p, 2), part(iso_p, 3), part(iso_p, 4), part(iso_p, 5),
-        F.concat_ws(".", F.regexp_extract(text, iso_p, 6), F.regexp_extract(text, iso_p, 7))
-        .try_cast("decimal(8,3)"),
+        part(0), part(1), part(2), part(3), part(4),
+        F.concat_ws(".", F.get(digits, 5), F.get(digits, 6)).try_cast("decimal(8,3)"),
     )
-    hour12 = part(us_p, 4)
-    pm = F.regexp_extract(text, us_p, 7) == "PM"
+    hour12 = part(3)
     hour24 = F.when(
-        (hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(pm, 12).otherwise(0)
+        (hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(text.endswith("PM"), 12).otherwise(0)
     )
     us_ts = F.try_make_timestamp_ntz(
-        part(us_p, 3), part(us_p, 1), part(us_p, 2), hour24, part(us_p, 5),
-        part(us_p, 6).try_cast("decimal(8,3)"),
+        part(2), part(0), part(1), hour24, part(4), part(5).try_cast("decimal(8,3)"),
     )
-    return F.when(is_iso, iso_ts).when(is_us, us_ts)
+    return F.when(iso, iso_ts).when(us, us_ts)

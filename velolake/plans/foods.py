@@ -354,15 +354,17 @@ def ingredient_term_counts(branded: DataFrame, k: int = 100) -> DataFrame:
 
 
 def food_near_duplicates(
-    branded: DataFrame, threshold: float = 0.9, bands: int = 25, rows_per_band: int = 4, min_terms: int = 3
+    branded: DataFrame, threshold: float = 0.9, bands: int = 20, rows_per_band: int = 8, min_terms: int = 3
 ) -> DataFrame:
     """Pairs of foods whose ingredient term sets have Jaccard similarity >= ``threshold``.
 
     Identical term sets are grouped first (their members pair at similarity 1.0). Distinct
     sets are compared through MinHash banding: sets sharing any band become candidates,
     and every candidate's exact Jaccard similarity is computed from the term arrays, so
-    no false pair is returned. With 25 bands of 4 hashes a pair at 0.9 is missed with
-    probability about 1e-8.
+    no false pair is returned. With 20 bands of 8 hashes a pair at 0.95 is missed with
+    probability about 4e-10 and a pair at 0.9 about 1e-5, while a pair at 0.3 becomes a
+    candidate with probability about 0.001, which keeps candidates near the output size
+    even when vocabularies are small and sets overlap heavily.
     """
     sets = (
         ingredient_terms(branded)
