@@ -14,6 +14,8 @@ foodNutrients array<struct>``), the food master rows and the brand rows.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -353,18 +355,56 @@ def ingredient_term_counts(branded: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "foods")
 
 
+def minhash_band_ids(bands: int, rows_per_band: int, seed: int = 17):
+    """A vectorised UDF: array of term hashes -> ``bands`` band ids.
+
+    Each of the ``bands * rows_per_band`` hash functions is a 64-bit finaliser (xor-shift
+    and multiply) applied to the term hash plus a per-function offset; a band id hashes
+    the band's minimum values. Everything the UDF needs is defined inside it, so it ships
+    to Python workers without the package installed there.
+    """
+
+    def mix(z):
+        z = z ^ (z >> np.uint64(30))
+        z = z * np.uint64(0xBF58476D1CE4E5B9)
+        z = z ^ (z >> np.uint64(27))
+        z = z * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+    with np.errstate(over="ignore"):
+        offsets = mix(np.arange(1, bands * rows_per_band + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 + seed))
+        weights = mix(np.arange(1, rows_per_band + 1, dtype=np.uint64) + np.uint64(seed))
+
+    def signature(hashes):
+        h = np.asarray(hashes, dtype=np.int64).view(np.uint64)
+        with np.errstate(over="ignore"):
+            mins = mix(h[:, None] + offsets[None, :]).min(axis=0).reshape(bands, rows_per_band)
+            ids = mix((mins * weights[None, :]).sum(axis=1, dtype=np.uint64))
+        return ids.view(np.int64).tolist()
+
+    @F.pandas_udf("array<bigint>")
+    def band_ids(term_hashes: pd.Series) -> pd.Series:
+        return term_hashes.map(signature)
+
+    return band_ids
+
+
 def food_near_duplicates(
-    branded: DataFrame, threshold: float = 0.9, bands: int = 20, rows_per_band: int = 8, min_terms: int = 3
+    branded: DataFrame, threshold: float = 0.9, bands: int = 25, rows_per_band: int = 10, min_terms: int = 3
 ) -> DataFrame:
     """Pairs of foods whose ingredient term sets have Jaccard similarity >= ``threshold``.
 
     Identical term sets are grouped first (their members pair at similarity 1.0). Distinct
     sets are compared through MinHash banding: sets sharing any band become candidates,
     and every candidate's exact Jaccard similarity is computed from the term arrays, so
-    no false pair is returned. With 20 bands of 8 hashes a pair at 0.95 is missed with
-    probability about 4e-10 and a pair at 0.9 about 1e-5, while a pair at 0.3 becomes a
-    candidate with probability about 0.001, which keeps candidates near the output size
-    even when vocabularies are small and sets overlap heavily.
+    no false pair is returned. With 25 bands of 10 hashes a pair at 0.95 is missed with
+    probability about 1e-10 and a pair at 0.9 about 2e-5, while a pair at 0.4 becomes a
+    candidate with probability about 0.003; this keeps candidates near the output size
+    even when vocabularies are small and sets overlap heavily. Two sets can only reach
+    the threshold if the smaller holds at least ``threshold`` times the larger's terms,
+    so the band join also requires that size ratio. Term hashing, grouping, the band join
+    and the exact scoring are Spark operators; only the MinHash minima are computed by a
+    vectorised numpy helper, one set per row.
     """
     sets = (
         ingredient_terms(branded)
@@ -374,24 +414,22 @@ def food_near_duplicates(
         .withColumn("set_key", F.sha2(F.concat_ws("\u0001", "terms"), 256))
     )
     distinct_sets = sets.groupBy("set_key").agg(F.first("terms").alias("terms"))
-    m = bands * rows_per_band
-    signature = F.transform(
-        F.sequence(F.lit(0), F.lit(m - 1)),
-        lambda i: F.array_min(F.transform(F.col("terms"), lambda t: F.xxhash64(t, i))),
-    )
-    banded = distinct_sets.select("set_key", "terms", signature.alias("sig")).select(
+
+    band_ids = minhash_band_ids(bands, rows_per_band)
+    banded = distinct_sets.select(
         "set_key",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda j: F.xxhash64(F.slice("sig", j * rows_per_band + 1, rows_per_band)),
-            )
-        ).alias("band", "bucket"),
+        F.size("terms").alias("n"),
+        F.posexplode(band_ids(F.transform("terms", lambda t: F.xxhash64(t)))).alias("band", "bucket"),
     )
     a, b = banded.alias("a"), banded.alias("b")
     candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_key") < F.col("b.set_key"))
+        a.join(
+            b,
+            (F.col("a.band") == F.col("b.band"))
+            & (F.col("a.bucket") == F.col("b.bucket"))
+            & (F.col("a.set_key") < F.col("b.set_key"))
+            & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n")),
+        )
         .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
         .distinct()
     )
