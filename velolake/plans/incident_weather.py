@@ -21,7 +21,7 @@ from velolake.functions.columns import call_time
 from velolake.operators.joins import fits_in_rows
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
-from velolake.session import source_table
+from velolake.session import checkpoint_dir, source_table
 from velolake.sources.payloads import accepted, text_field, triage
 
 # Largest number of centres chosen between by one expression.
@@ -62,10 +62,14 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
 
     Starts from Spark ML's k-means|| seeding and iterations on the weighted points, then
     continues plain Lloyd rounds (assign to the nearest centre, move each centre to its
-    members' mean) until no point changes cluster or ``max_rounds`` is reached. A
-    cluster that loses all members keeps its centre. Returns one row per cluster.
+    members' mean) until no point changes cluster; both phases together use at most
+    ``max_rounds`` rounds (at least one check round always runs). A cluster that loses
+    all members keeps its centre. Returns one row per cluster.
     """
-    weighted = accident_points(silver).persist()
+    # the rounds reuse the weighted points many times: checkpoint them to the shared folder
+    # so a lost executor re-reads them instead of recomputing the whole history
+    checkpoint_dir(silver.sparkSession)
+    weighted = accident_points(silver).checkpoint()
     try:
         if not fits_in_rows(weighted, 10_000_000):
             raise ValueError("too many distinct accident coordinates for one k-means input")
@@ -75,7 +79,8 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
         while len(centres) < k:  # fewer distinct points than k: pad with unused centres
             centres.append(centres[-1])
         lat, lon = F.col("latitude"), F.col("longitude")
-        for _ in range(max_rounds):
+        rounds_left = max(max_rounds - model.summary.numIter, 1)
+        for _ in range(rounds_left):
             step = (
                 weighted.select(
                     "w", lat, lon,
