@@ -26,6 +26,7 @@ ORACLE_CASES = [
     (fc.run_forecast_gate_report, sql.FORECAST_GATE_REPORT),
     (fc.run_forecast_bronze_refresh, sql.FORECAST_REFRESH_SUMMARY),
     (fc.run_forecast_compare, sql.FORECAST_COMPARE),
+    (fc.run_forecast_bias, sql.FORECAST_BIAS),
     (fc.run_forecast_daily_summary, sql.FORECAST_DAILY_SUMMARY),
     (fc.run_wet_hours_by_day, sql.WET_HOURS_BY_DAY),
     (fc.run_wind_speed_range, sql.WIND_SPEED_RANGE),

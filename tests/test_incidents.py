@@ -23,6 +23,7 @@ ORACLE_CASES = [
     (inc.run_incidents_backfill, sql.INCIDENTS_BACKFILL_REPORT),
     (inc.run_accidents_daily_by_division, sql.ACCIDENTS_DAILY_BY_DIVISION),
     (inc.run_incident_hotspots, sql.INCIDENT_HOTSPOTS),
+    (inc.run_accident_hotspots_by_month, sql.ACCIDENT_HOTSPOTS_BY_MONTH),
     (inc.run_accident_rolling_week, sql.ACCIDENT_ROLLING_WEEK),
     (inc.run_geocode_match_rate, sql.GEOCODE_MATCH_RATE),
     (inc.run_incident_conflicts, sql.INCIDENT_CONFLICTS),

@@ -176,3 +176,10 @@ def test_batch_filter_prunes_partitions(spark):
     store.replace_partition(rows, "h", "event_date", day)
     plan = _plan(tf.filter_batch(store.read("h"), "event_date", day))
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir):
+    from velolake.plans import produce
+
+    for job in (foods.run_top_protein_per_category, produce.run_produce_top_nutrient):
+        assert "WindowGroupLimit" in _plan(job(spark, small_dir))

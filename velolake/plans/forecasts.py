@@ -287,6 +287,18 @@ def forecast_compare(weekly: DataFrame, hourly: DataFrame) -> DataFrame:
     ).drop("_row")
 
 
+def forecast_bias(compared: DataFrame) -> DataFrame:
+    """Per location, how the twelve-hour temperature compares with the hourly forecasts
+    inside each period: periods compared, mean and mean absolute difference."""
+    rows = compared.where((F.col("hours") > 0) & F.col("temperature").isNotNull())
+    diff = F.col("temperature") - F.col("hourly_mean")
+    return rows.groupBy("url").agg(
+        F.count(F.lit(1)).alias("periods"),
+        F.avg(diff).alias("mean_bias"),
+        F.avg(F.abs(diff)).alias("mean_abs_bias"),
+    )
+
+
 def daily_summary(hourly: DataFrame) -> DataFrame:
     """Per location and local day: periods, temperature range and mean, daylight hours."""
     rows = hourly.where(F.col("start_time").isNotNull()).withColumn("local_day", local_day(F.col("startTime")))
@@ -543,6 +555,11 @@ def run_forecast_compare(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_compare(weekly_snapshot(triaged), hourly_snapshot(triaged))
 
 
+def run_forecast_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+    triaged = _triaged(spark, source_dir)
+    return forecast_bias(forecast_compare(weekly_snapshot(triaged), hourly_snapshot(triaged)))
+
+
 def run_forecast_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return daily_summary(hourly_rows(_triaged(spark, source_dir)))
 

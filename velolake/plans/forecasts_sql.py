@@ -354,3 +354,13 @@ SELECT url, start_time, end_time, temperature, wind_speed, short_forecast, uploa
        revisions::BIGINT AS revisions
 FROM ranked WHERE rn = 1
 """
+
+FORECAST_BIAS = FORECAST_COMPARE.replace(
+    "SELECT w.url, w.name, w.start_time, w.end_time, w.temperature,",
+    ", compared AS (SELECT w.url, w.name, w.start_time, w.end_time, w.temperature,",
+    1,
+) + """)
+SELECT url, count(*)::BIGINT AS periods, avg(temperature - hourly_mean) AS mean_bias,
+       avg(abs(temperature - hourly_mean)) AS mean_abs_bias
+FROM compared WHERE hours > 0 AND temperature IS NOT NULL GROUP BY url
+"""

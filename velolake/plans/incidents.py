@@ -228,6 +228,34 @@ def incident_hotspots(silver: DataFrame, cell_degrees: float = 0.01, k: int = 20
     )
 
 
+def monthly_hotspots(silver: DataFrame, cell_degrees: float = 0.01, k: int = 10) -> DataFrame:
+    """Per calendar month of the batch date, the k grid cells with the most distinct
+    (day, incident) accidents, ranked; shows how the risky areas move through the year.
+
+    ``row_number() <= k`` per month lets Spark keep k rows per month in each task
+    before the shuffle.
+    """
+    located = silver.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    counted = (
+        located.select(
+            F.trunc(DAY, "month").alias("month"),
+            F.floor(F.col("latitude") / F.lit(cell_degrees)).cast("long").alias("cell_lat"),
+            F.floor(F.col("longitude") / F.lit(cell_degrees)).cast("long").alias("cell_lon"),
+            DAY,
+            "incident_number",
+        )
+        .groupBy("month", "cell_lat", "cell_lon")
+        .agg(F.count_distinct(DAY, "incident_number").alias("accidents"))
+    )
+    order = Window.partitionBy("month").orderBy(
+        F.col("accidents").desc(), F.col("cell_lat").asc(), F.col("cell_lon").asc()
+    )
+    ranked = counted.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select(
+        "month", F.col("rank").cast("int").alias("rank"), "cell_lat", "cell_lon", "accidents"
+    )
+
+
 def accident_rolling_week(silver: DataFrame) -> DataFrame:
     """Seven-day rolling accident count per division (missing days count zero)."""
     daily = accidents_daily_by_division(silver).select(
@@ -529,6 +557,10 @@ def run_incident_hotspots(spark: SparkSession, source_dir: str) -> DataFrame:
     return incident_hotspots(silver_all_days(spark, source_dir))
 
 
+def run_accident_hotspots_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly_hotspots(silver_all_days(spark, source_dir))
+
+
 def run_accident_rolling_week(spark: SparkSession, source_dir: str) -> DataFrame:
     return accident_rolling_week(silver_all_days(spark, source_dir))
 

@@ -257,3 +257,19 @@ SELECT latitude, longitude, count(*)::DOUBLE AS w FROM (
     FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
 GROUP BY latitude, longitude
 """
+
+ACCIDENT_HOTSPOTS_BY_MONTH = _LAYERS + """
+, cells AS (
+    SELECT date_trunc('month', event_date)::DATE AS month,
+           floor(latitude / 0.01)::BIGINT AS cell_lat, floor(longitude / 0.01)::BIGINT AS cell_lon,
+           count(DISTINCT CASE WHEN incident_number IS NOT NULL
+                 THEN event_date::VARCHAR || '|' || incident_number END)::BIGINT AS accidents
+    FROM silver WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+    GROUP BY 1, 2, 3
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY month ORDER BY accidents DESC, cell_lat, cell_lon) AS rank
+    FROM cells
+)
+SELECT month, rank::INTEGER AS rank, cell_lat, cell_lon, accidents FROM ranked WHERE rank <= 10
+"""
