@@ -95,26 +95,26 @@ def call_time(c: ColumnOrName) -> Column:
     """The call's wall-clock time as written, from either feed layout (NULL otherwise).
 
     Built from the written fields as a zone-less timestamp, so the hour and the date
-    never shift with the session time zone or a daylight-saving gap. One pattern test
-    per layout and one pass collecting the digit groups keep it cheap per row.
+    never shift with the session time zone or a daylight-saving gap. Both layouts are
+    fixed-width: one pattern test per layout, then the fields are read by position.
     """
     text = _col(c)
     iso = text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$")
     us = text.rlike(r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$")
-    digits = F.regexp_extract_all(text, F.lit(r"(\d+)"), 1)
 
-    def part(i: int) -> Column:
-        return F.get(digits, i).try_cast("int")
+    def num(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
 
     iso_ts = F.try_make_timestamp_ntz(
-        part(0), part(1), part(2), part(3), part(4),
-        F.concat_ws(".", F.get(digits, 5), F.get(digits, 6)).try_cast("decimal(8,3)"),
+        num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2),
+        F.substring(text, 18, 6).try_cast("decimal(8,3)"),
     )
-    hour12 = part(3)
+    hour12 = num(12, 2)
     hour24 = F.when(
-        (hour12 >= 1) & (hour12 <= 12), (hour12 % 12) + F.when(text.endswith("PM"), 12).otherwise(0)
+        (hour12 >= 1) & (hour12 <= 12),
+        (hour12 % 12) + F.when(F.substring(text, 21, 2) == "PM", 12).otherwise(0),
     )
     us_ts = F.try_make_timestamp_ntz(
-        part(2), part(0), part(1), hour24, part(4), part(5).try_cast("decimal(8,3)"),
+        num(7, 4), num(1, 2), num(4, 2), hour24, num(15, 2), num(18, 2).try_cast("decimal(8,3)"),
     )
     return F.when(iso, iso_ts).when(us, us_ts)

@@ -17,7 +17,6 @@ they run the same over a written table or over a freshly derived one.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import map_values, text_before
-from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
+from velolake.operators.quality import GateFailed, GateReport, Rules, evaluate
 from velolake.operators.transforms import filter_batch, union_all
 from velolake.session import run_label, source_table
 from velolake.sources.files import csv_typed

@@ -7,7 +7,6 @@ warehouse, and lineage is cut with ``DataFrame.checkpoint`` in the folder named
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,18 +92,3 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def latest_value(df: DataFrame, column: str):
-    """The largest value of a column, as a Python value (one row reaches the driver)."""
-    from pyspark.sql import functions as F
-
-    return df.agg(F.max(column).alias("v")).first()["v"]
-
-
-def as_date(day) -> _dt.date:
-    if isinstance(day, _dt.datetime):
-        return day.date()
-    if isinstance(day, _dt.date):
-        return day
-    return _dt.date.fromisoformat(str(day))
