@@ -75,17 +75,20 @@ def _path(doc: Column, path: str) -> Column:
     return F.variant_get(doc, path, "variant")
 
 
-def typed_field(doc: Column, path: str, spark_type: str) -> Column:
-    """Read ``path`` as ``spark_type`` only when its JSON type matches; NULL otherwise."""
-    value = _path(doc, path)
-    kinds = _JSON_TYPES[spark_type]
+def typed_value(value: Column, spark_type: str) -> Column:
+    """A VARIANT value as ``spark_type`` only when its JSON type matches; NULL otherwise."""
     json_type = F.schema_of_variant(value)
     ok = F.lit(False)
-    for k in kinds:
-        ok = ok | (json_type == k) if k != "DECIMAL" else ok | json_type.startswith("DECIMAL")
+    for k in _JSON_TYPES[spark_type]:
+        ok = ok | (json_type.startswith(k) if k == "DECIMAL" else json_type == k)
     return F.when(value.isNotNull() & ok, F.try_variant_get(value, "$", spark_type))
 
 
+def typed_field(doc: Column, path: str, spark_type: str) -> Column:
+    """Read ``path`` as ``spark_type`` only when its JSON type matches; NULL otherwise."""
+    return typed_value(_path(doc, path), spark_type)
+
+
 def text_field(doc: Column, path: str) -> Column:
     """Read ``path`` as text: strings as they are, numbers and booleans as written;
     a missing key or JSON null gives NULL."""
@@ -154,7 +157,13 @@ def json_envelope(
     items = docs.select(
         *keep, F.explode(F.try_variant_get(F.col("doc"), path, "array<variant>")).alias("item")
     )
-    return items.select(*keep, *_field_columns(F.col("item"), fields))
+    # look each key up once, then type-check the looked-up value
+    values = items.select(
+        *keep, *[_path(F.col("item"), f"$['{name}']").alias(f"__v_{name}") for name in fields]
+    )
+    return values.select(
+        *keep, *[typed_value(F.col(f"__v_{name}"), t).alias(name) for name, t in fields.items()]
+    )
 
 
 def _field_columns(item: Column, fields) -> list[Column]:
