@@ -183,3 +183,21 @@ def test_top_k_per_group_is_limited_before_the_shuffle(spark, small_dir):
 
     for job in (foods.run_top_protein_per_category, produce.run_produce_top_nutrient):
         assert "WindowGroupLimit" in _plan(job(spark, small_dir))
+
+
+def test_failed_writes_keep_the_old_rows(spark):
+    store = TableStore(spark, "failed_writes")
+    day = _dt.date(2024, 5, 3)
+    good = spark.createDataFrame([(1, day), (2, day)], "id int, event_date date")
+    store.overwrite(good, "snapshot")
+    store.replace_partition(good, "history", "event_date", day)
+    # a DataFrame whose evaluation fails part-way through the write
+    broken = good.withColumn("id", F.when(F.col("id") == 2, F.raise_error(F.lit("lost connection"))).otherwise(F.col("id")))
+    with pytest.raises(Exception):
+        store.overwrite(broken, "snapshot")
+    with pytest.raises(Exception):
+        store.replace_partition(broken, "history", "event_date", day)
+    assert sorted(r.id for r in store.read("snapshot").collect()) == [1, 2]
+    assert sorted(r.id for r in store.read("history").collect()) == [1, 2]
+    store.replace_partition(good.limit(0), "history", "event_date", day)
+    assert store.read("history").count() == 0

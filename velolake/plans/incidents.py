@@ -304,7 +304,8 @@ def passing_days(silver: DataFrame) -> DataFrame:
 
 def incident_history_audit(silver: DataFrame) -> DataFrame:
     """Incidents that reached gold on more than one day (a late call, published again)."""
-    gold = silver.join(F.broadcast(passing_days(silver)), DAY, "left_semi")
+    # one row per passing day: Spark's size estimate and adaptive execution broadcast it
+    gold = silver.join(passing_days(silver), DAY, "left_semi")
     return (
         gold.where(F.col("incident_number").isNotNull())
         .groupBy("incident_number")

@@ -5,8 +5,8 @@ day at a time, so every write can be re-run without duplicating rows:
 
 * ``overwrite``           write a staging table, then swap it in: a failed write leaves the
                           old snapshot untouched.
-* ``replace_partition``   ``INSERT OVERWRITE ... PARTITION (day = D)``: clears the day even
-                          when the new rows are empty, and leaves other days alone.
+* ``replace_partition``   one day's rows staged and swapped in at commit (a failed write keeps
+                          the old day); empty input clears the day; other days stay.
 * ``replace_partitions``  dynamic partition overwrite: every day present in the input is
                           replaced, days absent from it are kept; rows are rebalanced by
                           day first so each day is written as a few right-sized files.
@@ -21,6 +21,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _sql_literal(value) -> str:
@@ -86,20 +87,17 @@ class TableStore:
         return [c for c in self.columns(name) if c not in parts]
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value) -> None:
-        """Make partition ``column = value`` hold exactly ``df``'s rows (created if missing)."""
-        data_cols = self._ensure_partitioned(df, name, column)
-        # the view lives in the DataFrame's own session (a micro-batch has its own)
-        session = df.sparkSession
-        view = f"_velolake_{uuid.uuid4().hex[:12]}"
-        df.select(*data_cols).createOrReplaceTempView(view)
-        try:
-            session.sql(
-                f"INSERT OVERWRITE TABLE {self.qualified(name)} "
-                f"PARTITION (`{column}` = {_sql_literal(value)}) "
-                f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
-            )
-        finally:
-            session.catalog.dropTempView(view)
+        """Make partition ``column = value`` hold exactly ``df``'s rows (created if missing).
+
+        The rows are staged and swapped in when the write commits, so a write that fails
+        midway leaves the old rows of that day in place. Empty input clears the day.
+        """
+        self._ensure_partitioned(df, name, column)
+        rows = df.drop(column) if column in df.columns else df
+        if not rows.limit(1).collect():
+            self.drop_partitions(name, column, [value])
+            return
+        self.replace_partitions(rows.withColumn(column, F.lit(value)), name, column)
 
     def replace_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
         """Replace every partition present in ``df``; other partitions are kept."""
