@@ -201,3 +201,9 @@ def test_failed_writes_keep_the_old_rows(spark):
     assert sorted(r.id for r in store.read("history").collect()) == [1, 2]
     store.replace_partition(good.limit(0), "history", "event_date", day)
     assert store.read("history").count() == 0
+
+
+def test_branded_join_adds_no_explicit_repartition(spark, small_dir):
+    tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("nutrient_foods", "branded_food", "food")]
+    plan = _plan(foods.branded_candidates(*tables))
+    assert "RoundRobinPartitioning" not in plan and "REPARTITION_BY_NUM" not in plan
