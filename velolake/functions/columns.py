@@ -118,3 +118,12 @@ def call_time(c: ColumnOrName) -> Column:
         num(7, 4), num(1, 2), num(4, 2), hour24, num(15, 2), num(18, 2).try_cast("decimal(8,3)"),
     )
     return F.when(iso, iso_ts).when(us, us_ts)
+
+
+def wall_clock_instant(wall: ColumnOrName, zone: str) -> Column:
+    """The instant at which a zone-less wall-clock time occurs in ``zone``."""
+    w = _col(wall)
+    return F.try_make_timestamp(
+        F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.minute(w),
+        F.date_format(w, "ss.SSSSSS").try_cast("decimal(8,6)"), F.lit(zone),
+    )

@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import call_time
+from velolake.functions.columns import call_time, wall_clock_instant
 from velolake.operators.joins import fits_in_rows
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
@@ -156,7 +156,7 @@ def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY
         & F.col("incident_number").isNotNull()
     ).select(
         "incident_number", inc.DAY, "latitude", "longitude",
-        F.to_utc_timestamp(call_time("date_time").cast("timestamp"), zone).alias("called_at"),
+        wall_clock_instant(call_time("date_time"), zone).alias("called_at"),
     ).where(F.col("called_at").isNotNull())
     if not located:
         matched = calls.withColumn("hourly_url", F.lit(None).cast("string"))
@@ -172,15 +172,20 @@ def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY
         .select(
             F.col("url").alias("p_url"), F.col("start_time").alias("p_start"), F.col("end_time").alias("p_end"),
             F.col("uploaded_timestamp").alias("p_fetched"), F.col("short_forecast").alias("p_condition"),
+            F.floor(F.unix_seconds("start_time") / 3600).alias("p_bucket"),
         )
     )
-    hour = F.date_trunc("hour", F.col("called_at"))
-    joined = matched.join(
+    # an hourly period holding the call starts in the call's epoch hour or the one before,
+    # so two equi-join buckets per call find it without depending on any time zone
+    hour = F.floor(F.unix_seconds("called_at") / 3600)
+    keyed = matched.withColumn("bucket", F.explode(F.array(hour, hour - 1)))
+    joined = keyed.join(
         periods,
-        (matched["hourly_url"] == periods["p_url"])
-        & (periods["p_start"] == hour)
-        & (periods["p_fetched"] <= matched["called_at"])
-        & (matched["called_at"] < periods["p_end"]),
+        (keyed["hourly_url"] == periods["p_url"])
+        & (keyed["bucket"] == periods["p_bucket"])
+        & (periods["p_start"] <= keyed["called_at"])
+        & (keyed["called_at"] < periods["p_end"])
+        & (periods["p_fetched"] <= keyed["called_at"]),
         "left",
     )
     per_call = joined.groupBy("incident_number", inc.DAY, "called_at").agg(
