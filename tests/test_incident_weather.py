@@ -7,6 +7,7 @@ import datetime as _dt
 
 import numpy as np
 
+from velolake.operators.joins import nearest_sites
 from velolake.plans import incident_weather as iw
 from velolake.plans import incidents as inc
 from velolake.plans import incidents_sql
@@ -58,3 +59,32 @@ def test_weather_condition_is_latest_fetch_before_call(spark):
     got = {r["short_forecast"]: r["accidents"] for r in iw.accidents_by_weather(bronze, triage(responses)).collect()}
     # 09:30 CDT is 14:30 UTC: the 13:00 fetch is the latest before the call
     assert got == {"SUNNY": 1, None: 1}
+
+
+def test_grid_search_finds_the_exact_nearest_site(spark):
+    rng = np.random.default_rng(5)
+    pts = rng.uniform([32.5, -97.2], [33.1, -96.5], size=(400, 2))
+    # clustered sites plus a few far away, so several grid levels are needed
+    sites = np.vstack([rng.normal([32.8, -96.8], 0.05, size=(60, 2)), [[40.0, -80.0], [20.0, -100.0]]])
+    got = {
+        r["pid"]: r["sid"]
+        for r in nearest_sites(
+            spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "pid long, lat double, lon double"),
+            spark.createDataFrame([(j, float(a), float(b)) for j, (a, b) in enumerate(sites)], "sid long, s_lat double, s_lon double"),
+            cell_degrees=0.005,
+        ).collect()
+    }
+    d = ((pts[:, None, :] - sites[None, :, :]) ** 2).sum(axis=2)
+    assert got == {i: int(d[i].argmin()) for i in range(len(pts))}
+
+
+def test_grid_and_expression_paths_agree(spark, medium_dir):
+    from velolake.session import source_table
+    from velolake.sources.payloads import triage as tri
+
+    calls = inc.bronze_calls(source_table(spark, medium_dir, "police_calls"), source_table(spark, medium_dir, "gazetteer"))
+    calls = calls.where("latitude is not null")
+    locations = iw.forecast_locations(tri(source_table(spark, medium_dir, "api_responses")))
+    small = {(r[0], r[1]): r[2] for r in iw.nearest_location(calls, locations).collect()}
+    grid = {(r[0], r[1]): r[2] for r in iw.nearest_location(calls, locations, small_set=0).collect()}
+    assert small == grid and len(small) > 0

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import ColumnOrName
+from velolake.session import checkpoint_dir
 
 # Largest dimension, in rows, that an explicit broadcast hint is allowed for.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -83,3 +84,71 @@ def geocode_lookup(
         F.col("geo.longitude").alias("longitude"),
         *extra,
     )
+
+
+def nearest_sites(
+    points: DataFrame,
+    sites: DataFrame,
+    cell_degrees: float = 0.01,
+    max_levels: int = 32,
+) -> DataFrame:
+    """Exact nearest site for every point, by squared distance in degrees, at any scale.
+
+    ``points`` has ``pid, lat, lon``; ``sites`` has ``sid, s_lat, s_lon`` (ties go to the
+    smallest ``sid``). Search runs level by level with doubling cell sizes: each point
+    probes the 3 x 3 block of cells around its own, and is settled once its best site
+    is closer than the cell size, because every site outside the block is at least one
+    cell away. Unsettled points go on to the next, coarser level, so each level costs
+    nine probes per remaining point and never pairs every point with every site.
+    Returns ``pid, sid, distance``; points are dropped only when there are no sites.
+    """
+    checkpoint_dir(points.sparkSession)
+    settled_parts = []
+    remaining = points.select("pid", "lat", "lon")
+    offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+    for level in range(max_levels):
+        size = cell_degrees * (2**level)
+        cells = sites.select(
+            "sid", "s_lat", "s_lon",
+            F.floor(F.col("s_lat") / size).alias("cx"), F.floor(F.col("s_lon") / size).alias("cy"),
+        )
+        probes = remaining.select(
+            "pid", "lat", "lon",
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(
+                            (F.floor(F.col("lat") / size) + dx).alias("cx"),
+                            (F.floor(F.col("lon") / size) + dy).alias("cy"),
+                        )
+                        for dx, dy in offsets
+                    ]
+                )
+            ).alias("cell"),
+        ).select("pid", "lat", "lon", "cell.cx", "cell.cy")
+        found = (
+            probes.join(cells, ["cx", "cy"])
+            .select(
+                "pid",
+                F.struct(
+                    ((F.col("lat") - F.col("s_lat")) ** 2 + (F.col("lon") - F.col("s_lon")) ** 2).alias("d2"),
+                    F.col("sid"),
+                ).alias("c"),
+            )
+            .groupBy("pid")
+            .agg(F.min("c").alias("best"))
+        )
+        last = level == max_levels - 1
+        settled = found.where(F.lit(last) | (F.col("best.d2") < F.lit(size * size)))
+        settled_parts.append(
+            settled.select("pid", F.col("best.sid").alias("sid"), F.sqrt("best.d2").alias("distance"))
+        )
+        # cut the lineage each level (shared checkpoint folder), so later levels never
+        # recompute earlier ones and a lost executor re-reads instead of recomputing
+        remaining = remaining.join(settled.select("pid"), "pid", "left_anti").checkpoint()
+        if last or not remaining.limit(1).collect():
+            break
+    out = settled_parts[0]
+    for part in settled_parts[1:]:
+        out = out.unionByName(part)
+    return out

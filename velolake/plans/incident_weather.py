@@ -18,14 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import call_time, wall_clock_instant
-from velolake.operators.joins import fits_in_rows
+from velolake.operators.joins import fits_in_rows, nearest_sites
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.session import checkpoint_dir, source_table
 from velolake.sources.payloads import accepted, text_field, triage
 
-# Largest number of centres chosen between by one expression.
-MAX_CENTRES = 10_000
 CITY_ZONE = "America/Chicago"
 
 
@@ -138,6 +136,42 @@ def forecast_locations(triaged: DataFrame) -> DataFrame:
     )
 
 
+def nearest_location(calls: DataFrame, locations: DataFrame, small_set: int = 1_000) -> DataFrame:
+    """The hourly url of the nearest forecast location for each distinct call coordinate.
+
+    Up to ``small_set`` locations are compared with every coordinate in one native
+    expression; a larger set goes through the exact grid search of ``nearest_sites``.
+    Distinct coordinates come from the gazetteer, so this runs once per address, not per
+    call.
+    """
+    coords = calls.select("latitude", "longitude").distinct()
+    if fits_in_rows(locations, small_set):
+        located = [
+            (r["loc_lat"], r["loc_lon"], r["hourly_url"])
+            for r in locations.orderBy("hourly_url", "loc_lat", "loc_lon").collect()
+        ]
+        if not located:
+            return coords.withColumn("hourly_url", F.lit(None).cast("string"))
+        urls = F.array(*[F.lit(u) for _, _, u in located])
+        pick = nearest(F.col("latitude"), F.col("longitude"), [(a, b) for a, b, _ in located])
+        return coords.withColumn("hourly_url", F.element_at(urls, pick + 1))
+    points = coords.select(
+        F.xxhash64("latitude", "longitude").alias("pid"),
+        F.col("latitude").alias("lat"),
+        F.col("longitude").alias("lon"),
+    )
+    sites = locations.select(
+        F.xxhash64("hourly_url", "loc_lat", "loc_lon").alias("sid"),
+        F.col("loc_lat").alias("s_lat"),
+        F.col("loc_lon").alias("s_lon"),
+        "hourly_url",
+    )
+    best = nearest_sites(points, sites).join(sites.select("sid", "hourly_url"), "sid")
+    return points.join(best, "pid", "left").select(
+        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "hourly_url"
+    )
+
+
 def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
     """Distinct accident incidents per hourly forecast condition at their call hour.
 
@@ -147,9 +181,6 @@ def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY
     forecast count under a NULL condition.
     """
     locations = forecast_locations(triaged)
-    if not fits_in_rows(locations, MAX_CENTRES):
-        raise ValueError(f"more than {MAX_CENTRES} forecast locations")
-    located = [(r["loc_lat"], r["loc_lon"], r["hourly_url"]) for r in locations.orderBy("hourly_url", "loc_lat", "loc_lon").collect()]
     calls = bronze.where(
         F.col("nature_of_call").like(inc.ACCIDENT_PATTERN)
         & F.col("latitude").isNotNull()
@@ -158,14 +189,7 @@ def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY
         "incident_number", inc.DAY, "latitude", "longitude",
         wall_clock_instant(call_time("date_time"), zone).alias("called_at"),
     ).where(F.col("called_at").isNotNull())
-    if not located:
-        matched = calls.withColumn("hourly_url", F.lit(None).cast("string"))
-    else:
-        urls = F.array(*[F.lit(u) for _, _, u in located])
-        matched = calls.withColumn(
-            "hourly_url",
-            F.element_at(urls, nearest(F.col("latitude"), F.col("longitude"), [(a, b) for a, b, _ in located]) + 1),
-        )
+    matched = calls.join(nearest_location(calls, locations), ["latitude", "longitude"], "left")
     periods = (
         fc.all_hourly_periods(triaged)
         .where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
