@@ -53,24 +53,27 @@ def hilbert_index(rows: DataFrame, dimensions: int, bits: int = BITS, name: str
     clear one swaps it with the coordinate at hand. A Gray code then puts the cells in curve order.
     """
     axes = [f"_x{n}" for n in range(dimensions)]
-    for level in range(bits - 1, 0, -1):
-        fine = F.lit((1 << level) - 1)
-        for axis in axes:
-            is_set = F.col(axis).bitwiseAND(F.lit(1 << level)) != 0
-            swapped = F.col("_x0").bitwiseXOR(F.col(axis)).bitwiseAND(fine)
-            rows = rows.withColumns({
-                "_x0": F.when(is_set, F.col("_x0").bitwiseXOR(fine)).otherwise(F.col("_x0").bitwiseXOR(swapped)),
-                **({} if axis == "_x0" else {axis: F.when(is_set, F.col(axis)).otherwise(F.col(axis).bitwiseXOR(swapped))}),
-            })
-    for before, axis in zip(axes, axes[1:]):
-        rows = rows.withColumn(axis, F.col(axis).bitwiseXOR(F.col(before)))
-    turn = reduce(Column.bitwiseXOR, (F.when(F.col(axes[-1]).bitwiseAND(F.lit(1 << level)) != 0, (1 << level) - 1).otherwise(0) for level in range(1, bits)), F.lit(0))
+    cell = F.array(*axes)
+    for_each_bit = F.expr(f"sequence(0, {(bits - 1) * dimensions - 1})") if bits > 1 else F.array().cast("array<int>")
+
+    def turned(x: Column, step: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1), F.lit(bits - 1) - F.floor(step / dimensions).cast("int"))
+        axis, finer = F.get(x, step % dimensions), bit - 1
+        swapped = F.get(x, F.lit(0)).bitwiseXOR(axis).bitwiseAND(finer)
+        change = F.when(axis.bitwiseAND(bit) != 0, F.array(finer, F.lit(0))).otherwise(F.array(swapped, swapped))
+        return F.transform(x, lambda value, n: value.bitwiseXOR(F.when(n == 0, change[0]).when(n == step % dimensions, change[1]).otherwise(0)))
+
+    rows = rows.withColumn("_cell", F.aggregate(for_each_bit, cell, turned))
+    gray = [reduce(Column.bitwiseXOR, (F.col("_cell")[k] for k in range(n + 1))) for n in range(dimensions)]
+    rows = rows.withColumn("_gray", F.array(*gray))
+    last = F.col("_gray")[dimensions - 1]
+    turn = reduce(Column.bitwiseXOR, (F.when(last.bitwiseAND(F.lit(1 << level)) != 0, (1 << level) - 1).otherwise(0) for level in range(1, bits)), F.lit(0))
     rows = rows.withColumn("_turn", turn)
     digits = [
-        F.shiftleft(F.shiftright(F.col(axis).bitwiseXOR(F.col("_turn")), level).bitwiseAND(F.lit(1)).cast("long"), level * dimensions + dimensions - 1 - n)
-        for level in range(bits) for n, axis in enumerate(axes)
+        F.shiftleft(F.shiftright(F.col("_gray")[n].bitwiseXOR(F.col("_turn")), level).bitwiseAND(F.lit(1)).cast("long"), level * dimensions + dimensions - 1 - n)
+        for level in range(bits) for n in range(dimensions)
     ]
-    return rows.withColumn(name, reduce(Column.bitwiseOR, digits)).drop(*axes, "_turn")
+    return rows.withColumn(name, reduce(Column.bitwiseOR, digits)).drop(*axes, "_cell", "_gray", "_turn")
 
 
 def hilbert_shards(rows: DataFrame, columns: list[str], ties: list[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:

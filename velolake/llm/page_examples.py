@@ -26,6 +26,8 @@ LABELLED_PAGES = [
     "<div>{+48}</div><div><a>{-2}</a></div><div>{-4}</div><div><a>{-1}</a></div>",
     "<div>{-3}</div><div><a>{-2}</a></div><p>{+28}</p><p>{+64}</p><p>{+37}</p><div><a>{-4}</a></div><div>{-5}</div><div><a>{-2}</a></div>",
     "<div><a>{-35}</a></div><div><a>{-50}</a></div><div>{+42}</div><div>{+70}</div><div>{+31}</div><div><a>{-40}</a></div>",
+    "<div><a>{-2}</a></div><div><a>{-1}</a></div><div>{+55}</div><div>{+9}</div><div>{+66}</div><div><a>{-2}</a></div>",
+    "<div><a>{-1}</a></div><div>{+14}</div><div>{+80}</div><div><a>{-12}</a></div><div>{+71}</div><div><a>{-1}</a></div>",
     # everything but an article
     "<nav><a>{-3}</a></nav><div class='menu'>{-18}</div><form>{-22}</form><div class='popup'>{-50}</div><footer>{-60}</footer>",
 ]
