@@ -16,6 +16,9 @@ LABELLED_PAGES = [
     "<form><label>{-8}</label></form><footer>{-9}</footer>",
     "<article><p>{+2}</p></article><footer>{-20}</footer>",
     "<article><h1>{+3}</h1></article><div class='related'><a>{-7}</a><p>{-15}</p></div>",
+    # a story told in very short paragraphs
+    "<nav><a>{-2}</a></nav><article><h1>{+8}</h1><p>{+8}</p><p>{+1}</p><p>{+5}</p><p>{+2}</p><p>{+11}</p><p>{+2}</p><p>{+1}</p>"
+    "<p>{+7}</p><p>{+1}</p></article><footer>{-11}</footer>",
     # an article with links in its text and a list of links that belongs to it
     "<nav><a>{-4}</a></nav><article><h2>{+5}</h2><p>{+30}<a>word word word</a></p><ul><li><a>{+4}</a></li><li><a>{+6}</a></li></ul>"
     "<p>{+44}</p></article><div class='banner'>{-10}</div>",
