@@ -78,13 +78,16 @@ def test_grid_search_finds_the_exact_nearest_site(spark):
     assert got == {i: int(d[i].argmin()) for i in range(len(pts))}
 
 
-def test_grid_and_expression_paths_agree(spark, medium_dir):
+def test_nearest_location_matches_all_pairs(spark, medium_dir):
     from velolake.session import source_table
     from velolake.sources.payloads import triage as tri
 
     calls = inc.bronze_calls(source_table(spark, medium_dir, "police_calls"), source_table(spark, medium_dir, "gazetteer"))
     calls = calls.where("latitude is not null")
     locations = iw.forecast_locations(tri(source_table(spark, medium_dir, "api_responses")))
-    small = {(r[0], r[1]): r[2] for r in iw.nearest_location(calls, locations).collect()}
-    grid = {(r[0], r[1]): r[2] for r in iw.nearest_location(calls, locations, small_set=0).collect()}
-    assert small == grid and len(small) > 0
+    found = {(r[0], r[1]): r[2] for r in iw.nearest_location(calls, locations).collect()}
+    sites = [(r.hourly_url, r.loc_lat, r.loc_lon) for r in locations.collect()]
+    nearest = {
+        (lat, lon): min(((lat - a) ** 2 + (lon - b) ** 2, url) for url, a, b in sites)[1] for lat, lon in found
+    }
+    assert found == nearest and len(found) > 0

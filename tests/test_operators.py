@@ -97,9 +97,8 @@ def test_flatten_struct_and_select(spark):
 def test_left_enrich_keeps_misses_and_multiplies_duplicates(spark):
     fact = spark.createDataFrame([(1,), (2,)], "k int")
     dim = spark.createDataFrame([(1, "a"), (1, "b")], "k int, v string")
-    out = joins.left_enrich(fact, [dim], "k", broadcast=True)
+    out = joins.left_enrich(fact, [dim], "k")
     assert sorted((r.k, r.v) for r in out.collect()) == [(1, "a"), (1, "b"), (2, None)]
-    assert joins.fits_in_rows(dim, 2) and not joins.fits_in_rows(dim, 1)
 
 
 def test_geocode_keeps_row_count(spark):

@@ -58,13 +58,15 @@ def to_double(c: ColumnOrName) -> Column:
 
 
 def try_double(c: ColumnOrName) -> Column:
-    """Tolerant cast: anything that is not a number becomes NULL."""
-    return _col(c).try_cast("double")
+    """Tolerant cast: anything that is not written as a plain decimal number becomes NULL."""
+    number = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+    return F.when(_col(c).rlike(number), _col(c)).try_cast("double")
 
 
 def to_instant(c: ColumnOrName) -> Column:
-    """ISO 8601 text -> instant, honouring a written UTC offset; bad text gives NULL."""
-    return _col(c).try_cast("timestamp")
+    """ISO 8601 text with date, time and UTC offset -> instant; anything else gives NULL."""
+    complete = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?\s*(Z|[+-]\d{2}(:?\d{2})?)\s*$"
+    return F.when(_col(c).rlike(complete), _col(c)).try_cast("timestamp")
 
 
 def map_values(c: ColumnOrName, mapping: Mapping[str, str], default: str | None = None) -> Column:

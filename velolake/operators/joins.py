@@ -1,8 +1,7 @@
 """Enrichment joins.
 
-Broadcasting is never assumed: a side is broadcast only after a bounded check proves it
-small (``broadcast_if_small``), and otherwise Spark's size estimate and adaptive execution
-choose between a broadcast and a shuffled join at run time.
+No side is broadcast by hint: Spark's size estimates and adaptive execution choose between a
+broadcast and a shuffled join at run time, by bytes.
 """
 
 from __future__ import annotations
@@ -15,42 +14,22 @@ from pyspark.sql import functions as F
 from velolake.functions.columns import ColumnOrName
 from velolake.session import checkpoint_dir
 
-# Largest dimension, in rows, that an explicit broadcast hint is allowed for.
-BROADCAST_ROW_LIMIT = 2_000_000
 
-
-def fits_in_rows(df: DataFrame, max_rows: int) -> bool:
-    """Bounded size check: reads at most ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only when the side is proven small; otherwise leave it to Spark."""
-    return F.broadcast(df) if fits_in_rows(df, max_rows) else df
-
-
-def left_enrich(
-    fact: DataFrame,
-    dimensions: Sequence[DataFrame],
-    key: str,
-    broadcast: bool = False,
-) -> DataFrame:
+def left_enrich(fact: DataFrame, dimensions: Sequence[DataFrame], key: str) -> DataFrame:
     """Chained left outer equi-joins on ``key``; the fact's key is kept.
 
-    No match gives NULLs; duplicate dimension keys multiply fact rows. With
-    ``broadcast=True`` each dimension is broadcast only if it passes the size check.
+    No match gives NULLs; duplicate dimension keys multiply fact rows.
     """
     out = fact
     for dim in dimensions:
-        side = broadcast_if_small(dim) if broadcast else dim
-        out = out.join(side, on=key, how="left")
+        out = out.join(dim, on=key, how="left")
     return out
 
 
 def normalise_address(c: ColumnOrName) -> Column:
-    """The comparison key for addresses: outer spaces trimmed, upper-cased."""
+    """The comparison key for addresses: outer white space trimmed, upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.trim(col))
+    return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
 
 
 def gazetteer_index(gazetteer: DataFrame, address: str = "address") -> DataFrame:
@@ -103,6 +82,8 @@ def nearest_sites(
     Returns ``pid, sid, distance``; points are dropped only when there are no sites.
     """
     checkpoint_dir(points.sparkSession)
+    if not sites.limit(1).collect():
+        max_levels = 1
     settled_parts = []
     remaining = points.select("pid", "lat", "lon")
     offsets = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]

@@ -42,7 +42,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(F.trim(c) == "").alias(f"b{i}"))
+            aggs.append(F.count_if(~c.rlike(r"\S")).alias(f"b{i}"))
         aggs.append(F.count_distinct(c).alias(f"d{i}"))
     summary = df.agg(*aggs)
     rows = []

@@ -209,7 +209,7 @@ def energy_consistency(exploded: DataFrame, tolerance: float = 0.05) -> DataFram
     pairs = energy_pairs(exploded).where(F.col("kcal").isNotNull() & F.col("kj").isNotNull())
     expected = F.lit(KJ_PER_KCAL) * F.col("kcal")
     return pairs.where(F.abs(F.col("kj") - expected) > F.lit(tolerance) * expected).select(
-        "fdc_id", "kcal", "kj", (F.col("kj") / F.col("kcal")).alias("ratio")
+        "fdc_id", "kcal", "kj", F.try_divide("kj", "kcal").alias("ratio")
     )
 
 
@@ -338,11 +338,23 @@ def brand_owner_summary(branded: DataFrame) -> DataFrame:
     )
 
 
+def outside_parentheses(text: Column) -> Column:
+    """The text without what stands in parentheses, nested ones included."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[()]|[^()]+"), F.lit(0))
+
+    def step(done: Column, piece: Column) -> Column:
+        depth = done["depth"] + F.when(piece == "(", 1).when((piece == ")") & (done["depth"] > 0), -1).otherwise(0)
+        kept = F.when((done["depth"] == 0) & ~piece.isin("(", ")"), piece).otherwise("")
+        return F.struct(depth.alias("depth"), F.concat(done["kept"], kept).alias("kept"))
+
+    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept")), step, lambda done: done["kept"])
+
+
 def ingredient_terms(branded: DataFrame) -> DataFrame:
     """Distinct (fdc_id, term): the ingredient list upper-cased, parenthesised text removed,
     split at commas, periods, colons and newlines, trimmed, empty parts dropped."""
     pairs = branded.where(F.col("ingredients").isNotNull()).select("fdc_id", "ingredients").distinct()
-    cleaned = F.regexp_replace(F.upper("ingredients"), r"\([^)]*\)", "")
+    cleaned = outside_parentheses(F.upper("ingredients"))
     terms = pairs.select("fdc_id", F.explode(F.split(cleaned, r"[,.:\n]")).alias("term"))
     return terms.select("fdc_id", F.trim("term").alias("term")).where(F.col("term") != "").distinct()
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import call_time, wall_clock_instant
-from velolake.operators.joins import fits_in_rows, nearest_sites
+from velolake.operators.joins import nearest_sites
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.session import checkpoint_dir, source_table
@@ -69,8 +69,6 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
     checkpoint_dir(silver.sparkSession)
     weighted = accident_points(silver).checkpoint()
     try:
-        if not fits_in_rows(weighted, 10_000_000):
-            raise ValueError("too many distinct accident coordinates for one k-means input")
         vectors = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(weighted)
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, weightCol="w").fit(vectors)
         centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -136,40 +134,23 @@ def forecast_locations(triaged: DataFrame) -> DataFrame:
     )
 
 
-def nearest_location(calls: DataFrame, locations: DataFrame, small_set: int = 1_000) -> DataFrame:
+def nearest_location(calls: DataFrame, locations: DataFrame) -> DataFrame:
     """The hourly url of the nearest forecast location for each distinct call coordinate.
 
-    Up to ``small_set`` locations are compared with every coordinate in one native
-    expression; a larger set goes through the exact grid search of ``nearest_sites``.
-    Distinct coordinates come from the gazetteer, so this runs once per address, not per
-    call.
+    Of equally near locations the one with the smallest url counts. Distinct coordinates come
+    from the gazetteer, so the search runs once per address, not per call.
     """
     coords = calls.select("latitude", "longitude").distinct()
-    if fits_in_rows(locations, small_set):
-        located = [
-            (r["loc_lat"], r["loc_lon"], r["hourly_url"])
-            for r in locations.orderBy("hourly_url", "loc_lat", "loc_lon").collect()
-        ]
-        if not located:
-            return coords.withColumn("hourly_url", F.lit(None).cast("string"))
-        urls = F.array(*[F.lit(u) for _, _, u in located])
-        pick = nearest(F.col("latitude"), F.col("longitude"), [(a, b) for a, b, _ in located])
-        return coords.withColumn("hourly_url", F.element_at(urls, pick + 1))
     points = coords.select(
-        F.xxhash64("latitude", "longitude").alias("pid"),
-        F.col("latitude").alias("lat"),
-        F.col("longitude").alias("lon"),
-    )
+        F.struct("latitude", "longitude").alias("pid"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon")
+    ).where("latitude IS NOT NULL AND longitude IS NOT NULL")
     sites = locations.select(
-        F.xxhash64("hourly_url", "loc_lat", "loc_lon").alias("sid"),
-        F.col("loc_lat").alias("s_lat"),
-        F.col("loc_lon").alias("s_lon"),
-        "hourly_url",
+        F.struct("hourly_url", "loc_lat", "loc_lon").alias("sid"), F.col("loc_lat").alias("s_lat"), F.col("loc_lon").alias("s_lon")
     )
-    best = nearest_sites(points, sites).join(sites.select("sid", "hourly_url"), "sid")
-    return points.join(best, "pid", "left").select(
-        F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "hourly_url"
+    best = nearest_sites(points, sites, cell_degrees=0.1).select(
+        F.col("pid.latitude").alias("latitude"), F.col("pid.longitude").alias("longitude"), F.col("sid.hourly_url").alias("hourly_url")
     )
+    return coords.join(best, ["latitude", "longitude"], "left")
 
 
 def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY_ZONE) -> DataFrame:

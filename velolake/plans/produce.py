@@ -21,7 +21,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import map_values, text_before
+from velolake.functions.columns import map_values, text_before, try_double
 from velolake.operators.quality import GateFailed, GateReport, Rules, evaluate
 from velolake.operators.transforms import filter_batch, union_all
 from velolake.session import run_label, source_table
@@ -83,7 +83,7 @@ def typed_measures(df: DataFrame) -> DataFrame:
     """Name and energy as text, the 20 measures as doubles (non-numbers NULL)."""
     return df.select(
         *[c for c in df.columns if c not in MEASURES],
-        *[F.col(m).try_cast("double").alias(m) for m in MEASURES],
+        *[try_double(m).alias(m) for m in MEASURES],
     )
 
 

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # feeds sometimes repeat a key inside one JSON object; the last value counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -75,20 +77,5 @@ def run_label(prefix: str) -> str:
 
 
 def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read one landed source table ``<source_dir>/<name>.parquet``.
-
-    A large landed table arrives as many files and is read by many tasks. A table that
-    arrives as fewer splits than the session has cores (one small file, one row group)
-    is spread round-robin over the cores, so the row-level parsing that follows is not
-    left to a single task; filters and column pruning still reach the Parquet scan.
-    """
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return spread_if_narrow(df)
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin repartition to the default parallelism when the input has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Read one landed source table ``<source_dir>/<name>.parquet``, as it is partitioned on disk."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")

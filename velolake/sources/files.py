@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velolake.functions.columns import try_double
+
 
 def csv_typed(
     spark: SparkSession,
@@ -35,7 +37,7 @@ def csv_typed(
     )
     text = set(text_columns)
     return raw.select(
-        *[F.col(n) if n in text else F.col(n).try_cast("double").alias(n) for n in names]
+        *[F.col(n) if n in text else try_double(n).alias(n) for n in names]
     )
 
 

@@ -104,7 +104,10 @@ def triage(responses: DataFrame, keep_document: bool = True) -> DataFrame:
     ``properties.periods`` array, or a call page that is not a non-empty array).
     Adds ``kind``, ``reject_reason`` and, with ``keep_document``, the parsed ``doc``.
     """
-    doc = F.try_parse_json(F.col("body"))
+    # the parser stops after the first complete value; inside an array, text after it is an error
+    boxed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]")))
+    alone = F.size(F.try_variant_get(boxed, "$", "array<variant>")) == 2
+    doc = F.when(alone, F.try_variant_get(boxed, "$[0]", "variant"))
     kind = document_kind(F.col("url"))
     staged = responses.withColumns({"kind": kind, "doc": doc})
     link = _path(F.col("doc"), "$.properties.forecast")

@@ -48,10 +48,26 @@ class TableStore:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
+        self._finish_swap(name)
+        return self._has(name)
+
+    def _has(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
+    def _finish_swap(self, name: str) -> None:
+        """Bring back the old snapshot if a job stopped after setting it aside."""
+        if not self._has(name) and self._has(f"{name}__previous"):
+            self._rename(f"{name}__previous", name)
+
+    def _rename(self, name: str, new_name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
+        if any(c.isPartition for c in self.spark.catalog.listColumns(f"{self.database}.{new_name}")):
+            # a renamed partitioned table must re-register its partitions
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(new_name)} SYNC PARTITIONS")
+
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan a table, whole or projected; the projection reaches the Parquet reader."""
+        self._finish_swap(name)
         df = self.spark.table(self.qualified(name))
         return df.select(*columns) if columns else df
 
@@ -60,17 +76,21 @@ class TableStore:
 
     # -- snapshot writes ---------------------------------------------------------------
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Replace a snapshot table. The new rows are fully written before the swap."""
+        """Replace a snapshot table. The new rows are fully written before the swap.
+
+        The old snapshot is set aside, not dropped, until the new one has its name. A job that
+        stops in between leaves it there, and the next access through this class brings it back.
+        """
         staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(staging))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(name)}")
-        if partition_by:
-            # a renamed partitioned table must re-register its partitions
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
+        if self.exists(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{name}__previous')}")
+            self._rename(name, f"{name}__previous")
+        self._rename(staging, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{name}__previous')}")
 
     # -- history writes ----------------------------------------------------------------
     def _ensure_partitioned(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> list[str]:
