@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as _dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from velolake.operators.joins import nearest_sites
 from velolake.plans import incident_weather as iw
@@ -91,3 +92,13 @@ def test_nearest_location_matches_all_pairs(spark, medium_dir):
         (lat, lon): min(((lat - a) ** 2 + (lon - b) ** 2, url) for url, a, b in sites)[1] for lat, lon in found
     }
     assert found == nearest and len(found) > 0
+
+
+def test_centres_are_means_of_their_members_after_few_rounds(spark):
+    rows = [(32 + (i * 37 % 101) / 100, -97 + (i * 53 % 89) / 100) for i in range(200)]
+    silver = spark.createDataFrame(rows, "latitude double, longitude double").withColumn("incident_number", F.monotonically_increasing_id().cast("string"))
+    silver = silver.withColumn(inc.DAY, F.lit("2024-05-01").cast("date"))
+    clusters = iw.accident_clusters(silver, k=5, max_rounds=2).collect()
+    total = sum(c.points for c in clusters)
+    for axis, name in enumerate(("center_lat", "center_lon")):
+        assert abs(sum(c[name] * c.points for c in clusters) / total - sum(r[axis] for r in rows) / len(rows)) < 1e-9

@@ -103,12 +103,20 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
             [(i, c[0], c[1]) for i, c in enumerate(centres)], "cluster int, center_lat double, center_lon double"
         )
         members = (
-            weighted.select(nearest(lat, lon, centres).cast("int").alias("cluster"), "w")
+            weighted.select(nearest(lat, lon, centres).cast("int").alias("cluster"), "w", lat, lon)
             .groupBy("cluster")
-            .agg(F.sum("w").cast("long").alias("points"))
+            .agg(
+                F.sum("w").cast("long").alias("points"),
+                (F.sum(F.col("w") * lat) / F.sum("w")).alias("mean_lat"),
+                (F.sum(F.col("w") * lon) / F.sum("w")).alias("mean_lon"),
+            )
         )
+        # centres and counts come from the same assignment, also when the round limit ended the loop
         return frame.join(members, "cluster", "left").select(
-            "cluster", "center_lat", "center_lon", F.coalesce("points", F.lit(0)).cast("long").alias("points")
+            "cluster",
+            F.coalesce("mean_lat", "center_lat").alias("center_lat"),
+            F.coalesce("mean_lon", "center_lon").alias("center_lon"),
+            F.coalesce("points", F.lit(0)).cast("long").alias("points"),
         )
     finally:
         weighted.unpersist()
