@@ -17,6 +17,7 @@ they run the same over a written table or over a freshly derived one.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -142,28 +143,29 @@ def daily_refresh(store: TableStore, calls: DataFrame, gazetteer: DataFrame, day
     return publish_day(store, day)
 
 
-def publish_days(store: TableStore, days: list) -> dict:
+def publish_days(store: TableStore, days: list, hold: Collection = ()) -> dict:
     """Gate and publish many batch days at once from their written bronze rows.
 
-    Silver is derived from bronze and judged with one grouped aggregate. Passing days
-    replace their gold partitions; failing days lose any gold they had and keep their
-    silver rows for a retry; passing days end with no silver rows, as after a purge.
-    Every step is idempotent, so a stopped run is simply run again. Returns
-    ``{day: (silver_rows, passed)}``.
+    Silver is derived and written once; the written rows are judged with one grouped
+    aggregate and copied to gold. Passing days replace their gold partitions and leave
+    silver; failing days, and those on ``hold``, lose any gold they had and keep their
+    silver rows for a retry. Every step is idempotent, so a stopped run is simply run
+    again. Returns ``{day: (silver_rows, published)}``.
     """
     if not days:
         return {}
     silver = accident_silver(store.read(BRONZE).where(F.col(DAY).isin(days)))
-    verdict = {r[DAY]: (int(r["rows"]), bool(r["passed"])) for r in report_by_group(silver, DAY, GATE).collect()}
-    passed = [d for d in days if verdict.get(d, (0, False))[1]]
-    failed = [d for d in days if not verdict.get(d, (0, False))[1]]
     store.drop_partitions(SILVER, DAY, days)
-    if failed:
-        store.replace_partitions(silver.where(F.col(DAY).isin(failed)), SILVER, DAY)
-    store.drop_partitions(GOLD, DAY, failed)
+    store.replace_partitions(silver, SILVER, DAY)
+    written = store.read(SILVER).where(F.col(DAY).isin(days))
+    verdict = {r[DAY]: (int(r["rows"]), bool(r["passed"])) for r in report_by_group(written, DAY, GATE).collect()}
+    outcome = {d: (verdict[d][0], verdict[d][1] and d not in hold) if d in verdict else (0, False) for d in days}
+    passed = [d for d in days if outcome[d][1]]
+    store.drop_partitions(GOLD, DAY, [d for d in days if not outcome[d][1]])
     if passed:
-        store.replace_partitions(silver.where(F.col(DAY).isin(passed)), GOLD, DAY)
-    return {d: verdict.get(d, (0, False)) for d in days}
+        store.replace_partitions(written.where(F.col(DAY).isin(passed)), GOLD, DAY)
+        store.drop_partitions(SILVER, DAY, passed)
+    return outcome
 
 
 def backfill(store: TableStore, calls: DataFrame, gazetteer: DataFrame, city: str = CITY) -> DataFrame:
@@ -178,6 +180,9 @@ def backfill(store: TableStore, calls: DataFrame, gazetteer: DataFrame, city: st
     published = {_dt.date.fromisoformat(v) for v in store.partition_values(GOLD, DAY)}
     all_days = [r[0] for r in calls.select("load_date").distinct().collect()]
     pending = sorted(d for d in all_days if d not in published)
+    # a run that stopped right after writing gold left these days in silver
+    left = {_dt.date.fromisoformat(v) for v in store.partition_values(SILVER, DAY)}
+    store.drop_partitions(SILVER, DAY, sorted(left & published))
     if pending:
         todo = calls.where(F.col("load_date").isin(pending))
         store.replace_partitions(bronze_calls(todo, gazetteer, city), BRONZE, DAY)
@@ -448,9 +453,11 @@ def distinct_incidents_approx(calls: DataFrame, lg_k: int = 14) -> DataFrame:
     )
 
 
-def hot_locations(calls: DataFrame, k: int = 50) -> DataFrame:
+def hot_locations(calls: DataFrame, k: int = 100) -> DataFrame:
     """The k most frequent call locations with their counts.
 
+    With k = 100, every location that has more than one percent of the calls is among them.
+
     Counts come from a partial aggregate per location (so a hot street is reduced on each
     executor before the shuffle) and are exact, which is within any count-error bound;
     the top-k step keeps only k rows per task.

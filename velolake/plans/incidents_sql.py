@@ -230,7 +230,7 @@ FROM police_calls GROUP BY load_date, division
 HOT_LOCATIONS_EXACT = """
 SELECT location, count(*)::BIGINT AS calls_est
 FROM police_calls WHERE location IS NOT NULL
-GROUP BY location ORDER BY calls_est DESC, location LIMIT 50
+GROUP BY location ORDER BY calls_est DESC, location LIMIT 100
 """
 
 REPEAT_ACCIDENT_LOCATIONS = """
