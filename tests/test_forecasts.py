@@ -29,6 +29,7 @@ ORACLE_CASES = [
     (fc.run_forecast_daily_summary, sql.FORECAST_DAILY_SUMMARY),
     (fc.run_wet_hours_by_day, sql.WET_HOURS_BY_DAY),
     (fc.run_wind_speed_range, sql.WIND_SPEED_RANGE),
+    (fc.run_ride_windows, sql.RIDE_WINDOWS),
     (fc.run_forecast_fetch_health, sql.FORECAST_FETCH_HEALTH),
     (fc.run_forecast_period_gaps, sql.FORECAST_PERIOD_GAPS),
     (fc.run_forecast_revisions, sql.FORECAST_REVISIONS),
@@ -166,3 +167,15 @@ def test_merge_is_order_independent_and_idempotent(spark):
     b = [tuple(r) for r in result.collect()]
     assert a == b and len(a) == 1
     assert a[0][3] == 70 and a[0][-1] == 2
+
+
+def test_ride_window_joins_touching_periods_and_ends_at_gaps(spark):
+    # made-up forecast periods
+    def period(start, end, temperature=60, wind="5 MPH", sky="SUNNY", day="TRUE"):
+        return ("u", _dt.datetime(2024, 5, 1, start), _dt.datetime(2024, 5, 1, end), day, temperature, wind, sky)
+
+    rows = [period(8, 12, 50), period(9, 10, 70), period(12, 13), period(14, 15, None), period(15, 16, wind="10 TO 15 MPH"),
+            period(16, 17, sky="LIGHT RAIN"), period(17, 18, sky=None), period(18, 19, day=None), period(20, 20)]
+    hourly = spark.createDataFrame(rows, "url string, start_time timestamp, end_time timestamp, is_daytime string, temperature int, wind_speed string, short_forecast string")
+    got = [(r.window_start.hour, r.window_end.hour, r.hours, r.min_temp, r.max_temp) for r in fc.ride_windows(hourly).orderBy("window_start").collect()]
+    assert got == [(8, 13, 5.0, 50, 70), (14, 15, 1.0, None, None)]

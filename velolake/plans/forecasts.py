@@ -311,27 +311,36 @@ def daily_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
-def wet_hours(hourly: DataFrame, words=WET_WORDS) -> DataFrame:
-    """Per location and local day, hours whose short forecast mentions precipitation."""
-    text = F.upper(F.col("short_forecast"))
+def is_wet(short_forecast: Column, words=WET_WORDS) -> Column:
+    """Whether a short forecast mentions precipitation; NULL for a NULL text."""
+    text = F.upper(short_forecast)
     wet = F.lit(False)
     for w in words:
         wet = wet | text.contains(w)
+    return wet
+
+
+def wet_hours(hourly: DataFrame, words=WET_WORDS) -> DataFrame:
+    """Per location and local day, hours whose short forecast mentions precipitation."""
+    wet = is_wet(F.col("short_forecast"), words)
     rows = hourly.where(F.col("start_time").isNotNull() & F.coalesce(wet, F.lit(False)))
     return rows.groupBy("url", local_day(F.col("startTime")).alias("local_day")).agg(
         F.count(F.lit(1)).alias("wet_hours"), F.min("start_time").alias("first_wet")
     )
 
 
-def wind_range(hourly: DataFrame) -> DataFrame:
-    """Parse ``N MPH`` / ``N TO M MPH`` and summarise windy hours per location."""
+def high_wind(wind_speed: Column) -> Column:
+    """The upper speed of ``N MPH`` or ``N TO M MPH``; NULL for any other text."""
     single = r"(?i)^(\d+) MPH$"
     span = r"(?i)^(\d+) TO (\d+) MPH$"
-    ws = F.col("wind_speed")
-    high = F.when(ws.rlike(single), F.regexp_extract(ws, single, 1).try_cast("int")).when(
-        ws.rlike(span), F.regexp_extract(ws, span, 2).try_cast("int")
+    return F.when(wind_speed.rlike(single), F.regexp_extract(wind_speed, single, 1).try_cast("int")).when(
+        wind_speed.rlike(span), F.regexp_extract(wind_speed, span, 2).try_cast("int")
     )
-    rows = hourly.select("url", high.alias("high"))
+
+
+def wind_range(hourly: DataFrame) -> DataFrame:
+    """Summarise parsed wind speeds and windy hours per location."""
+    rows = hourly.select("url", high_wind(F.col("wind_speed")).alias("high"))
     return rows.groupBy("url").agg(
         F.count(F.lit(1)).alias("periods"),
         F.count("high").alias("parsed"),
@@ -340,6 +349,30 @@ def wind_range(hourly: DataFrame) -> DataFrame:
     )
 
 
+def ride_windows(hourly: DataFrame, calm_mph: int = WINDY_MPH) -> DataFrame:
+    """Per location, the unbroken stretches of dry, calm daylight, with their temperature range.
+
+    Periods that touch or overlap form one stretch: a new one starts where a period begins after
+    every earlier one has ended. Times are instants, so a clock change does not split a stretch.
+    """
+    rideable = hourly.where(
+        (F.col("start_time") < F.col("end_time")) & (F.col("is_daytime") == "TRUE")
+        & ~is_wet(F.col("short_forecast")) & (high_wind(F.col("wind_speed")) < calm_mph)
+    )
+    in_time = Window.partitionBy("url").orderBy("start_time", "end_time")
+    ended = F.max("end_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = rideable.withColumn("starts", F.coalesce(F.col("start_time") > ended, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("stretch", F.sum("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    length = F.unix_micros(F.max("end_time")) - F.unix_micros(F.min("start_time"))
+    return numbered.groupBy("url", "stretch").agg(
+        F.min("start_time").alias("window_start"),
+        F.max("end_time").alias("window_end"),
+        (length / 3.6e9).alias("hours"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
+    ).drop("stretch")
+
+
 def fetch_health(triaged: DataFrame) -> DataFrame:
     """Per forecast url: fetches, outcomes, last accepted fetch, longest accepted gap."""
     rows = triaged.where(F.col("kind").isin("forecast", "hourly"))
@@ -572,6 +605,10 @@ def run_wind_speed_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return wind_range(hourly_snapshot(_triaged(spark, source_dir)))
 
 
+def run_ride_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ride_windows(hourly_snapshot(_triaged(spark, source_dir)))
+
+
 def run_forecast_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
     return fetch_health(_triaged(spark, source_dir))
 

@@ -240,6 +240,28 @@ SELECT url, count(*)::BIGINT AS periods, count(high)::BIGINT AS parsed, max(high
 FROM w GROUP BY url
 """
 
+# A window ends where no rideable period of the location covers or touches the instant.
+RIDE_WINDOWS = _LAYERS + """,
+dry AS (
+    SELECT url, start_time, end_time, temperature,
+           TRY_CAST(regexp_extract(wind_speed, '^(?:\\d+ TO )?(\\d+) MPH$', 1, 'i') AS INTEGER) AS high
+    FROM hourly
+    WHERE start_time < end_time AND is_daytime = 'TRUE'
+      AND NOT regexp_matches(short_forecast, 'RAIN|THUNDERSTORM|DRIZZLE|SNOW|FREEZING', 'i')
+),
+r AS (SELECT * FROM dry WHERE high < 15),
+firsts AS (
+    SELECT DISTINCT url, start_time FROM r
+    WHERE NOT EXISTS (FROM r o WHERE o.url = r.url AND o.start_time < r.start_time AND o.end_time >= r.start_time)
+),
+spans AS (SELECT url, start_time, lead(start_time) OVER (PARTITION BY url ORDER BY start_time) AS next_start FROM firsts)
+SELECT s.url, s.start_time AS window_start, max(r.end_time) AS window_end,
+       (epoch_us(max(r.end_time)) - epoch_us(s.start_time)) / 3.6e9 AS hours,
+       min(r.temperature) AS min_temp, max(r.temperature) AS max_temp
+FROM spans s JOIN r ON r.url = s.url AND r.start_time >= s.start_time AND (s.next_start IS NULL OR r.start_time < s.next_start)
+GROUP BY s.url, s.start_time
+"""
+
 FORECAST_FETCH_HEALTH = _TRIAGED + """,
 f AS (SELECT * FROM triaged WHERE kind IN ('forecast', 'hourly')),
 times AS (SELECT DISTINCT url, fetched_at FROM f WHERE reject_reason IS NULL),
