@@ -28,6 +28,7 @@ ORACLE_CASES = [
     (fd.run_brand_owner_summary, sql.BRAND_OWNER_SUMMARY),
     (fd.run_ingredient_term_counts, sql.INGREDIENT_TERM_COUNTS),
     (fd.run_food_near_duplicates, sql.FOOD_NEAR_DUPLICATES_EXACT),
+    (fd.run_food_duplicate_groups, sql.FOOD_DUPLICATE_GROUPS),
     (fd.run_food_search_index, sql.FOOD_SEARCH_INDEX),
     (fd.run_food_latest_version, sql.FOOD_LATEST_VERSION),
     (fd.run_food_duplicates, sql.FOOD_DUPLICATES),
@@ -137,3 +138,19 @@ def test_current_foods_upsert_keeps_newest(spark):
     rows = {r["fdc_id"]: r for r in store.read(fd.CURRENT_FOODS).collect()}
     assert rows[1]["description"] == "Trail Bar" and str(rows[2]["publication_date"]) == "2024-01-05"
     assert rows[4]["description"] == "OLD" and rows[4]["nutrients"] == 0
+
+
+def test_pairs_of_a_common_ingredient_list_are_complete(spark):
+    # made-up memberships: one list shared by 60 foods, linked to one shared by 5
+    members = spark.createDataFrame([("k1", i) for i in range(60)] + [("k2", i) for i in range(60, 65)], "set_key string, fdc_id long")
+    links = spark.createDataFrame([("k1", "k1", 1.0), ("k2", "k2", 1.0), ("k1", "k2", 0.9)], "ka string, kb string, similarity double")
+    got = [(min(r.x, r.y), max(r.x, r.y)) for r in fd._food_pairs(links, members, block_foods=7).collect()]
+    assert sorted(got) == [(a, b) for a in range(65) for b in range(a + 1, 65)]
+
+
+def test_ranks_are_exact_across_slices(spark):
+    # made-up amounts: one group with many distinct values, one with a single value
+    values = [("a", float(i * i % 997)) for i in range(3000)] + [(None, 2.0)] * 5
+    rows = fd.nearest_rank(spark.createDataFrame(values, "g string, v double"), ["g"], "v", {"q1": 0.25, "q3": 0.75}, slices=8).collect()
+    ordered = sorted(v for g, v in values if g == "a")
+    assert {tuple(r) for r in rows} == {("a", 3000, ordered[749], ordered[2249]), (None, 5, 2.0, 2.0)}

@@ -65,6 +65,7 @@ BRANDED_COLUMNS = (
 BRANDED_RULES = Rules(required=BRANDED_COLUMNS, min_rows=2, not_null=BRANDED_COLUMNS[:5])
 BRANDED_SILVER, BRANDED_GOLD = "branded_nutrients_silver", "branded_nutrients_gold"
 CURRENT_FOODS = "foods_current"
+FOOD_DOCUMENTS = "food_documents"
 
 # Nutrient names used by the per-food profile.
 CARBOHYDRATE_NAMES = ("Carbohydrate, by difference", "Carbohydrate, by summation")
@@ -146,24 +147,61 @@ def bronze_load(store: TableStore, manifest: dict[str, str], day, suffix: str =
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+def food_documents(flat: DataFrame, food: DataFrame, nutrient: DataFrame) -> DataFrame:
+    """Nested food documents from a release's flat nutrient rows, in the form ``explode_nutrients`` reads.
+
+    ``flat`` has fdc_id, nutrient_number, amount, derivation_code and derivation_description. Names and
+    units come from the nutrient catalogue; rows with an unknown number are left out. Every food id
+    gives one document, described by its latest master row; without nutrients its list is empty.
+    """
+    catalogue = nutrient.groupBy(F.col("nutrient_nbr").alias("nutrient_number")).agg(
+        F.min(F.struct("id", "name", "unit_name")).alias("known")
+    )
+    entry = F.struct(
+        F.col("nutrient_number").alias("number"), "amount", F.col("derivation_code").alias("derivationCode"),
+        F.col("derivation_description").alias("derivationDescription"), "known.name", F.col("known.unit_name").alias("unitName"),
+    )
+    fields = ("amount", "derivationCode", "derivationDescription", "name", "number", "unitName")
+    nested = flat.join(catalogue, "nutrient_number").groupBy("fdc_id").agg(F.sort_array(F.collect_list(entry)).alias("items")).select(
+        "fdc_id", F.transform("items", lambda item: F.struct(*[item[f].alias(f) for f in fields])).alias("foodNutrients")
+    )
+    latest = F.struct(-F.coalesce(F.unix_date("publication_date"), F.lit(-(2**31 - 1))), F.col("description").isNull(), "description", "publication_date")
+    masters = food.groupBy("fdc_id").agg(F.min(latest).alias("row"))
+    return masters.join(nested, "fdc_id", "left").select(
+        F.col("fdc_id").alias("fdcId"),
+        "row.description",
+        F.date_format("row.publication_date", "yyyy-MM-dd").alias("publicationDate"),
+        F.coalesce("foodNutrients", F.array().cast(nested.schema["foodNutrients"].dataType)).alias("foodNutrients"),
+    )
+
+
 # ---------------------------------------------------------------------------------------
 # exact order statistics without gathering a group's rows
 # ---------------------------------------------------------------------------------------
-def nearest_rank(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float]) -> DataFrame:
+def nearest_rank(df: DataFrame, keys: list[str], value: str, fractions: dict[str, float], slices: int = 64) -> DataFrame:
     """Per group, the smallest value with at least ``fraction`` of the values at or below it.
 
-    Values are first counted per (group, value) - a partial aggregate - so the ordered
-    scan per group runs over distinct values, not rows. Returns keys, ``n`` and one
-    column per fraction name.
+    Values are first counted per (group, value) - a partial aggregate. Approximate quantiles
+    then cut each group's distinct values into slices that are ordered in separate tasks, so
+    one very large group does not meet in one of them; the slices' totals make the ranks
+    exact. Returns keys, ``n`` and one column per fraction name.
     """
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    edges = counts.groupBy(*keys).agg(F.percentile_approx(value, [i / slices for i in range(1, slices)]).alias("_edges"))
+    cut = join_null_safe(counts, edges, keys).select(
+        *keys, value, "_c", F.size(F.filter("_edges", lambda edge: edge < F.col(value))).alias("_slice")
+    )
+    place = [*keys, "_slice"]
+    running = Window.partitionBy(*place).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     group = Window.partitionBy(*keys)
-    running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
-        *keys, value, F.sum("_c").over(running).alias("_upto"), F.sum("_c").over(group).alias("n")
+    totals = cut.groupBy(*place).agg(F.sum("_c").alias("_in")).select(
+        *place,
+        F.sum("_in").over(group).alias("n"),
+        (F.sum("_in").over(group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_in")).alias("_before"),
     )
+    ranked = join_null_safe(cut.withColumn("_upto", F.sum("_c").over(running)), totals, place)
     aggs = [
-        F.min(F.when(F.col("_upto") >= F.ceil(F.col("n") * F.lit(q)), F.col(value))).alias(name)
+        F.min(F.when(F.col("_before") + F.col("_upto") >= F.ceil(F.col("n") * F.lit(q)), F.col(value))).alias(name)
         for name, q in fractions.items()
     ]
     return ranked.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
@@ -401,6 +439,55 @@ def minhash_band_ids(bands: int, rows_per_band: int, seed: int = 17):
     return band_ids
 
 
+def food_term_sets(branded: DataFrame, min_terms: int = 3) -> DataFrame:
+    """Per food with at least ``min_terms`` ingredient terms: the sorted terms and a key equal for equal sets."""
+    return (
+        ingredient_terms(branded)
+        .groupBy("fdc_id")
+        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
+        .where(F.size("terms") >= min_terms)
+        .withColumn("set_key", F.sha2(F.concat_ws("\u0001", "terms"), 256))
+    )
+
+
+def food_duplicate_groups(branded: DataFrame, min_terms: int = 3) -> DataFrame:
+    """Foods made of the same ingredients: one row per food, with its group's smallest id, size and owners.
+
+    Grows with the number of foods, unlike the pairs of ``food_near_duplicates``.
+    """
+    members = food_term_sets(branded, min_terms).select("fdc_id", "set_key")
+    owners = branded.select("fdc_id", F.upper(F.trim("brand_owner")).alias("owner")).distinct()
+    groups = members.join(owners, "fdc_id").groupBy("set_key").agg(
+        F.min("fdc_id").alias("group_id"),
+        F.count_distinct("fdc_id").alias("group_size"),
+        F.count_distinct("owner").alias("owners"),
+    )
+    return members.join(groups.where("group_size > 1"), "set_key").drop("set_key")
+
+
+def _food_pairs(links: DataFrame, members: DataFrame, block_foods: int = 1000) -> DataFrame:
+    """All pairs (x, y) of foods whose sets are linked; ``links`` (ka, kb, similarity) may link a set to itself.
+
+    The foods of a set are dealt into blocks, and every two blocks meet on their own, so the pairs of
+    one very common set are made in many tasks.
+    """
+    blocks = members.groupBy("set_key").agg(F.ceil(F.count(F.lit(1)) / block_foods).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "set_key").withColumn("block", F.pmod(F.xxhash64("fdc_id"), "blocks").cast("int"))
+
+    def side(name: str, frame: DataFrame, *columns: str) -> DataFrame:
+        return frame.select(F.col("set_key").alias(f"k{name}"), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+
+    numbers = [F.explode(F.sequence(F.lit(0), F.col(f"blocks_{n}") - 1)).alias(f"block_{n}") for n in "ab"]
+    meetings = (
+        links.join(side("a", blocks, "blocks"), "ka").join(side("b", blocks, "blocks"), "kb")
+        .select("*", numbers[0]).select("*", numbers[1]).where("ka <> kb OR block_a <= block_b")
+    )
+    pairs = meetings.join(side("a", dealt, "block", "fdc_id"), ["ka", "block_a"]).join(side("b", dealt, "block", "fdc_id"), ["kb", "block_b"])
+    return pairs.where("ka <> kb OR block_a < block_b OR fdc_id_a < fdc_id_b").select(
+        F.col("fdc_id_a").alias("x"), F.col("fdc_id_b").alias("y"), "similarity"
+    )
+
+
 def food_near_duplicates(
     branded: DataFrame, threshold: float = 0.9, bands: int = 25, rows_per_band: int = 10, min_terms: int = 3
 ) -> DataFrame:
@@ -418,13 +505,7 @@ def food_near_duplicates(
     and the exact scoring are Spark operators; only the MinHash minima are computed by a
     vectorised numpy helper, one set per row.
     """
-    sets = (
-        ingredient_terms(branded)
-        .groupBy("fdc_id")
-        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
-        .where(F.size("terms") >= min_terms)
-        .withColumn("set_key", F.sha2(F.concat_ws("\u0001", "terms"), 256))
-    )
+    sets = food_term_sets(branded, min_terms)
     distinct_sets = sets.groupBy("set_key").agg(F.first("terms").alias("terms"))
 
     band_ids = minhash_band_ids(bands, rows_per_band)
@@ -452,16 +533,8 @@ def food_near_duplicates(
         "kb",
         (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("similarity"),
     ).where(F.col("similarity") >= threshold)
-    members = sets.select("set_key", "fdc_id")
-    ma = members.select(F.col("set_key").alias("ka"), F.col("fdc_id").alias("x"))
-    mb = members.select(F.col("set_key").alias("kb"), F.col("fdc_id").alias("y"))
-    across = scored.join(ma, "ka").join(mb, "kb").select("x", "y", "similarity")
-    within = (
-        ma.join(mb, F.col("ka") == F.col("kb"))
-        .where(F.col("x") < F.col("y"))
-        .select("x", "y", F.lit(1.0).alias("similarity"))
-    )
-    pairs = across.unionByName(within)
+    same = distinct_sets.select(F.col("set_key").alias("ka"), F.col("set_key").alias("kb"), F.lit(1.0).alias("similarity"))
+    pairs = _food_pairs(scored.unionByName(same), sets.select("set_key", "fdc_id"))
     return pairs.select(
         F.least("x", "y").alias("fdc_id_a"), F.greatest("x", "y").alias("fdc_id_b"), "similarity"
     )
@@ -632,6 +705,10 @@ def run_food_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return food_near_duplicates(source_table(spark, source_dir, "branded_food"))
 
 
+def run_food_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return food_duplicate_groups(source_table(spark, source_dir, "branded_food"))
+
+
 def run_food_search_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return food_search_index(source_table(spark, source_dir, "nutrient_foods"), source_table(spark, source_dir, "food"))
 

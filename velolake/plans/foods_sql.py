@@ -167,6 +167,16 @@ FROM shared JOIN sets sa ON sa.fdc_id = x JOIN sets sb ON sb.fdc_id = y
 WHERE common / (sa.n + sb.n - common) >= 0.9
 """
 
+FOOD_DUPLICATE_GROUPS = _TERMS + """
+, sets AS (SELECT fdc_id, list_sort(list(term)) AS made_of FROM terms GROUP BY fdc_id HAVING count(*) >= 3),
+grouped AS (
+    SELECT made_of, min(fdc_id) AS group_id, count(DISTINCT fdc_id)::BIGINT AS group_size,
+           count(DISTINCT upper(trim(brand_owner)))::BIGINT AS owners
+    FROM sets JOIN branded_food USING (fdc_id) GROUP BY made_of
+)
+SELECT fdc_id, group_id, group_size, owners FROM sets JOIN grouped USING (made_of) WHERE group_size > 1
+"""
+
 FOOD_SEARCH_INDEX = """
 WITH d AS (
     SELECT fdcId AS id, description FROM nutrient_foods

@@ -10,6 +10,9 @@ off without losing or repeating input.
                          and re-gates it; gold always equals the batch backfill.
 * ``forecast_stream``    keeps, per hourly url, the accepted document with the greatest
                          fetched_at; a late older document never replaces a newer one.
+* ``branded_stream``     lands foods, brand rows and master rows by ranges of food ids and
+                         rebuilds the ranges that a micro-batch touches, so a late brand row
+                         completes the foods before it.
 * ``produce_stream``     stateless typing and unpivot into a file sink, whose commit log
                          makes each input row's eight rows appear exactly once.
 """
@@ -20,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from velolake.operators.quality import evaluate
+from velolake.plans import foods as fd
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.plans import produce as pr
@@ -29,6 +34,8 @@ from velolake.sources.tables import TableStore
 LANDED_CALLS = "incidents_landed"
 LATEST_HOURLY_DOCS = "forecast_latest_hourly_docs"
 STREAM_HOURLY = "forecast_hourly_current"
+BRANDED_CURRENT = "branded_nutrients_current"
+FOOD_KEYS = {"nutrient_foods": "fdcId", "branded_food": "fdc_id", "food": "fdc_id"}
 
 
 def _run(stream_writer) -> None:
@@ -119,6 +126,55 @@ def forecast_stream(
     return store.read(STREAM_HOURLY)
 
 
+# ---------------------------------------------------------------------------------------
+# branded foods
+# ---------------------------------------------------------------------------------------
+def branded_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    schemas: dict[str, T.StructType],
+    store: TableStore,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+    buckets: int = 16,
+) -> DataFrame:
+    """Keep the branded nutrient table current as release files land in any order.
+
+    ``landing_dir`` has one folder per table of ``FOOD_KEYS``. Rows are landed by a hash of the food
+    id, and only the buckets that a micro-batch touches are joined again. ``buckets`` must stay the
+    same for one store. Gold is replaced when all landed rows together pass the gate. Returns the
+    rows that the gate judges.
+    """
+    def landed(name: str) -> DataFrame:
+        if store.exists(f"{name}_landed"):
+            return store.read(f"{name}_landed").drop("batch_id")
+        return spark.createDataFrame([], schemas[name]).withColumn("bucket", F.lit(0))
+
+    def land(name: str):
+        def process(batch: DataFrame, batch_id: int) -> None:
+            bucket = F.pmod(F.xxhash64(FOOD_KEYS[name]), F.lit(buckets)).cast("int")
+            rows = batch.withColumns({"bucket": bucket, "batch_id": F.lit(batch_id).cast("long")})
+            touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+            # a replayed batch id overwrites exactly its own partitions
+            store.replace_partitions(rows, f"{name}_landed", ["bucket", "batch_id"])
+            parts = [landed(n).where(F.col("bucket").isin(touched)).drop("bucket") for n in FOOD_KEYS]
+            built = fd.branded_candidates(*parts).withColumn("bucket", F.pmod(F.xxhash64("fdc_id"), F.lit(buckets)).cast("int"))
+            store.replace_partitions(built, BRANDED_CURRENT, "bucket")
+
+        return process
+
+    for name in FOOD_KEYS:
+        reader = spark.readStream.schema(schemas[name])
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        stream = reader.parquet(f"{landing_dir}/{name}").writeStream.foreachBatch(land(name))
+        _run(stream.option("checkpointLocation", f"{checkpoint}/{name}"))
+    current = store.read(BRANDED_CURRENT).select(*fd.BRANDED_COLUMNS)
+    if evaluate(current, fd.BRANDED_RULES).passed:
+        store.overwrite(current, fd.BRANDED_GOLD)
+    return current
+
+
 # ---------------------------------------------------------------------------------------
 # produce
 # ---------------------------------------------------------------------------------------
