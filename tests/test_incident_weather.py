@@ -62,6 +62,16 @@ def test_weather_condition_is_latest_fetch_before_call(spark):
     assert got == {"SUNNY": 1, None: 1}
 
 
+def test_every_accident_incident_has_one_outcome(spark, medium_dir):
+    rows = iw.run_accidents_by_weather(spark, medium_dir).collect()
+    _, total = duck_rows(
+        "SELECT count(*) FROM (SELECT DISTINCT load_date, incident_number FROM police_calls "
+        "WHERE incident_number IS NOT NULL AND nature_of_call LIKE '%Accident%')", medium_dir
+    )
+    assert sum(r.accidents for r in rows) == total[0][0]
+    assert all((r.short_forecast is not None) == (r.outcome == "forecast") for r in rows)
+
+
 def test_grid_search_finds_the_exact_nearest_site(spark):
     rng = np.random.default_rng(5)
     pts = rng.uniform([32.5, -97.2], [33.1, -96.5], size=(400, 2))

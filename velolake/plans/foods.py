@@ -62,6 +62,13 @@ BRANDED_COLUMNS = (
     "ingredients",
     "branded_food_category",
 )
+# Columns of the release files. Nutrient numbers are codes: as text they keep leading zeros.
+RELEASE_SCHEMAS = {
+    "food": "fdc_id bigint, data_type string, description string, food_category_id bigint, market_country string, publication_date date",
+    "branded_food": "fdc_id bigint, brand_owner string, brand_name string, subbrand_name string, ingredients string, "
+    "not_a_significant_source_of string, serving_size double, serving_size_unit string, branded_food_category string, modified_date date",
+    "nutrient": "id bigint, name string, unit_name string, nutrient_nbr string, rank int",
+}
 BRANDED_RULES = Rules(required=BRANDED_COLUMNS, min_rows=2, not_null=BRANDED_COLUMNS[:5])
 BRANDED_SILVER, BRANDED_GOLD = "branded_nutrients_silver", "branded_nutrients_gold"
 CURRENT_FOODS = "foods_current"
@@ -129,18 +136,20 @@ def publish_branded(store: TableStore, rows: DataFrame) -> GateReport:
     return report
 
 
-def bronze_load(store: TableStore, manifest: dict[str, str], day, suffix: str = "_bronze") -> DataFrame:
+def bronze_load(
+    store: TableStore, manifest: dict[str, str], day, schemas: dict[str, str] = RELEASE_SCHEMAS, suffix: str = "_bronze"
+) -> DataFrame:
     """Load each CSV file of a release into its own bronze table, stamped with the load day.
 
-    ``manifest`` maps a table name to its file(s). Headers name the columns, quoted cells
-    may hold commas, doubled quotes and newlines, and types are inferred (a declared
-    schema is cheaper at scale: see ``csv_multiline``). Each table is replaced whole.
+    ``manifest`` maps a table name to its file(s). Quoted cells may hold commas, doubled quotes
+    and newlines. ``schemas`` declares the columns of a table; those of a table that it lacks are
+    inferred. Each table is replaced whole.
     Returns one row per table: table_name, row_count, column_count.
     """
     spark = store.spark
     rows = []
     for name, path in manifest.items():
-        table = stamp_date(csv_multiline(spark, path), "uploaded_date", day)
+        table = stamp_date(csv_multiline(spark, path, schemas.get(name)), "uploaded_date", day)
         store.overwrite(table, f"{name}{suffix}")
         written = store.read(f"{name}{suffix}")
         rows.append((name, written.count(), len(written.columns)))

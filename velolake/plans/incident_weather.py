@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import call_time, wall_clock_instant
@@ -162,31 +162,33 @@ def nearest_location(calls: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY_ZONE) -> DataFrame:
-    """Distinct accident incidents per hourly forecast condition at their call hour.
+    """Accident incidents per hourly forecast condition at their call hour; each counts once per day.
 
-    Each located accident call is matched to its nearest forecast location; the
-    condition is the short forecast of that location's hourly period holding the call
-    time, from the latest fetch made at or before the call. Calls without such a
-    forecast count under a NULL condition.
+    An incident's first call with coordinates and a readable time decides. It is matched to its
+    nearest forecast location; the condition is the short forecast of that location's hourly period
+    holding the call time, from the latest fetch made at or before the call. ``outcome`` is
+    'forecast', or says what is missing: 'no_location', 'no_call_time' or 'no_forecast', so the
+    counts add up to all accident incidents.
     """
-    locations = forecast_locations(triaged)
-    calls = bronze.where(
-        F.col("nature_of_call").like(inc.ACCIDENT_PATTERN)
-        & F.col("latitude").isNotNull()
-        & F.col("incident_number").isNotNull()
-    ).select(
-        "incident_number", inc.DAY, "latitude", "longitude",
-        wall_clock_instant(call_time("date_time"), zone).alias("called_at"),
-    ).where(F.col("called_at").isNotNull())
-    matched = calls.join(nearest_location(calls, locations), ["latitude", "longitude"], "left")
-    periods = (
+    unplaced = F.col("latitude").isNull() | F.col("longitude").isNull()
+    calls = bronze.where(F.col("nature_of_call").like(inc.ACCIDENT_PATTERN) & F.col("incident_number").isNotNull()).select(
+        "incident_number", inc.DAY, unplaced.alias("unplaced"),
+        wall_clock_instant(call_time("date_time"), zone).alias("called_at"), "latitude", "longitude",
+    )
+    first = F.min(F.struct("unplaced", F.col("called_at").isNull().alias("untimed"), "called_at", "latitude", "longitude"))
+    incidents = calls.groupBy("incident_number", inc.DAY).agg(first.alias("call")).select("incident_number", inc.DAY, "call.*")
+    matched = incidents.join(nearest_location(incidents, forecast_locations(triaged)), ["latitude", "longitude"], "left")
+    period = ["p_url", "p_start", "p_end"]
+    fetches = (
         fc.all_hourly_periods(triaged)
         .where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
-        .select(
-            F.col("url").alias("p_url"), F.col("start_time").alias("p_start"), F.col("end_time").alias("p_end"),
-            F.col("uploaded_timestamp").alias("p_fetched"), F.col("short_forecast").alias("p_condition"),
-            F.floor(F.unix_seconds("start_time") / 3600).alias("p_bucket"),
-        )
+        .groupBy(F.col("url").alias("p_url"), F.col("start_time").alias("p_start"), F.col("end_time").alias("p_end"), F.col("uploaded_timestamp").alias("p_fetched"))
+        .agg(F.max("short_forecast").alias("p_condition"))
+    )
+    # a fetch holds until the same period is fetched again, so a call meets one fetch, not all
+    periods = fetches.select(
+        "*", F.lead("p_fetched").over(Window.partitionBy(*period).orderBy("p_fetched")).alias("p_until"),
+        F.floor(F.unix_seconds("p_start") / 3600).alias("p_bucket"),
     )
     # an hourly period holding the call starts in the call's epoch hour or the one before,
     # so two equi-join buckets per call find it without depending on any time zone
@@ -198,15 +200,18 @@ def accidents_by_weather(bronze: DataFrame, triaged: DataFrame, zone: str = CITY
         & (keyed["bucket"] == periods["p_bucket"])
         & (periods["p_start"] <= keyed["called_at"])
         & (keyed["called_at"] < periods["p_end"])
-        & (periods["p_fetched"] <= keyed["called_at"]),
+        & (periods["p_fetched"] <= keyed["called_at"])
+        & (periods["p_until"].isNull() | (keyed["called_at"] < periods["p_until"])),
         "left",
     )
-    per_call = joined.groupBy("incident_number", inc.DAY, "called_at").agg(
+    per_incident = joined.groupBy("incident_number", inc.DAY, "unplaced", "untimed").agg(
         F.max_by("p_condition", F.struct("p_fetched", "p_condition")).alias("short_forecast")
     )
-    return per_call.groupBy("short_forecast").agg(
-        F.count_distinct(inc.DAY, "incident_number").alias("accidents")
+    outcome = (
+        F.when(F.col("unplaced"), "no_location").when(F.col("untimed"), "no_call_time")
+        .when(F.col("short_forecast").isNull(), "no_forecast").otherwise("forecast")
     )
+    return per_incident.groupBy(outcome.alias("outcome"), "short_forecast").agg(F.count(F.lit(1)).alias("accidents"))
 
 
 # ---------------------------------------------------------------------------------------
