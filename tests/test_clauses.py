@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import to_instant, try_double
 from velolake.operators.joins import normalise_address
 from velolake.plans.foods import energy_consistency, ingredient_terms
+from velolake.plans.forecasts import PERIOD_CURRENT, merge_periods
 from velolake.session import run_label
 from velolake.sources.payloads import triage
 from velolake.sources.tables import TableStore
@@ -72,3 +75,38 @@ def test_a_stopped_replacement_leaves_old_or_new_rows(spark, monkeypatch, stop_a
     assert seen == ([2] if stop_at in (3, None) else [1])
     store.overwrite(new, "t", partition_by)
     assert [r.n for r in store.read("t").collect()] == [2]
+
+
+def test_a_stopped_merge_is_finished_at_the_next_access(spark, monkeypatch):
+    store = TableStore(spark, run_label("merge"))
+    store.merge_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string"), "t", "part")
+    grown = store.read("t").where("part = 'a'").selectExpr("n + 10 AS n", "part")
+
+    def stopped(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(TableStore, "_insert", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.merge_partitions(grown, "t", "part")
+    assert sorted(r.n for r in TableStore(spark, store.database).read("t").collect()) == [2, 11]
+
+
+def test_merging_a_day_leaves_the_files_of_other_days(spark):
+    def period(day, fetched, temperature):
+        at = _dt.datetime(2024, 5, day, 12)
+        return ("u", at, at, temperature, None, None, _dt.datetime(2024, 4, fetched), 1)
+
+    def periods(*rows):
+        return spark.createDataFrame(rows, "url string, start_time timestamp, end_time timestamp, temperature int, wind_speed string, short_forecast string, uploaded_timestamp timestamp, number int")
+
+    def files():
+        return {r.start_day.day: r.file for r in store.read(PERIOD_CURRENT).select("start_day", F.input_file_name().alias("file")).collect()}
+
+    store = TableStore(spark, run_label("periods"))
+    merge_periods(store, periods(period(1, 1, 50), period(2, 1, 60)))
+    before = files()
+    merged = merge_periods(store, periods(period(2, 2, 70), period(3, 2, 80)))
+    after = files()
+    assert after[1] == before[1] and after[2] != before[2]
+    assert sorted((r.start_time.day, r.temperature, r.revisions) for r in merged.collect()) == [(1, 50, 1), (2, 70, 2), (3, 80, 1)]

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import stamp_date
+from velolake.operators.joins import left_enrich
 from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
-from velolake.operators.transforms import any_of
+from velolake.operators.transforms import explode_array, filter_any_of, filter_not_equal, flatten_struct
 from velolake.session import run_label, source_table
 from velolake.sources.files import csv_multiline
 from velolake.sources.tables import TableStore
@@ -87,41 +88,26 @@ KJ_PER_KCAL = 4.184
 # ---------------------------------------------------------------------------------------
 def explode_nutrients(foods: DataFrame) -> DataFrame:
     """One row per element of ``foodNutrients``; a NULL or empty array gives no row."""
-    items = foods.select(
-        F.col("fdcId").alias("fdc_id"),
-        F.col("description").alias("food_description"),
-        F.col("publicationDate").alias("publication_date"),
-        F.explode("foodNutrients").alias("n"),
-    )
-    return items.select(
-        "fdc_id",
-        "food_description",
-        "publication_date",
-        F.col("n.amount").alias("amount"),
-        F.col("n.derivationCode").alias("derivation_code"),
-        F.col("n.derivationDescription").alias("derivation_description"),
-        F.col("n.name").alias("nutrient"),
-        F.col("n.number").alias("nutrient_number"),
-        F.col("n.unitName").alias("unit_name"),
-    )
-
-
-def allowed(nutrient: str = "nutrient") -> Column:
-    return any_of(nutrient, ALLOWED_NUTRIENTS, ALLOWED_PATTERNS)
+    items = explode_array(foods, "foodNutrients", ["fdcId", "description", "publicationDate"])
+    named = items.withColumnsRenamed({"fdcId": "fdc_id", "description": "food_description", "publicationDate": "publication_date"})
+    fields = {
+        "amount": "amount", "derivationCode": "derivation_code", "derivationDescription": "derivation_description",
+        "name": "nutrient", "number": "nutrient_number", "unitName": "unit_name",
+    }
+    return flatten_struct(named, "item", fields, keep=EXPLODED_COLUMNS[:3])
 
 
 def branded_candidates(foods: DataFrame, branded: DataFrame, food: DataFrame) -> DataFrame:
     """Allow-listed nutrient rows with brand details (before the gate)."""
-    rows = explode_nutrients(foods).where(
-        allowed() & F.col("unit_name").isNotNull() & (F.col("unit_name") != EXCLUDED_UNIT)
-    ).select("fdc_id", "food_description", "nutrient", F.col("amount").alias("nutrient_amount"), "unit_name")
+    listed = filter_any_of(explode_nutrients(foods), "nutrient", ALLOWED_NUTRIENTS, ALLOWED_PATTERNS)
+    rows = filter_not_equal(listed, "unit_name", EXCLUDED_UNIT).select("fdc_id", "food_description", "nutrient", F.col("amount").alias("nutrient_amount"), "unit_name")
     brands = branded.select(
         "fdc_id", "brand_owner", "brand_name", "subbrand_name", "ingredients", "branded_food_category"
     )
     # the food master join contributes only its multiplicity: count rows per id first so
     # repeated ids are reduced on each executor, then repeat each joined row that often
     masters = food.groupBy("fdc_id").agg(F.count(F.lit(1)).alias("_copies"))
-    joined = rows.join(brands, "fdc_id", "left").join(masters, "fdc_id", "left")
+    joined = left_enrich(rows, [brands, masters], "fdc_id")
     repeated = joined.withColumn(
         "_copy", F.explode(F.array_repeat(F.lit(1), F.coalesce("_copies", F.lit(1)).cast("int")))
     )
@@ -585,14 +571,22 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return picked.select("fdc_id", "v.description", "v.publication_date", "v.nutrients")
 
 
-def upsert_current_foods(store: TableStore, foods: DataFrame) -> DataFrame:
+def upsert_current_foods(store: TableStore, foods: DataFrame, buckets: int = 16) -> DataFrame:
     """Merge a release into the keyed current-foods table; an older version never
-    replaces a newer one, and re-merging a release changes nothing."""
+    replaces a newer one, and re-merging a release changes nothing.
+
+    The table is partitioned by a hash of the id, and only the partitions that the release
+    touches are written again. ``buckets`` must stay the same for one store.
+    """
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("fdc_id"), F.lit(buckets)).cast("int"))
+
     incoming = food_versions(foods)
     if store.exists(CURRENT_FOODS):
-        incoming = incoming.unionByName(store.read(CURRENT_FOODS))
-    store.overwrite(latest_versions(incoming), CURRENT_FOODS)
-    return store.read(CURRENT_FOODS)
+        touched = [r[0] for r in bucketed(incoming).select("bucket").distinct().collect()]
+        incoming = incoming.unionByName(store.read(CURRENT_FOODS).where(F.col("bucket").isin(touched)).drop("bucket"))
+    store.merge_partitions(bucketed(latest_versions(incoming)), CURRENT_FOODS, "bucket")
+    return store.read(CURRENT_FOODS).drop("bucket")
 
 
 def food_duplicates(foods: DataFrame, food: DataFrame, branded: DataFrame) -> DataFrame:

@@ -493,21 +493,21 @@ def merge_periods(store: TableStore, periods: DataFrame) -> DataFrame:
 
     The newest fetch wins (within one fetch, the smaller period number); older rows never
     replace newer ones, and re-merging a batch changes nothing, in any order. Revisions
-    are the distinct fetches seen per key, kept in a sightings table.
+    are the distinct fetches seen per key, kept in a sightings table. Both tables are
+    partitioned by the period's day, and only the days in the batch are written again.
     """
+    key = ["url", "start_time", "start_day"]
     new = periods.where(F.col("start_time").isNotNull()).select(
-        "url", "start_time", *_MERGE_VALUES, "uploaded_timestamp",
+        "url", "start_time", F.to_date("start_time").alias("start_day"), *_MERGE_VALUES, "uploaded_timestamp",
         F.coalesce("number", F.lit(2**31 - 1)).alias("number"),
     )
-    sightings = new.select("url", "start_time", "uploaded_timestamp").distinct()
-    if store.exists(PERIOD_SIGHTINGS):
-        sightings = sightings.unionByName(store.read(PERIOD_SIGHTINGS)).distinct()
-    candidates = new
-    if store.exists(PERIOD_CURRENT):
-        candidates = candidates.unionByName(
-            store.read(PERIOD_CURRENT).select("url", "start_time", *_MERGE_VALUES, "uploaded_timestamp", "number")
-        )
-    winner = candidates.groupBy("url", "start_time").agg(
+    days = [r[0] for r in new.select("start_day").distinct().collect()]
+
+    def with_known(rows: DataFrame, table: str) -> DataFrame:
+        return rows.unionByName(store.read(table, rows.columns).where(F.col("start_day").isin(days))) if store.exists(table) else rows
+
+    sightings = with_known(new.select(*key, "uploaded_timestamp"), PERIOD_SIGHTINGS).distinct()
+    winner = with_known(new, PERIOD_CURRENT).groupBy(*key).agg(
         F.max(
             F.struct(
                 F.col("uploaded_timestamp"), (-F.col("number")).alias("neg_number"), *_MERGE_VALUES
@@ -515,13 +515,13 @@ def merge_periods(store: TableStore, periods: DataFrame) -> DataFrame:
         ).alias("w")
     )
     current = winner.select(
-        "url", "start_time",
+        *key,
         *[F.col(f"w.{c}").alias(c) for c in _MERGE_VALUES],
         F.col("w.uploaded_timestamp").alias("uploaded_timestamp"),
         (-F.col("w.neg_number")).alias("number"),
     )
-    store.overwrite(sightings, PERIOD_SIGHTINGS)
-    store.overwrite(current, PERIOD_CURRENT)
+    store.merge_partitions(sightings, PERIOD_SIGHTINGS, "start_day")
+    store.merge_partitions(current, PERIOD_CURRENT, "start_day")
     counts = store.read(PERIOD_SIGHTINGS).groupBy("url", "start_time").agg(
         F.count(F.lit(1)).alias("revisions")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from velolake.functions.columns import build_address, call_time
 from velolake.operators.joins import geocode_lookup, gazetteer_index, normalise_address
 from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate, report_by_group
-from velolake.operators.transforms import distinct_rows, filter_batch, mask_when_missing
+from velolake.operators.transforms import distinct_rows, filter_batch, filter_like, mask_when_missing, select_columns
 from velolake.session import run_label, source_table
 from velolake.sources.tables import TableStore
 
@@ -89,7 +89,7 @@ def accident_silver(bronze: DataFrame, pattern: str = ACCIDENT_PATTERN) -> DataF
     Rows that differ only in unit or status merge; rows of one incident that differ in
     division or call type stay separate (the gate then blocks that day).
     """
-    accidents = bronze.where(F.col("nature_of_call").like(pattern)).select(*SILVER_COLUMNS)
+    accidents = select_columns(filter_like(bronze, "nature_of_call", pattern), SILVER_COLUMNS)
     masked = mask_when_missing(accidents, "address", ["latitude", "longitude"])
     return distinct_rows(masked)
 

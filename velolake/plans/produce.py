@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.columns import map_values, text_before, try_double
 from velolake.operators.quality import GateFailed, GateReport, Rules, evaluate
-from velolake.operators.transforms import filter_batch, union_all
+from velolake.operators.transforms import filter_batch, union_all, unpivot_measures
 from velolake.session import run_label, source_table
 from velolake.sources.files import csv_typed
 from velolake.sources.tables import TableStore
@@ -106,7 +106,7 @@ def nutrient_rows(typed: DataFrame, kind: str, day) -> DataFrame:
         *[F.col(src).alias(label) for label, src in PUBLISHED.items() if src != "kj"],
         kj_part(F.col("energy_kcal_kj")).alias("Energy"),
     )
-    long = staged.unpivot(["food_description"], list(PUBLISHED), "nutrient", "nutrient_amount")
+    long = unpivot_measures(staged, ["food_description"], list(PUBLISHED), "nutrient", "nutrient_amount")
     return long.select(
         F.lit(kind).alias("kind"),
         "food_description",

@@ -60,15 +60,3 @@ def csv_multiline(
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame as CSV with a header, quoting fields that need it."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )

@@ -6,7 +6,6 @@ these steps turn many landed documents into typed rows at once:
 * ``triage``          kind of document and a reject reason (or NULL when accepted).
 * ``json_records``    a top-level JSON array -> one row per object element.
 * ``json_envelope``   the array at a path inside each document -> one typed row per element.
-* ``follow_link``     a link inside a location document -> the landed documents it names.
 
 Bodies are parsed once into Spark's VARIANT type. Fields are read with an explicit JSON
 type check, so a missing key, a JSON null or a value of the wrong JSON type is NULL, and
@@ -176,12 +175,3 @@ def _field_columns(item: Column, fields) -> list[Column]:
             for name, spark_type in fields.items()
         ]
     return [text_field(item, f"$['{name}']").alias(name) for name in fields]
-
-
-def follow_link(index: DataFrame, documents: DataFrame, link_path: str) -> DataFrame:
-    """For each location document, the link at ``link_path`` and the landed documents
-    whose url equals it (left join: a link without a landed document keeps NULLs)."""
-    links = index.select(
-        F.col("url").alias("points_url"), text_field(F.col("doc"), link_path).alias("link")
-    ).where(F.col("link").isNotNull())
-    return links.join(documents, links["link"] == documents["url"], "left")

@@ -10,6 +10,8 @@ day at a time, so every write can be re-run without duplicating rows:
 * ``replace_partitions``  dynamic partition overwrite: every day present in the input is
                           replaced, days absent from it are kept; rows are rebalanced by
                           day first so each day is written as a few right-sized files.
+* ``merge_partitions``    the same for rows that are built from the table itself: they are written
+                          aside first, and a stopped replacement is finished at the next access.
 * ``drop_partitions``     purge published days from a table; a missing table is a no-op.
 """
 
@@ -55,9 +57,14 @@ class TableStore:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def _finish_swap(self, name: str) -> None:
-        """Bring back the old snapshot if a job stopped after setting it aside."""
+        """Finish what a stopped job left: an old snapshot set aside, or merged rows not yet moved in."""
         if not self._has(name) and self._has(f"{name}__previous"):
             self._rename(f"{name}__previous", name)
+        if self._has(f"{name}__merged"):
+            merged = self.spark.table(self.qualified(f"{name}__merged"))
+            parts = [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+            self._insert(merged, name, parts, [c for c in self.columns(name) if c not in parts])
+            self.spark.sql(f"DROP TABLE {self.qualified(f'{name}__merged')}")
 
     def _rename(self, name: str, new_name: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RENAME TO {self.qualified(new_name)}")
@@ -122,7 +129,17 @@ class TableStore:
     def replace_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
         """Replace every partition present in ``df``; other partitions are kept."""
         parts = [columns] if isinstance(columns, str) else list(columns)
-        data_cols = self._ensure_partitioned(df, name, parts)
+        self._insert(df, name, parts, self._ensure_partitioned(df, name, parts))
+
+    def merge_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
+        """Replace every partition present in ``df``, which may read the table's own old rows."""
+        self._ensure_partitioned(df, name, columns)
+        staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
+        df.write.format("parquet").saveAsTable(self.qualified(staging))
+        self._rename(staging, f"{name}__merged")
+        self._finish_swap(name)
+
+    def _insert(self, df: DataFrame, name: str, parts: Sequence[str], data_cols: Sequence[str]) -> None:
         session = df.sparkSession
         view = f"_velolake_{uuid.uuid4().hex[:12]}"
         df.select(*data_cols, *parts).createOrReplaceTempView(view)
