@@ -29,6 +29,11 @@ PROFILED_TABLES = (
 
 # The gate applied to each master table before it is trusted downstream.
 MASTER_RULES = {
+    "police_calls": Rules(
+        required=("incident_number", "nature_of_call"), min_rows=1,
+        not_null=("incident_number", "nature_of_call"), unique=("incident_number",),
+    ),
+    "nutrient_foods": Rules(required=("fdcId", "description"), min_rows=2, not_null=("fdcId", "description"), unique=("fdcId",)),
     "food": Rules(required=("fdc_id", "description"), min_rows=2, not_null=("fdc_id", "description"), unique=("fdc_id",)),
     "branded_food": Rules(required=("fdc_id",), min_rows=2, unique=("fdc_id",)),
     "produce": Rules(required=("name",), min_rows=1, not_null=("name",)),

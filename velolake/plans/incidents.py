@@ -427,7 +427,7 @@ def accident_share_by_division(calls: DataFrame) -> DataFrame:
     """Share of each division's distinct incidents that are accidents (any case)."""
     triples = (
         calls.where(F.col("incident_number").isNotNull())
-        .select(F.upper(F.trim("division")).alias("division"), "incident_number", "nature_of_call")
+        .select(F.upper(F.regexp_replace("division", r"^\s+|\s+$", "")).alias("division"), "incident_number", "nature_of_call")
         .dropDuplicates()
     )
     accident = F.lower(F.col("nature_of_call")).contains("accident")

@@ -109,20 +109,20 @@ def _profile_sql() -> str:
 
 TABLE_NULL_PROFILE = _profile_sql()
 
-GOLD_QUALITY_REPORT = """
-SELECT 'food' AS table_name, 'columns' AS rule, 'fdc_id' AS subject, 1::BIGINT AS observed, true AS passed
-UNION ALL SELECT 'food', 'columns', 'description', 1, true
-UNION ALL SELECT 'food', 'min_rows', '*', count(*), count(*) >= 2 FROM food
-UNION ALL SELECT 'food', 'not_null', 'fdc_id', count_if(fdc_id IS NULL), count_if(fdc_id IS NULL) = 0 FROM food
-UNION ALL SELECT 'food', 'not_null', 'description', count_if(description IS NULL),
-                 count_if(description IS NULL) = 0 FROM food
-UNION ALL SELECT 'food', 'unique', 'fdc_id', count(*), count(*) = 0
-          FROM (SELECT fdc_id FROM food WHERE fdc_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
-UNION ALL SELECT 'branded_food', 'columns', 'fdc_id', 1, true
-UNION ALL SELECT 'branded_food', 'min_rows', '*', count(*), count(*) >= 2 FROM branded_food
-UNION ALL SELECT 'branded_food', 'unique', 'fdc_id', count(*), count(*) = 0
-          FROM (SELECT fdc_id FROM branded_food WHERE fdc_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
-UNION ALL SELECT 'produce', 'columns', 'name', 1, true
-UNION ALL SELECT 'produce', 'min_rows', '*', count(*), count(*) >= 1 FROM produce
-UNION ALL SELECT 'produce', 'not_null', 'name', count_if(name IS NULL), count_if(name IS NULL) = 0 FROM produce
-"""
+def _gate_sql(table: str, least: int, filled: tuple, key: str | None) -> str:
+    parts = [f"SELECT '{table}' AS table_name, 'min_rows' AS rule, '*' AS subject, count(*) AS observed, count(*) >= {least} AS passed FROM {table}"]
+    parts += [f"SELECT '{table}', 'columns', '{c}', 1, true" for c in dict.fromkeys([*filled, *([key] if key else [])])]
+    parts += [f"SELECT '{table}', 'not_null', '{c}', count_if({c} IS NULL), count_if({c} IS NULL) = 0 FROM {table}" for c in filled]
+    if key:
+        twice = f"SELECT {key} FROM {table} WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1"
+        parts.append(f"SELECT '{table}', 'unique', '{key}', count(*), count(*) = 0 FROM ({twice})")
+    return "\nUNION ALL ".join(parts)
+
+
+GOLD_QUALITY_REPORT = "\nUNION ALL ".join([
+    _gate_sql("police_calls", 1, ("incident_number", "nature_of_call"), "incident_number"),
+    _gate_sql("nutrient_foods", 2, ("fdcId", "description"), "fdcId"),
+    _gate_sql("food", 2, ("fdc_id", "description"), "fdc_id"),
+    _gate_sql("branded_food", 2, (), "fdc_id"),
+    _gate_sql("produce", 1, ("name",), None),
+])
