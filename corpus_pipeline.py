@@ -30,7 +30,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that occur earlier; those that have nothing else go."""
+    """Documents without lines and passages that occur earlier; those that have nothing else go."""
     cleaned = remove_repeated_lines(docs)
     left = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.drop("removed").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -39,6 +39,20 @@ def test_passages_of_odd_documents(odd_docs, odd_texts, no_docs):
     assert remove_repeated_lines(no_docs).collect() == []
 
 
+def test_copied_passages_go_in_any_layout(spark):
+    passage, own = prose(1, 80), [prose(i, 30) for i in range(2, 8)]
+    short_lines = "\n".join(" ".join(passage[i : i + 5]) for i in range(0, 80, 5))
+    texts = {1: " ".join(own[0] + passage + own[1]), 2: " ".join(own[2] + passage + own[3]), 3: f"{' '.join(own[4])}\n{short_lines}\n{' '.join(own[5])}", 4: "again " * 100}
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], SCHEMA)
+    got = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
+    assert got[1].text == texts[1] and 20 <= len(got[4].text.split()) <= 20 + 15
+    for i, before, after in ((2, own[2], own[3]), (3, own[4], own[5])):
+        left = got[i].text.split()
+        assert left[:30] == before and left[-30:] == after and len(left) <= 60 + 2 * 15
+        cut = " ".join(texts[i][s.start : s.end] for s in got[i].removed).split()
+        assert len(cut) >= 50 and " ".join(cut) in " ".join(passage)
+
+
 def plain_counts(text: str | None) -> tuple[int, ...]:
     words, lines = WORD.findall(text or ""), (text or "").split("\n")
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

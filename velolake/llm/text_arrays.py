@@ -73,6 +73,7 @@ class TextArrays:
         self.doc_start = ends[:-1] - ends[0]
         self.doc_end = ends[1:] - ends[0]
         self._codes: np.ndarray | None = None
+        self._word_codes: np.ndarray | None = None
         self._find_words()
 
     def __len__(self) -> int:
@@ -117,6 +118,15 @@ class TextArrays:
     def word_hashes(self) -> np.ndarray:
         return self.span_hashes(self.word_start, self.word_end)
 
+    def word_span_hashes(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the words ``first`` to ``end`` - 1 of each span, whatever white space is between them."""
+        power, inverse = _powers(1 << max(16, len(self.bytes).bit_length()))
+        if self._word_codes is None:
+            hashes = self.word_hashes()
+            self._word_codes = np.zeros(len(hashes) + 1, dtype=np.uint64)
+            np.cumsum(hashes * power[: len(hashes)], out=self._word_codes[1:])
+        return mix((self._word_codes[end] - self._word_codes[first]) * inverse[first] + (end - first).astype(np.uint64))
+
     def lines(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and text number of every line; an empty text has one empty line."""
         breaks = np.flatnonzero(self.bytes == 10)
