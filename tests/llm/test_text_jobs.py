@@ -53,6 +53,14 @@ def test_copied_passages_go_in_any_layout(spark):
         assert len(cut) >= 50 and " ".join(cut) in " ".join(passage)
 
 
+def test_texts_without_a_number_are_texts_of_their_own(spark):
+    passage, other, third = (" ".join(prose(i, 15)) for i in (1, 2, 3))
+    texts = [(1, passage), (None, f"a\n{passage}"), (None, f"b\n{other}"), (7, f"c\n{passage}"), (7, f"d\n{third}"), (None, f"e\n{third}x"), (None, f"e\n{third}x")]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts], SCHEMA)
+    got = sorted(r.text for r in remove_repeated_lines(docs).collect())
+    assert got == sorted([passage, "a", f"b\n{other}", "c", f"d\n{third}", f"e\n{third}x", "e"])
+
+
 def plain_counts(text: str | None) -> tuple[int, ...]:
     words, lines = WORD.findall(text or ""), (text or "").split("\n")
     windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]

@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.llm.text_arrays import TextArrays, row_chunks
@@ -50,7 +50,7 @@ def _run_starts(texts: TextArrays) -> np.ndarray:
 
 def _units(docs: DataFrame, min_words: int) -> DataFrame:
     """(digest, place, words) of every line of ``min_words`` or more and every run; place orders the corpus."""
-    texts = docs.select("doc_id", F.xxhash64("doc_id").alias("id"), F.lower("text").alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("id"), F.lower("text").alias("text"))
     schema = texts.drop("text").selectExpr("*", "0L AS digest", "0 AS at", "0 AS words").schema
 
     def found(batches):
@@ -72,7 +72,7 @@ def _units(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document, the ranges of words (first, number of words) that occur earlier in the corpus.
+    """Per text, the ranges of words (first, number of words) that occur earlier in the corpus.
 
     A range that overlaps its own first occurrence stays, so one whole occurrence is always left.
     """
@@ -122,26 +122,42 @@ def _cut_words(text: str, ranges: list[tuple[int, int]]) -> tuple[str, list[dict
     return "\n".join(kept), spans
 
 
+def _own_ranges(text: str, min_words: int) -> list[tuple[int, int]]:
+    """All that can be a repeat in a text that is a copy as a whole."""
+    counts = [len(line.encode().split()) for line in text.split("\n")]
+    if sum(counts) >= RUN_WORDS + RUN_STEP:
+        return [(0, sum(counts))]
+    ends = np.cumsum(counts).tolist()
+    return [(end - count, end) for count, end in zip(counts, ends) if count >= min_words]
+
+
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with cleaned ``text`` and a new column ``removed``: ranges (start, end) of the original text.
 
-    All rows and other columns stay; a text that only repeats others becomes empty. Rows that share a
-    doc_id are one document. Rows without doc_id rank last. NULL texts stay NULL. A column ``removed``
-    of the input is replaced.
+    All rows and other columns stay; a text that only repeats others becomes empty. Rows are texts of
+    their own, also those that share a doc_id or have none; the latter rank last. NULL texts stay NULL.
+    A column ``removed`` of the input is replaced.
     """
     docs = docs.drop("removed")
     schema = docs.select("*", F.expr("CAST(NULL AS ARRAY<STRUCT<start: INT, end: INT>>)").alias("removed")).schema
-    marked = docs.withColumn("_id", F.xxhash64("doc_id")).join(repeated_words(docs, min_words), "_id", "left").drop("_id")
+    marked = docs.withColumn("_id", F.xxhash64("doc_id", "text")).join(repeated_words(docs, min_words), "_id", "left")
+    # equal texts under one doc_id have equal ranges; only the first of them is no copy
+    marked = marked.withColumn("_copy", F.row_number().over(Window.partitionBy("_id").orderBy("_id")) > 1).drop("_id")
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def cleaned(batches):
         for batch in batches:
             texts, removed = batch.column("text").to_pylist(), [[]] * batch.num_rows
-            found = batch.column("_ranges")
+            found, copies = batch.column("_ranges"), batch.column("_copy").to_pylist()
             for row, text in enumerate(texts):
-                if text is not None and found[row].is_valid:
+                if text is None or not (copies[row] or found[row].is_valid):
+                    continue
+                if copies[row]:
+                    ranges = _own_ranges(text, min_words)
+                else:
                     at, words = (column.to_numpy() for column in found[row].values.flatten())
-                    texts[row], removed[row] = _cut_words(text, list(zip(at.tolist(), (at + words).tolist())))
+                    ranges = list(zip(at.tolist(), (at + words).tolist()))
+                texts[row], removed[row] = _cut_words(text, ranges)
             columns = {name: batch.column(name) for name in schema.names[:-1]}
             columns["text"] = pa.array(texts, batch.column("text").type)
             yield pa.RecordBatch.from_pydict({**columns, "removed": pa.array(removed, spans)})
