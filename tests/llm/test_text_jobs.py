@@ -156,6 +156,14 @@ def test_article_without_the_page_around_it(spark):
     assert [r.n_chars for r in rows][:3] == [len("A & B\n\nFirst line goes on.\n\nShort.\n\nSee this page for more."), 0, 0]
 
 
+def test_sections_named_like_page_parts_stay():
+    words = [" ".join(prose(i, 40)) for i in range(5)]
+    page = f"""<body><article aria-hidden="false" data-title="Hidden valleys"><h1>Valleys of the north</h1><p>{words[0]}</p>
+    <section id="related-work"><p>{words[1]}</p></section><h2 id="popular-culture">In popular culture</h2><p>{words[2]}</p>
+    <div class="related-posts"><p>{words[3]}</p></div><div aria-hidden="true"><p>{words[4]}</p></div><div hidden><p>{words[4]}</p></div></article></body>"""
+    assert main_text(page, train_block_tree()).split("\n\n") == ["Valleys of the north", words[0], words[1], "In popular culture", words[2]]
+
+
 def test_pages_without_telling_names():
     body = "".join(f"<div>{' '.join(prose(i, 60))}</div>" for i in range(3))
     page = f"<div><a>Home</a></div><div><a>News</a></div>{body}<div><a>{' '.join(prose(9, 40))}</a></div>"

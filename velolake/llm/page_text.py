@@ -22,7 +22,7 @@ _MARKUP = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
     re.I | re.S,
 )
-_ATTRIBUTE = re.compile(r"\b(class|id|role|style)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))|\b(hidden)\b", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -41,6 +41,13 @@ _OTHER_NAMES = frozenset(
 )
 _COMMENT_NAMES = frozenset("comment comments respond replies reply disqus discussion".split())
 _HEADER_NAMES = frozenset("header masthead topbar logo".split())
+#: words that say nothing of the content; inside an article, "related-posts" is a page part, "related-work" a section
+_PLAIN_NAMES = frozenset(
+    "area articles bar block box button buttons container content footer form group header icons inline inner items "
+    "label links list media module outer panel posts row section slot stories top bottom left right unit wrap wrapper".split()
+)
+_KNOWN_NAMES = _OTHER_NAMES | _COMMENT_NAMES | _HEADER_NAMES | _PLAIN_NAMES
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 
 ARTICLE, OTHER, FIRM = 1, 2, 4  # inside the article; inside something else; and no article in it counts
@@ -50,14 +57,20 @@ ARTICLE, OTHER, FIRM = 1, 2, 4  # inside the article; inside something else; and
 def _part(tag: str, attributes: str, outer: int) -> int:
     """The kind of page part inside an element, given the kind around it."""
     names, roles = set(), set()
-    for name, *values, hidden in _ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if hidden or name.lower() == "style" and "display:none" in value.replace(" ", ""):
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        plain = "".join(value.lower().split())
+        if name == "hidden" or name == "aria-hidden" and plain == "true" or name == "style" and "display:none" in plain:
             return outer | OTHER | FIRM
-        if name.lower() != "style":
-            # "adBanner", "ad-banner" and "ad_banner" are the same two words
-            split = re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower()
-            (roles if name.lower() == "role" else names).update(re.findall("[a-z]+", split))
+        if name == "role":
+            roles.update(value.lower().split())
+        # inside an article, the id of a heading repeats its words
+        if name == "class" or name == "id" and not (outer & ARTICLE and tag in _HEADINGS):
+            for token in value.split():
+                # "adBanner", "ad-banner" and "ad_banner" are the same two words
+                words = set(re.findall("[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", token).lower()))
+                if not outer & ARTICLE or words <= _KNOWN_NAMES and words != {"discussion"}:
+                    names |= words
     if tag in ("html", "body"):
         return outer
     if tag in _OTHER_TAGS or roles & _OTHER_ROLES or names & _COMMENT_NAMES:
