@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -143,6 +144,19 @@ def test_licences_are_found_in_any_spelling(spark, no_docs):
     assert scan_licences(no_docs, known_licences(spark)).collect() == []
 
 
+def test_full_licences_and_reserved_rights(spark):
+    bsd = LICENCE_TEXTS["BSD-3-Clause"][0].split("\n", 2)[2]
+    texts = {"BSD-3-Clause": f"Copyright (c) 2020, Some Body\nAll rights reserved.\n\n{bsd}", "LicenseRef-all-rights-reserved": "All rights reserved."}
+    folder = Path("/usr/share/common-licenses")
+    for name, file in (("Apache-2.0", "Apache-2.0"), ("GPL-3.0-only", "GPL-3"), ("GPL-2.0-only", "GPL-2"), ("LGPL-2.1-only", "LGPL-2.1"), ("MPL-2.0", "MPL-2.0"), ("CC0-1.0", "CC0-1.0")):
+        if (folder / file).exists():
+            texts[name] = (folder / file).read_text().replace("[yyyy] [name of copyright owner]", "2021 Some Body")
+    names = list(texts)
+    docs = spark.createDataFrame([(i, texts[name], None, None, None) for i, name in enumerate(names)], SCHEMA)
+    got = {names[r.doc_id]: (r.text_licence, r.notices) for r in scan_licences(docs, known_licences(spark)).collect()}
+    assert got == {name: (name, [name]) for name in names}
+
+
 def test_article_without_the_page_around_it(spark):
     page = """<html><head><title>T</title><script>if (a < b) "</p>"</script></head><body class="has-sidebar">
     <header><div class="logo"><a href="/">Site</a></div></header><nav><ul><li><a>Home</a><li><a>News</a></ul></nav>

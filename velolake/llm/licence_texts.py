@@ -77,4 +77,88 @@ EQUIVALENT_SPELLINGS = {
     "v 2": "version 2",
     "v2": "version 2",
     "v3": "version 3",
+    "https": "http",
+}
+
+#: digests of the canonical form of long licences: whole, without title, and without the advice after the terms
+LICENCE_DIGESTS = {
+    "Apache-2.0": [
+        "04e64e0427d80fdde16fa8415931bf2c09bc943f13ec322a09df188bf23a3543",
+        "824065d72ca31b7c727341396be4cf76f464b15d9bef680a3638007ce92a009f",
+        "119e2da0e9ec849d113a40405b338c1bbbd2ef9194c22bf2740fa4e195411c40",
+        "97bb151359ca7824a239b0d881e1a58ad4d423d5b5c39e5c7b235fd47c1d52f7",
+        "dd6b373e28950376ea177a601b11ba7f0238e579d5802f43e69921c313c82549",
+        "fc9db7a0164e7200da89e02c3227560cc6bf5b50226261135c541f76ac8098f9",
+    ],
+    "Artistic-1.0-Perl": [
+        "08f1dc258c8f9e175155356aa1dd0dead8cfdec586bc1bb4c8b1452699a91702",
+        "4eaaa9e33aeef0af0ff83ab5edac0ad421a1da9cc861c564630460107b4b772c",
+    ],
+    "BSD-3-Clause": [
+        "ede163f2edeebd1d089aa16b5c070d0cb609da9e4b54694c28813a0d4b3cbb7a",
+    ],
+    "CC0-1.0": [
+        "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+        "e91800afc6c48672fba71b29313951a2d91bd4f1e1d61ee386402d621dba7a0a",
+    ],
+    "GFDL-1.2-only": [
+        "bcaf73c390ff78d5d2b473b276dad2a90ec7da4293754147ae2f9ff8c9e8a64f",
+        "982ca2322dbf9ad0a6b5657174f78f1207fd08ff04ce51464ba91338912f61ee",
+    ],
+    "GFDL-1.3-only": [
+        "e676b958da2711c7643566d30bb24ad57001a807341408f6aeb62b58cb85276f",
+        "bf28001b373008f60303f2f8a997074db2beebcc7beb90c4d07025b64b079f8d",
+    ],
+    "GPL-1.0-only": [
+        "eafda7cb5e995143f4d45ef2107eb160d6856afabed7c48b1b317303bc40a7e6",
+        "89f75ffda938e788be38679f9f83e317c2a03398fccf03ee60505d44d1bf9f70",
+        "6375a768fd262bf5281905a9585411d2d0fb4ea15cb08cfcba49f73fedb82abc",
+        "63457e0ce7db3f1b1ddb23b9d372ebfa777f8a0267a70c865ff76fba22e628e4",
+        "422dc6ece1afadb367f2bcdbf6ac496f4c7ad5c973c45cdd09ae377ceb4c8a12",
+        "733356cadf8ca8b0ac2db2d593fb7c1a2b0528c7e891f8a911fdaeb64719fff5",
+    ],
+    "GPL-2.0-only": [
+        "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+        "6d332dc4c3c5293a73c6c9da402f9bbc970b3bb1eb472f577e00580573469808",
+        "e1270b653c300290e7c039142bccb8776f9b5d14e8a05bc4e87dc7d1614a3b34",
+        "4767c85efb312bbe244abef9b752be38b44e810f05ed9bfae182caf068d13fd3",
+        "a268f9c0a6d81f308a4286dac3b04b899da32e1ba02acf6eb78972ce623846e1",
+        "8fa94d3d812775805528fff117ea835ed908322b039e129b957550c1e107d3e2",
+    ],
+    "GPL-3.0-only": [
+        "eaab5d82fdcca441d83a1913bbf07e4de3a739e190578c0bffde24f84e93bb2a",
+        "092a7f3b82e6c22949b46388bca99e725b6e756f1c2b1e3f575447fbd44b6191",
+        "ac6b52d57c0104e687039148f7b8e370e04c9bb5705bb786f8ef814eb65e8636",
+        "04a10e711844fe517f9ffba9481db6a825f2f268002c49184ecb8c942911bff3",
+        "ce818a0d5cb7a9a9261f63641713dbb4ca4750284738a6c3f546d86d81a541d2",
+        "4868f466a3292b095d887ce2ca00548d3969efb48c33f6aced9a20c59f578c19",
+    ],
+    "LGPL-2.0-only": [
+        "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908",
+        "430627da7218a92ab4a6d75d5140cdb70ee750be7a53f913299b37e0d1b0eea2",
+        "504542bce5421b0f5a7e63ddb55443ccb300b27a65ba6bfc1370fed16a3af260",
+        "aa06ce7f6e464e73e65ec0efa0bc575ef5bb7059ae0137ab610c2e57b32ca95c",
+        "6e6982d8bb4468c5ce7a88e400f1540201513f39e8dd96e3607ee631b813c06f",
+        "81ecf332fc652bb79c23397a1431c72d1f39f01ffdcec61843942283b44f4688",
+    ],
+    "LGPL-2.1-only": [
+        "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
+        "bf2f0c6bf1c47b3b1e3cbedeefecddd1e7db21d1919858d45c2f918efaf426df",
+        "48d2010e70a815a564f914b0c7c1e80d7a6843793348fed3684c957112fe0aa4",
+        "e94f6c31379c2076fae91e236d6000ea55d918637fc8f30749aa0fe22a265c7f",
+        "127c98b05c4e2851a27843fcf90984e5592c3841d8a6b7638dbcd00bcefe46dd",
+        "98d365a8217633113a201b5777e4d26ae0eb1d88079c5e39838162abe1f18db4",
+    ],
+    "LGPL-3.0-only": [
+        "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+        "13980739d6423be0921994d8ce3ce547437735b0e6733161f70b19c962f194b7",
+    ],
+    "MPL-1.1": [
+        "a1b36de49a400e3d3385d5987188db954a084f9876243aa7207cd91de3f24a7b",
+        "979f7243204c7078aaa4d4e66ddf86160e3bfb3a2d6271273e461dc82f604699",
+    ],
+    "MPL-2.0": [
+        "9672a697b80e59f5b1b0201e64d65dee8762b193cdd934dc5bcf2b57350a2ead",
+        "b5d7fb996f853e1d58c59300cbdf195ffcac70a313577aee945ec0dd3bf32dea",
+    ],
 }
