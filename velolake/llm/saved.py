@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from velolake.session import checkpoint_dir
+from velolake.session import checkpoint_dir, run_label
 
 
 def saved(rows: DataFrame) -> DataFrame:
@@ -14,3 +14,10 @@ def saved(rows: DataFrame) -> DataFrame:
     """
     checkpoint_dir(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``saved``, but as a Parquet table: smaller for long arrays, and later steps read single columns."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/{run_label('rows')}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
