@@ -47,17 +47,21 @@ def near_words(words: DataFrame) -> DataFrame:
     short = F.col("turn") <= size
     head = F.when(short, F.col("turn") - 1).otherwise(F.col("turn") - size - 1)
     tail = F.col("word").substr(F.when(short, F.col("turn") + 1).otherwise(F.col("turn") - size), size)
-    # of a letter that stands twice or more in a row, leaving out either gives the same word: the first one counts
     letter = lambda place: F.col("word").substr(place, F.lit(1))
-    counts = short & ((F.col("turn") == 1) | (letter(F.col("turn")) != letter(F.col("turn") - 1)))
+    # only what the beginning of the rotation doesn't tell is sent along; the word is put together again there
     turned = turned.select(
-        "word", "n", "turn", short.alias("short"), counts.alias("counts"),
         F.concat(tail, F.lit(TERMINATOR), F.col("word").substr(F.lit(1), head)).alias("start"),
-    )
+        F.when(short, letter(F.col("turn"))).otherwise("").alias("letter"), "n",
+    ).repartition("start")
+    before, after = F.substring_index("start", TERMINATOR, -1), F.substring_index("start", TERMINATOR, 1)
+    short = F.col("letter") != ""
+    # of a letter that stands twice or more in a row, leaving out either gives the same word: the first one counts
+    counts = short & ((before == "") | (F.right(before, F.lit(1)) != F.col("letter")))
+    turned = turned.select("start", F.concat(before, "letter", after).alias("word"), "n", short.alias("short"), counts.alias("counts"), (short & (before == "")).alias("once"))
     place = F.struct((-F.col("n")).alias("minus_n"), F.col("word").alias("word"))
     run = Window.partitionBy("start").orderBy(F.desc("n"), "word").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     read = turned.select(
-        "word", "n", "turn", "short", "counts", F.sum(F.col("short").cast("long")).over(run).alias("siblings"),
+        "word", "n", "once", "short", "counts", F.sum(F.col("short").cast("long")).over(run).alias("siblings"),
         F.sum(F.col("counts").cast("long")).over(run).alias("longer"), F.count("*").over(run).alias("all"),
         F.first(place).over(run).alias("best"), F.nth_value(place, 2).over(run).alias("second"),
     )
@@ -65,7 +69,7 @@ def near_words(words: DataFrame) -> DataFrame:
     found = F.when(F.col("short"), F.col("siblings") - 1 + shorter).otherwise(F.col("longer"))
     other = F.when(F.col("best.word") == F.col("word"), F.col("second")).otherwise(F.col("best"))
     return (
-        read.where("all > 1 OR turn = 1").groupBy("word", "n").agg(F.sum(found).alias("n_near"), F.min(other).alias("near"))
+        read.where("all > 1 OR once").groupBy("word", "n").agg(F.sum(found).alias("n_near"), F.min(other).alias("near"))
         .select("word", "n", "n_near", F.when(F.col("near").isNotNull(), F.struct(F.col("near.word").alias("word"), (-F.col("near.minus_n")).alias("n"))).alias("near"))
     )
 
