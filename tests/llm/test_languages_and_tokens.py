@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from velolake.llm import token_alignment
 from velolake.llm.language_id import fit_languages, identify_languages, run_document_languages
-from velolake.llm.token_alignment import align_batch, align_tokens, load_tokenizer, score_links
+from velolake.llm.token_alignment import align_batch, align_tokens, load_tokenizers, score_links
 
 from .conftest import SCHEMA
 
@@ -92,12 +92,14 @@ def plain_alignment(text: str | None, first: Tokenizer, second: sentencepiece.Se
     return len(of_char), len(pieces), ";".join(groups), [(ends_a[end], ends_b[end]) for end in both]
 
 
-@pytest.mark.parametrize("piece_chars,lane_tokens", [(500_000, 1024), (40, 16)])
-def test_alignment_matches_a_plain_merge(tokenizer_files, monkeypatch, piece_chars, lane_tokens):
-    monkeypatch.setattr(token_alignment, "PIECE_CHARS", piece_chars)
+@pytest.mark.parametrize("remembered,lane_tokens", [(300_000, 1024), (10, 16)])
+def test_alignment_matches_a_plain_merge(tokenizer_files, monkeypatch, remembered, lane_tokens):
+    monkeypatch.setattr(token_alignment, "REMEMBERED_WORDS", remembered)
     monkeypatch.setattr(token_alignment, "LANE_TOKENS", lane_tokens)
     content = [open(path, "rb").read() for path in tokenizer_files]
-    got = align_batch(TEXTS, *map(load_tokenizer, content))
+    tokens = load_tokenizers(*content)
+    align_batch(TEXTS[::2], tokens)
+    got = align_batch(TEXTS, tokens)
     first, second = Tokenizer.from_file(tokenizer_files[0]), sentencepiece.SentencePieceProcessor(model_file=tokenizer_files[1])
     first.encode_special_tokens = True
     want = [plain_alignment(text, first, second) for text in TEXTS]

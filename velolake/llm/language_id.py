@@ -168,8 +168,11 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
     the driver (at most 2 ** BUCKET_BITS a document). NULL languages and texts are not learned from.
     """
     known = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("_size") < F.lit(sample_per_language << 30)
+    sizes = known.groupBy("lang").count().collect()  # one row per language, as in the model
+    if not sizes:
+        return None
+    size = F.element_at(F.create_map(*(F.lit(value) for row in sizes for value in row)), F.col("lang"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * size < F.lit(sample_per_language << 30)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in row_chunks(batches, "text"):
@@ -182,7 +185,7 @@ def fit_languages(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAG
                     "lang": [language], "buckets": pa.array([used.astype(np.int32)]), "times": pa.array([total[used]]),
                 })
 
-    sample = known.join(sizes, "lang").where(draw).select("lang", "text")
+    sample = known.where(draw).select("lang", "text")
     rows = sample.mapInArrow(counted, "lang string, buckets array<int>, times array<long>").toArrow()
     columns = (rows.column(name).to_pylist() if name == "lang" else [x.values.to_numpy() for x in rows.column(name)] for name in ("lang", "buckets", "times"))
     return train(sorted(zip(*columns), key=lambda row: (row[0], row[1].tobytes(), row[2].tobytes())))

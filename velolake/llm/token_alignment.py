@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from typing import Protocol
 
 import numpy as np
@@ -27,7 +28,7 @@ from velolake.llm.saved import stored
 from velolake.llm.text_arrays import row_chunks
 
 CHUNK_BYTES = 2_000_000
-PIECE_CHARS = 500_000
+REMEMBERED_WORDS = 300_000
 LANE_TOKENS = 1024
 
 #: how byte-level vocabularies part a text before they merge bytes
@@ -37,11 +38,11 @@ _LINKS = "array<struct<a:int,b:int>>"
 
 
 class Tokenizer(Protocol):
-    """Token ids of a space and a text, or None if they don't spell exactly that; ``sizes``: bytes by id."""
+    """Token ids of a space and a word, or None if they don't spell exactly that; ``sizes``: bytes by id."""
 
     sizes: np.ndarray
 
-    def encode(self, text: str) -> np.ndarray | None: ...
+    def encode(self, words: list[str]) -> list[list[int] | None]: ...
 
 
 class ByteLevelPairs:
@@ -58,8 +59,8 @@ class ByteLevelPairs:
         self.sizes[list(ranks.values())] = [len(piece) for piece in ranks]
         self._coder = tiktoken.Encoding("byte level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> np.ndarray | None:
-        return self._coder.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int32)
+    def encode(self, words: list[str]) -> list[list[int] | None]:
+        return [self._coder.encode_ordinary(f" {word}") for word in words]
 
 
 class SentencePieces:
@@ -74,34 +75,62 @@ class SentencePieces:
         ]
         self.sizes = np.array([len(piece) for piece in self._bytes])
 
-    def encode(self, text: str) -> np.ndarray | None:
-        numbers = self._coder.encode(text, num_threads=1)
-        if b"".join(map(self._bytes.__getitem__, numbers)) != f" {text}".encode():
-            return None
-        return np.array(numbers, np.int32)
+    def encode(self, words: list[str]) -> list[list[int] | None]:
+        spelled = lambda numbers: b"".join(map(self._bytes.__getitem__, numbers))
+        found = self._coder.encode(words, num_threads=1)
+        return [numbers if spelled(numbers) == f" {word}".encode() else None for word, numbers in zip(words, found)]
 
 
-@lru_cache(maxsize=4)
-def load_tokenizer(content: bytes) -> Tokenizer:
-    """The tokenizer in a file's content: JSON of byte-level BPE, or a sentencepiece model."""
-    return ByteLevelPairs(content) if content.lstrip().startswith(b"{") else SentencePieces(content)
+class WordTokens:
+    """Token ids of whole texts, put together from those of their words, which are encoded once.
 
-
-def _encode_whole(coder: Tokenizer, text: str) -> np.ndarray | None:
-    """Token ids of a whole text. Very long ones are encoded in parts, cut where no token crosses.
-
-    A single space between other characters always begins a token, and both kinds of tokenizer put
-    that space back before the next part.
+    A single space between other characters always begins a token, and both kinds of tokenizer put that
+    space before a word by themselves. Other white space stays inside the word it touches.
     """
-    parts, start = [], 0
-    while start < len(text):
-        cut = _INNER_SPACE.search(text, start + PIECE_CHARS)
-        numbers = coder.encode(text[start : cut.start() if cut else len(text)])
-        if numbers is None:
-            return None
-        parts.append(numbers)
-        start = cut.end() if cut else len(text)
-    return parts[0] if len(parts) == 1 else np.concatenate(parts) if parts else None
+
+    def __init__(self, contents: list[bytes]):
+        self.coders = [ByteLevelPairs(x) if x.lstrip().startswith(b"{") else SentencePieces(x) for x in contents]
+        self._forget()
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._whole = np.zeros(0, bool)
+        self._ids = [np.zeros(0, np.int32) for _ in self.coders]
+        self._until = [np.zeros(1, np.int64) for _ in self.coders]
+
+    def _learn(self, words: list[str]) -> None:
+        found = [coder.encode(words) for coder in self.coders]
+        whole = [all(numbers is not None for numbers in row) for row in zip(*found)]
+        self._whole = np.append(self._whole, whole)
+        for k, rows in enumerate(found):
+            rows = [numbers or [] for numbers in rows]
+            self._until[k] = np.append(self._until[k], self._until[k][-1] + np.cumsum([len(numbers) for numbers in rows]))
+            self._ids[k] = np.append(self._ids[k], np.fromiter(chain.from_iterable(rows), np.int32))
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all texts, and after how many of them each text ends (from 0)."""
+        if len(self._numbers) > REMEMBERED_WORDS:
+            self._forget()
+        split = [_INNER_SPACE.split(text) if text else [] for text in texts]
+        known, numbers = len(self._numbers), self._numbers
+        at = np.fromiter((numbers.setdefault(word, len(numbers)) for words in split for word in words), np.int64)
+        if len(numbers) > known:
+            self._learn(list(islice(numbers, known, None)))
+        ends = np.append(0, np.cumsum([len(words) for words in split]))
+        altered = np.append(0, np.cumsum(~self._whole[at]))
+        kept = np.repeat(np.diff(altered[ends]) == 0, np.diff(ends))  # words of texts that come through unaltered
+        out = []
+        for ids, until in zip(self._ids, self._until):
+            sizes = np.where(kept, until[at + 1] - until[at], 0)
+            total = np.append(0, np.cumsum(sizes))
+            out.append((ids[np.repeat(until[at] - total[:-1], sizes) + np.arange(total[-1])], total[ends]))
+        return out
+
+
+@lru_cache(maxsize=2)
+def load_tokenizers(*contents: bytes) -> WordTokens:
+    """Tokenizers from the contents of their files: JSON of byte-level BPE, or sentencepiece models."""
+    return WordTokens(list(contents))
 
 
 def merge_in_lockstep(ends_a: np.ndarray, ends_b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,22 +167,12 @@ def _lanes(ends_a: np.ndarray, ends_b: np.ndarray, last_a: np.ndarray, last_b: n
     return np.unique(np.concatenate([[0], last_a + 1, near[one] + 1])), np.unique(np.concatenate([[0], last_b + 1, found[one] + 1]))
 
 
-def align_batch(texts: list[str | None], first: Tokenizer, second: Tokenizer) -> dict[str, pa.Array]:
+def align_batch(texts: list[str | None], tokens: WordTokens) -> dict[str, pa.Array]:
     """Columns n_a, n_b, groups and links for a list of texts; see ``align_tokens``."""
-    found_a, found_b = [], []
-    for text in texts:
-        numbers_a = _encode_whole(first, text) if text else None
-        numbers_b = _encode_whole(second, text) if numbers_a is not None else None
-        if numbers_a is None or numbers_b is None:
-            numbers_a = numbers_b = np.zeros(0, np.int32)
-        found_a.append(numbers_a)
-        found_b.append(numbers_b)
-    until_a = np.append(0, np.cumsum([len(x) for x in found_a]))
-    until_b = np.append(0, np.cumsum([len(x) for x in found_b]))
-    ids_a, ids_b = np.concatenate([*found_a, np.zeros(0, np.int32)]), np.concatenate([*found_b, np.zeros(0, np.int32)])
+    (ids_a, until_a), (ids_b, until_b) = tokens.encode(texts)
     cut_a = cut_b = np.zeros(0, np.int64)
     if len(ids_a):
-        ends_a, ends_b = np.cumsum(first.sizes[ids_a]), np.cumsum(second.sizes[ids_b])
+        ends_a, ends_b = (np.cumsum(coder.sizes[ids]) for coder, ids in zip(tokens.coders, (ids_a, ids_b)))
         filled = np.diff(until_a) > 0
         cut_a, cut_b = merge_in_lockstep(ends_a, ends_b, *_lanes(ends_a, ends_b, until_a[1:][filled] - 1, until_b[1:][filled] - 1))
     links = pa.StructArray.from_arrays([pa.array(ids_a[cut_a]), pa.array(ids_b[cut_b])], ["a", "b"])
@@ -199,9 +218,9 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = map(load_tokenizer, shared.value)
+        tokens = load_tokenizers(*shared.value)
         for part in row_chunks(batches, "text", CHUNK_BYTES):
-            for name, column in align_batch(part.column("text").to_pylist(), first, second).items():
+            for name, column in align_batch(part.column("text").to_pylist(), tokens).items():
                 part = part.append_column(name, column)
             yield part
 
