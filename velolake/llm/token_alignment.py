@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from velolake.llm.saved import stored
 from velolake.llm.text_arrays import row_chunks
 
-CHUNK_BYTES = 2_000_000
-REMEMBERED_WORDS = 300_000
+CHUNK_BYTES = 1_000_000
+REMEMBERED_WORDS = 150_000
+SCORED_ROWS = 250
 LANE_TOKENS = 1024
 
 #: how byte-level vocabularies part a text before they merge bytes
@@ -255,7 +256,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, best = shared.value
-        for part in batches:
+        for part in (batch.slice(first, SCORED_ROWS) for batch in batches for first in range(0, batch.num_rows, SCORED_ROWS)):
             links = part.column("links")
             pairs = links.flatten()
             at = np.searchsorted(keys, pairs.field("a").to_numpy().astype(np.int64) << 32 | pairs.field("b").to_numpy())
