@@ -84,7 +84,7 @@ def hilbert_shards(rows: DataFrame, columns: list[str], ties: list[str], shards:
     """
     placed = ranked(hilbert_index(grid_cells(rows, columns, bits), len(columns), bits), [F.col("curve"), *map(F.col, ties)])
     total = placed.count()
-    first = F.expr(f"({total} * shard + {shards - 1}) DIV {shards}")
+    first = F.expr(f"({total}L * shard + {shards - 1}) DIV {shards}")
     return placed.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV {max(total, 1)} AS INT)")).withColumn("slot", F.col("rank") - first).drop("rank")
 
 
