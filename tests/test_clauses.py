@@ -11,7 +11,10 @@ from velolake.functions.columns import to_instant, try_double
 from velolake.operators.joins import normalise_address
 from velolake.plans.foods import energy_consistency, ingredient_terms
 from velolake.plans.forecasts import PERIOD_CURRENT, merge_periods
-from velolake.session import run_label
+from velolake.plans.incident_weather import accident_clusters
+from velolake.plans.incidents import distinct_incidents_approx
+from velolake.plans.produce import energy_check, kj_part
+from velolake.session import run_label, session_setting
 from velolake.sources.payloads import triage
 from velolake.sources.tables import TableStore
 
@@ -110,3 +113,28 @@ def test_merging_a_day_leaves_the_files_of_other_days(spark):
     after = files()
     assert after[1] == before[1] and after[2] != before[2]
     assert sorted((r.start_time.day, r.temperature, r.revisions) for r in merged.collect()) == [(1, 50, 1), (2, 70, 2), (3, 80, 1)]
+
+
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_a_body_is_one_complete_json_value(spark, repeated_keys):
+    whole = ['[{}]', ' {"a": 1}\n', '[{"a":1,"a":2}]']
+    broken = ['[{}],0]', '[{}],1]', '[{}]]', '{"a":1} x', '{"a":1} {}', '{"a":1}, {}', "[1,", "", " ", None, "<html>", "[01]"]
+    rows = spark.createDataFrame([("https://feed.example/other", 200, b, None) for b in whole + broken], "url string, status int, body string, fetched_at timestamp")
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", repeated_keys):
+        got = {r.body: r.reject_reason for r in triage(rows, keep_document=False).collect()}
+    assert got == {b: None for b in whole} | {b: "unparsable" for b in broken}
+
+
+def test_energy_needs_plain_numbers(spark):
+    assert values(spark, ["52/218", "52/218d", "52/NaN", "52", "/7", None], kj_part) == [218.0, None, None, None, 7.0, None]
+    rows = spark.createDataFrame([("fruit", "a", e) for e in ("52/217.6", "52/218d", "52/NaN", "52/90")], "kind string, name string, energy_kcal_kj string")
+    assert {r.energy_kcal_kj: r.problem for r in energy_check(rows).collect()} == {"52/218d": "unreadable", "52/NaN": "unreadable", "52/90": "mismatch"}
+
+
+def test_an_empty_incident_number_is_one_of_its_own(spark):
+    rows = spark.createDataFrame([(None, "x", n) for n in ("", "A", "A", None)], "load_date date, division string, incident_number string")
+    assert [(r.incidents_est, r.calls) for r in distinct_incidents_approx(rows).collect()] == [(2, 4)]
+
+
+def test_no_located_accident_gives_no_cluster(spark):
+    assert accident_clusters(spark.createDataFrame([], "latitude double, longitude double, incident_number string, event_date date")).collect() == []

@@ -81,3 +81,17 @@ def test_a_missing_page_holds_its_day_until_it_arrives(spark):
     assert [tuple(r) for r in report] == [(DAY, 2, 0, 2, 2, True)]
     assert store.read(inc.GOLD).count() == 2 and store.read(inc.SILVER).count() == 0
     assert store.read(hist.CALL_PAGES).where("reject_reason = 'status'").count() == 1
+
+
+def test_a_retry_that_lands_alone_completes_its_day(spark):
+    def page(number, offset, status=200, day="2024-05-01"):
+        body = json.dumps([{"incident_number": number, "nature_of_call": "Accident", "block": "100", "location": "Elm St"}])
+        return (f"https://feed.example/resource/calls.json?day={day}&offset={offset}", status, body, _dt.datetime(2024, 5, 2))
+
+    store, gazetteer = TableStore(spark, "call_pages_retry"), _gazetteer(spark, [])
+    land = lambda *pages: [tuple(r) for r in hist.refresh_call_pages(
+        store, spark.createDataFrame(pages, "url string, status int, body string, fetched_at timestamp"), gazetteer).collect()]
+    assert sorted(land(page("I-1", 0), page("I-2", 1000, status=503), page("I-9", 0, day="2024-05-02"))) == [(DAY, 2, 1, 1, 1, False), (_dt.date(2024, 5, 2), 1, 0, 1, 1, True)]
+    for _ in range(2):  # the same retry twice changes nothing
+        assert land(page("I-2", 1000)) == [(DAY, 2, 0, 2, 2, True)]
+        assert sorted(r.incident_number for r in store.read(inc.GOLD).collect()) == ["I-1", "I-2", "I-9"]

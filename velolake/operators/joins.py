@@ -81,7 +81,10 @@ def nearest_sites(
     nine probes per remaining point and never pairs every point with every site.
     Returns ``pid, sid, distance``; points are dropped only when there are no sites.
     """
+    # sites and what each level finds are used several times: kept in the shared checkpoint folder,
+    # nothing is computed twice and a lost executor re-reads instead of recomputing
     checkpoint_dir(points.sparkSession)
+    sites = sites.select("sid", "s_lat", "s_lon").checkpoint()
     if not sites.limit(1).collect():
         max_levels = 1
     settled_parts = []
@@ -118,14 +121,12 @@ def nearest_sites(
             )
             .groupBy("pid")
             .agg(F.min("c").alias("best"))
-        )
+        ).checkpoint()
         last = level == max_levels - 1
         settled = found.where(F.lit(last) | (F.col("best.d2") < F.lit(size * size)))
         settled_parts.append(
             settled.select("pid", F.col("best.sid").alias("sid"), F.sqrt("best.d2").alias("distance"))
         )
-        # cut the lineage each level (shared checkpoint folder), so later levels never
-        # recompute earlier ones and a lost executor re-reads instead of recomputing
         remaining = remaining.join(settled.select("pid"), "pid", "left_anti").checkpoint()
         if last or not remaining.limit(1).collect():
             break

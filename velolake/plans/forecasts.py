@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from velolake.functions.columns import flag_text, to_instant, upper_text
 from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
-from velolake.session import run_label, source_table
+from velolake.session import checkpoint_dir, run_label, source_table
 from velolake.sources.payloads import (
     CALL_FIELDS,
     PERIOD_FIELDS,
@@ -31,6 +31,7 @@ from velolake.sources.payloads import (
     json_records,
     text_field,
     triage,
+    with_documents,
 )
 from velolake.sources.tables import TableStore
 
@@ -132,12 +133,7 @@ def latest_documents(docs: DataFrame) -> DataFrame:
     latest = docs.groupBy("url", "kind").agg(
         F.max(F.struct("fetched_at", "body")).alias("pick")
     )
-    return latest.select(
-        "url",
-        "kind",
-        F.col("pick.fetched_at").alias("fetched_at"),
-        F.try_parse_json(F.col("pick.body")).alias("doc"),
-    )
+    return with_documents(latest, F.col("pick.body")).select("url", "kind", F.col("pick.fetched_at").alias("fetched_at"), "doc")
 
 
 def typed_periods(periods: DataFrame) -> DataFrame:
@@ -207,7 +203,7 @@ def forecast_refresh(store: TableStore, responses: DataFrame) -> DataFrame:
     gold table as it was; the other snapshot is still published.
     """
     store.overwrite(triage(responses).drop("doc"), TRIAGE_TABLE)
-    triaged = store.read(TRIAGE_TABLE).withColumn("doc", F.try_parse_json("body"))
+    triaged = with_documents(store.read(TRIAGE_TABLE), F.col("body"))
     docs = accepted(triaged, "forecast", "hourly")
     store.overwrite(period_rows(docs), PERIODS_BRONZE)
     for rows, silver, gold, rules in (
@@ -396,12 +392,7 @@ def fetch_health(triaged: DataFrame) -> DataFrame:
 
 def period_gaps(triaged: DataFrame) -> DataFrame:
     """Documents whose periods overlap, leave gaps, or carry unreadable times."""
-    docs = (
-        accepted(triaged, "forecast", "hourly")
-        .groupBy("url", "fetched_at")
-        .agg(F.max("body").alias("body"))
-        .withColumn("doc", F.try_parse_json("body"))
-    )
+    docs = with_documents(accepted(triaged, "forecast", "hourly").groupBy("url", "fetched_at").agg(F.max("body").alias("body")), F.col("body"))
     items = docs.select(
         "url", "fetched_at",
         F.posexplode(F.try_variant_get(F.col("doc"), "$.properties.periods", "array<variant>")).alias("pos", "item"),
@@ -501,6 +492,8 @@ def merge_periods(store: TableStore, periods: DataFrame) -> DataFrame:
         "url", "start_time", F.to_date("start_time").alias("start_day"), *_MERGE_VALUES, "uploaded_timestamp",
         F.coalesce("number", F.lit(2**31 - 1)).alias("number"),
     )
+    checkpoint_dir(store.spark)
+    new = new.checkpoint()  # read three times below; the documents behind it are parsed once
     days = [r[0] for r in new.select("start_day").distinct().collect()]
 
     def with_known(rows: DataFrame, table: str) -> DataFrame:

@@ -18,8 +18,8 @@ from velolake.functions.columns import build_address
 from velolake.operators.joins import geocode_lookup
 from velolake.operators.quality import report_by_group
 from velolake.plans import incidents as inc
-from velolake.session import run_label, source_table
-from velolake.sources.payloads import CALL_FIELDS, accepted, json_records, triage
+from velolake.session import checkpoint_dir, run_label, source_table
+from velolake.sources.payloads import CALL_FIELDS, accepted, json_records, triage, with_documents
 from velolake.sources.tables import TableStore
 
 RESOLVED = "accidents_resolved"
@@ -137,20 +137,28 @@ def record_gate_history(store: TableStore, calls: DataFrame, gazetteer: DataFram
 def refresh_call_pages(store: TableStore, responses: DataFrame, gazetteer: DataFrame, city: str = inc.CITY) -> DataFrame:
     """The whole incident job from fetched pages of the call feed, one report row per feed day.
 
-    The day stands in the page's url (``day=2024-05-01``). Pages are kept with their reject reason. A
-    day is published when each of its pages has an accepted response and its rows pass the gate.
+    The day stands in the page's url (``day=2024-05-01``). Pages are kept with their reject reason, and
+    newly landed ones join those that are there, so a retry may land alone. A day is published when each
+    of its pages has an accepted response and its rows pass the gate. Only days with a landed page are
+    worked on and reported.
     """
     day = F.regexp_extract("url", r"day=(\d{4}-\d{2}-\d{2})(?!\d)", 1).try_cast("date")
     pages = triage(responses, keep_document=False).where("kind = 'calls'").withColumn(inc.DAY, day)
-    store.replace_partitions(pages.where(F.col(inc.DAY).isNotNull()), CALL_PAGES, inc.DAY)
-    kept = store.read(CALL_PAGES)
+    checkpoint_dir(store.spark)
+    pages = pages.where(F.col(inc.DAY).isNotNull()).checkpoint()
+    days = [row[0] for row in pages.select(inc.DAY).distinct().collect()]
+    touched = F.col(inc.DAY).isin(days)
+    if store.exists(CALL_PAGES):
+        pages = pages.unionByName(store.read(CALL_PAGES).where(touched)).distinct()
+    store.merge_partitions(pages, CALL_PAGES, inc.DAY)
+    kept = store.read(CALL_PAGES).where(touched)
     arrived = kept.groupBy(inc.DAY, "url").agg(F.max(F.col("reject_reason").isNull()).alias("arrived"))
     summary = {r[0]: r[1:] for r in arrived.groupBy(inc.DAY).agg(F.count("*"), F.count_if(~F.col("arrived"))).collect()}
 
-    docs = accepted(kept).withColumn("doc", F.try_parse_json("body"))
+    docs = with_documents(accepted(kept), F.col("body"))
     calls = json_records(docs, CALL_FIELDS, keep=(inc.DAY,)).withColumnRenamed(inc.DAY, "load_date")
     store.replace_partitions(inc.bronze_calls(calls, gazetteer, city), inc.BRONZE, inc.DAY)
-    landed = dict(store.read(inc.BRONZE).groupBy(inc.DAY).count().collect())
+    landed = dict(store.read(inc.BRONZE).where(touched).groupBy(inc.DAY).count().collect())
     outcome = inc.publish_days(store, sorted(summary), hold={d for d, (_, failed) in summary.items() if failed})
     rows = [(d, *counts, landed.get(d, 0), *outcome[d]) for d, counts in summary.items()]
     return store.spark.createDataFrame(

@@ -62,12 +62,14 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
     continues plain Lloyd rounds (assign to the nearest centre, move each centre to its
     members' mean) until no point changes cluster; both phases together use at most
     ``max_rounds`` rounds (at least one check round always runs). A cluster that loses
-    all members keeps its centre. Returns one row per cluster.
+    all members keeps its centre. Returns one row per cluster, none without located accidents.
     """
     # the rounds reuse the weighted points many times: checkpoint them to the shared folder
     # so a lost executor re-reads them instead of recomputing the whole history
     checkpoint_dir(silver.sparkSession)
     weighted = accident_points(silver).checkpoint()
+    if weighted.isEmpty():
+        return silver.sparkSession.createDataFrame([], "cluster int, center_lat double, center_lon double, points long")
     try:
         vectors = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(weighted)
         model = KMeans(k=k, seed=seed, maxIter=max_rounds, tol=0.0, weightCol="w").fit(vectors)

@@ -447,8 +447,10 @@ def distinct_incidents_approx(calls: DataFrame, lg_k: int = 14) -> DataFrame:
     ``lg_k = 14`` gives about 0.8 % standard error; sketches stay exact at small counts
     and merge across partitions, so the cost is one partial aggregate.
     """
+    # sketches skip empty text, so they count a hash
+    number = F.when(F.col("incident_number").isNotNull(), F.xxhash64("incident_number"))
     return calls.groupBy("load_date", "division").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("incident_number", lg_k)).alias("incidents_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(number, lg_k)).alias("incidents_est"),
         F.count(F.lit(1)).alias("calls"),
     )
 

@@ -90,7 +90,7 @@ def typed_measures(df: DataFrame) -> DataFrame:
 def kj_part(energy: Column) -> Column:
     """The text after the first ``/`` as a double; NULL without ``/`` or a number."""
     slash = F.instr(energy, "/")
-    return F.when(slash > 0, energy.substr(slash + 1, F.length(energy))).try_cast("double")
+    return F.when(slash > 0, try_double(energy.substr(slash + 1, F.length(energy))))
 
 
 def short_name(name: Column) -> Column:
@@ -202,8 +202,8 @@ def top_nutrient(silver: DataFrame, k: int = 5) -> DataFrame:
 def energy_check(produce: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows whose energy text is not two numbers joined by ``/``, or whose parts disagree."""
     parts = F.split(F.col("energy_kcal_kj"), "/")
-    kcal = F.get(parts, 0).try_cast("double")
-    kj = F.get(parts, 1).try_cast("double")
+    kcal = try_double(F.get(parts, 0))
+    kj = try_double(F.get(parts, 1))
     readable = (F.size(parts) == 2) & kcal.isNotNull() & kj.isNotNull()
     staged = produce.select(
         "kind", "name", "energy_kcal_kj", kcal.alias("kcal"), kj.alias("kj"),

@@ -19,6 +19,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velolake.session import session_setting
+
 # JSON types accepted for each declared Spark type, as named by schema_of_variant.
 _JSON_TYPES = {
     "string": ("STRING",),
@@ -94,6 +96,21 @@ def text_field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+def with_documents(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``doc``: the JSON text parsed into a VARIANT, NULL if it isn't exactly one complete value.
+
+    A key may stand twice in an object (the last one counts), whatever the session's own setting is.
+    """
+    # the parser stops after the first complete value, so the text is put into an array before its own
+    # checksum: only if the text ends where it should is the checksum the second element
+    check = F.xxhash64(text)
+    boxed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    with session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        staged = rows.withColumns({"_boxed": boxed, "_check": check})
+    complete = F.try_variant_get("_boxed", "$[1]", "bigint") == F.col("_check")
+    return staged.withColumn("doc", F.when(complete, F.try_variant_get("_boxed", "$[0]", "variant"))).drop("_boxed", "_check")
+
+
 def triage(responses: DataFrame, keep_document: bool = True) -> DataFrame:
     """Classify every response; rejected rows are kept with their reason.
 
@@ -103,12 +120,7 @@ def triage(responses: DataFrame, keep_document: bool = True) -> DataFrame:
     ``properties.periods`` array, or a call page that is not a non-empty array).
     Adds ``kind``, ``reject_reason`` and, with ``keep_document``, the parsed ``doc``.
     """
-    # the parser stops after the first complete value; inside an array, text after it is an error
-    boxed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(",1]")))
-    alone = F.size(F.try_variant_get(boxed, "$", "array<variant>")) == 2
-    doc = F.when(alone, F.try_variant_get(boxed, "$[0]", "variant"))
-    kind = document_kind(F.col("url"))
-    staged = responses.withColumns({"kind": kind, "doc": doc})
+    staged = with_documents(responses.withColumn("kind", document_kind(F.col("url"))), F.col("body"))
     link = _path(F.col("doc"), "$.properties.forecast")
     periods = F.try_variant_get(F.col("doc"), "$.properties.periods", "array<variant>")
     page = F.try_variant_get(F.col("doc"), "$", "array<variant>")

@@ -17,7 +17,6 @@ day at a time, so every write can be re-run without duplicating rows:
 
 from __future__ import annotations
 
-import contextlib
 import datetime as _dt
 import uuid
 from collections.abc import Iterable, Sequence
@@ -25,6 +24,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.session import session_setting
+
 
 def _sql_literal(value) -> str:
     if value is None:
@@ -144,7 +145,7 @@ class TableStore:
         view = f"_velolake_{uuid.uuid4().hex[:12]}"
         df.select(*data_cols, *parts).createOrReplaceTempView(view)
         try:
-            with _session_conf(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            with session_setting(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 # REBALANCE clusters rows by partition value; adaptive execution then
                 # splits oversized days and merges small ones, so each partition gets a
                 # few right-sized files instead of one file per task
@@ -198,16 +199,3 @@ def table_scan(spark: SparkSession, name: str, columns: Sequence[str] | None = N
 def delete_batch(store: TableStore, name: str, column: str, day) -> None:
     """Delete one load date from a history table; a missing table or day is not an error."""
     store.drop_partitions(name, column, [day])
-
-
-@contextlib.contextmanager
-def _session_conf(spark: SparkSession, key: str, value: str):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)

@@ -28,7 +28,7 @@ from velolake.plans import foods as fd
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.plans import produce as pr
-from velolake.sources.payloads import accepted, triage
+from velolake.sources.payloads import accepted, triage, with_documents
 from velolake.sources.tables import TableStore
 
 LANDED_CALLS = "incidents_landed"
@@ -119,7 +119,7 @@ def forecast_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         docs = accepted(triage(batch), "hourly")
         merge_latest_documents(store, docs)
-        latest = store.read(LATEST_HOURLY_DOCS).withColumn("doc", F.try_parse_json("body"))
+        latest = with_documents(store.read(LATEST_HOURLY_DOCS), F.col("body"))
         store.overwrite(fc.typed_periods(fc.period_rows(latest)).select(*fc.HOURLY_COLUMNS), STREAM_HOURLY)
 
     _run(responses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
