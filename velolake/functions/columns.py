@@ -29,6 +29,19 @@ def build_address(block: ColumnOrName, street: ColumnOrName, city: str = "Dallas
     return F.concat(_col(block), F.lit(" "), _col(street), F.lit(f" {city}"))
 
 
+def street_block(address: ColumnOrName) -> tuple[Column, Column]:
+    """The street and the block number of an address; both NULL unless it starts with a number.
+
+    White space is trimmed and made single, and letters are upper-cased. The street keeps the city.
+    """
+    plain = F.upper(F.trim(F.regexp_replace(_col(address), r"\s+", " ")))
+    parts = r"^([0-9]{1,9}) (.*)$"
+    return (
+        F.when(plain.rlike(parts), F.regexp_extract(plain, parts, 2)),
+        F.when(plain.rlike(parts), F.regexp_extract(plain, parts, 1)).cast("long"),
+    )
+
+
 def split_pair(c: ColumnOrName, sep: str = "/") -> tuple[Column, Column]:
     """The first and second parts of ``"a<sep>b"`` (NULL when a part is missing)."""
     parts = F.split(_col(c), re.escape(sep))

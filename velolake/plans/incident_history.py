@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import build_address
+from velolake.functions.columns import build_address, street_block
 from velolake.operators.joins import geocode_lookup
 from velolake.operators.quality import report_by_group
 from velolake.plans import incidents as inc
@@ -61,16 +61,6 @@ def resolved_accidents(calls: DataFrame, gazetteer: DataFrame, city: str = inc.C
     )
 
 
-def _street_block(address: str) -> list[Column]:
-    """``street`` and block ``number`` of an address; both NULL unless it starts with a number."""
-    plain = F.upper(F.trim(F.regexp_replace(address, r"\s+", " ")))
-    parts = r"^([0-9]{1,9}) (.*)$"
-    return [
-        F.when(plain.rlike(parts), F.regexp_extract(plain, parts, 2)).alias("street"),
-        F.when(plain.rlike(parts), F.regexp_extract(plain, parts, 1)).cast("long").alias("number"),
-    ]
-
-
 def geocode_fallback(calls: DataFrame, gazetteer: DataFrame, city: str = inc.CITY) -> DataFrame:
     """Every distinct call address with coordinates, how they were found, and its accidents.
 
@@ -85,9 +75,10 @@ def geocode_fallback(calls: DataFrame, gazetteer: DataFrame, city: str = inc.CIT
         )
         .where("address IS NOT NULL").groupBy("address").agg(F.count_distinct("accident").alias("accidents"))
     )
-    placed = geocode_lookup(addresses, "address", gazetteer).select("*", *_street_block("address"))
+    street, number = street_block("address")
+    placed = geocode_lookup(addresses, "address", gazetteer).select("*", street.alias("street"), number.alias("number"))
     usable = gazetteer.where("latitude IS NOT NULL AND longitude IS NOT NULL")
-    known = usable.select(*_street_block("address"), F.struct("latitude", "longitude").alias("at"))
+    known = usable.select(street.alias("street"), number.alias("number"), F.struct("latitude", "longitude").alias("at"))
     wanted = placed.where("latitude IS NULL").select("street", "number", F.lit(None).cast(known.schema["at"].dataType).alias("at"))
     blocks = (
         known.unionByName(wanted).where("street IS NOT NULL").groupBy("street", "number").agg(F.min("at").alias("at"))
