@@ -1,41 +1,77 @@
-"""Streaming forecast snapshot: late older documents never replace newer ones, and a
-restart from the checkpoint resumes without repeating work."""
+"""Forecast streams: late documents, restarts, and which keys a micro-batch touches."""
 
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
+import json
 
-from velolake.session import stream_checkpoint, warehouse_dir
+import pytest
+
+from velolake.session import run_label, stream_checkpoint, warehouse_dir
 from velolake.sources.tables import TableStore
-from velolake.streaming import incremental
+from velolake.streaming import keyed_forecasts as kf
 
-URL = "https://api.example/gridpoints/X/1,1/forecast/hourly"
+URL = "https://api.example/gridpoints/X/{},1/forecast/hourly"
 SCHEMA = "url string, status int, body string, fetched_at timestamp"
 
 
-def _doc(temp: int) -> str:
-    # made-up hourly forecast document, not a real service response
-    period = ('{"number": %d, "startTime": "2024-03-10T%02d:00:00-05:00", "endTime": "2024-03-10T%02d:00:00-05:00", '
-              '"isDaytime": true, "temperature": ' + str(temp) + ', "temperatureUnit": "F", "windSpeed": "5 mph", '
-              '"windDirection": "S", "shortForecast": "Sunny"}')
-    return '{"properties": {"periods": [' + ", ".join(period % (i, 9 + i, 10 + i) for i in (1, 2)) + "]}}"
-
-
-def test_late_older_document_never_replaces_newer(spark):
-    landing = f"{warehouse_dir(spark)}/landing_test/{uuid.uuid4().hex}"
-    checkpoint = stream_checkpoint(spark, f"forecast_test_{uuid.uuid4().hex[:8]}")
-    store = TableStore(spark, "forecast_stream_test")
-    newer = spark.createDataFrame([(URL, 200, _doc(70), _dt.datetime(2024, 3, 10, 14))], SCHEMA)
-    older = spark.createDataFrame([(URL, 200, _doc(50), _dt.datetime(2024, 3, 10, 12))], SCHEMA)
-    schema = newer.schema
-    newer.write.mode("append").parquet(landing)
-    first = incremental.forecast_stream(spark, landing, schema, store, checkpoint)
-    assert {r["temperature"] for r in first.collect()} == {70}
-    older.write.mode("append").parquet(landing)
-    second = incremental.forecast_stream(spark, landing, schema, store, checkpoint)
-    rows = second.collect()
-    assert len(rows) == 2 and {r["temperature"] for r in rows} == {70}
-    # nothing new landed: a restart changes nothing
-    third = incremental.forecast_stream(spark, landing, schema, store, checkpoint)
-    assert sorted(tuple(r) for r in third.collect()) == sorted(tuple(r) for r in rows)
+def _response(site: int, fetched_hour: int, temperature: int = 70, sky: tuple[str, ...] = ("Sunny", "Sunny")):
+    """A made-up hourly forecast document, not a real service response."""
+    periods = [
+        {"number": i, "startTime": f"2024-03-10T{9 + i:02}:00:00-05:00", "endTime": f"2024-03-10T{10 + i:02}:00:00-05:00", "isDaytime": True,
+         "temperature": temperature, "temperatureUnit": "F", "windSpeed": "5 mph", "windDirection": "S", "shortForecast": text}
+        for i, text in enumerate(sky, 1)
+    ]
+    return URL.format(site), 200, json.dumps({"properties": {"periods": periods}}), _dt.datetime(2024, 3, 10, fetched_hour)
+
+
+@pytest.fixture
+def landing(spark):
+    """Land responses as one file each and run a job over them, always from the same checkpoint."""
+    label = run_label("stream_test")
+    store, folder, checkpoint = TableStore(spark, label), f"{warehouse_dir(spark)}/landing/{label}", stream_checkpoint(spark, label)
+
+    def land(job, *responses):
+        for response in responses:
+            spark.createDataFrame([response], SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        schema = spark.createDataFrame([], SCHEMA).schema
+        return sorted(tuple(r) for r in job(spark, folder, schema, store, checkpoint).collect())
+
+    land.store = store
+    return land
+
+
+def test_late_older_document_never_replaces_newer(landing):
+    temperatures = lambda rows: {(r[0], r[4]) for r in rows}
+    first = landing(kf.forecast_stream, _response(1, 14, 70))
+    assert len(first) == 2 and temperatures(first) == {(URL.format(1), 70)}
+    assert landing(kf.forecast_stream, _response(1, 12, 50)) == first
+    assert landing(kf.forecast_stream) == first  # nothing new landed
+    both = landing(kf.forecast_stream, _response(2, 9, 40), _response(1, 15, 75))
+    assert temperatures(both) == {(URL.format(1), 75), (URL.format(2), 40)}
+
+
+def test_a_batch_writes_only_the_locations_it_changes(landing):
+    landing(kf.forecast_stream, *(_response(site, 10) for site in range(5)))
+    before = landing.store.read(kf.LATEST_DOCUMENTS).count()
+    landing(kf.forecast_stream, _response(3, 11), _response(4, 9))
+    rows = landing.store.read(kf.LATEST_DOCUMENTS)
+    assert before == 5 and rows.count() == 6
+    current = landing(kf.forecast_stream)
+    kf.drop_old_versions(landing.store, kf.LATEST_DOCUMENTS, ["url"])
+    assert landing.store.read(kf.LATEST_DOCUMENTS).count() == 5 and sorted(map(tuple, kf.latest_forecasts(landing.store).collect())) == current
+    assert landing(kf.forecast_stream, _response(0, 20, 99)) != current
+
+
+def test_late_documents_correct_the_alerts_around_them(landing):
+    hour = lambda n: _dt.datetime(2024, 3, 10, n)
+    wet, dry = ("Rain", "Sunny"), ("Sunny", "Sunny")
+    alerts = lambda rows: [(fetched, rideable, before) for _, _, fetched, rideable, before in rows]
+    assert landing(kf.ride_alerts, _response(1, 8, sky=dry)) == []
+    assert alerts(landing(kf.ride_alerts, _response(1, 12, sky=wet))) == [(hour(12), False, hour(8))]
+    # an older forecast lands late: the hour had turned wet before, so the first alert moves to it
+    assert alerts(landing(kf.ride_alerts, _response(1, 10, sky=wet))) == [(hour(10), False, hour(8))]
+    assert alerts(landing(kf.ride_alerts, _response(1, 11, sky=dry), _response(1, 11, sky=dry))) == [
+        (hour(10), False, hour(8)), (hour(11), True, hour(10)), (hour(12), False, hour(11))]
+    # the earliest forecast was dry too, but another document of the same fetch says wet: no hour was fit before 11
+    assert alerts(landing(kf.ride_alerts, _response(1, 8, sky=wet))) == [(hour(11), True, hour(10)), (hour(12), False, hour(11))]

@@ -345,16 +345,19 @@ def wind_range(hourly: DataFrame) -> DataFrame:
     )
 
 
+def is_rideable(calm_mph: int = WINDY_MPH) -> Column:
+    """Whether an hourly period is dry, calm daylight; false or NULL if one of them isn't known."""
+    calm = high_wind(F.col("wind_speed")) < calm_mph
+    return (F.col("is_daytime") == "TRUE") & ~is_wet(F.col("short_forecast")) & calm
+
+
 def ride_windows(hourly: DataFrame, calm_mph: int = WINDY_MPH) -> DataFrame:
     """Per location, the unbroken stretches of dry, calm daylight, with their temperature range.
 
     Periods that touch or overlap form one stretch: a new one starts where a period begins after
     every earlier one has ended. Times are instants, so a clock change does not split a stretch.
     """
-    rideable = hourly.where(
-        (F.col("start_time") < F.col("end_time")) & (F.col("is_daytime") == "TRUE")
-        & ~is_wet(F.col("short_forecast")) & (high_wind(F.col("wind_speed")) < calm_mph)
-    )
+    rideable = hourly.where((F.col("start_time") < F.col("end_time")) & is_rideable(calm_mph))
     in_time = Window.partitionBy("url").orderBy("start_time", "end_time")
     ended = F.max("end_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     starts = rideable.withColumn("starts", F.coalesce(F.col("start_time") > ended, F.lit(True)).cast("int"))

@@ -3,13 +3,11 @@
 Each job reads newly landed files with the file source, processes them with
 ``trigger(availableNow=True)`` (run it on a schedule, or use a processing-time trigger),
 and keeps its progress in a checkpoint folder, so a stopped job restarts where it left
-off without losing or repeating input.
+off without losing or repeating input. Forecasts are in ``keyed_forecasts``.
 
 * ``incidents_stream``   lands each micro-batch idempotently (partition per batch id),
                          then rebuilds every affected day from *all* of its landed rows
                          and re-gates it; gold always equals the batch backfill.
-* ``forecast_stream``    keeps, per hourly url, the accepted document with the greatest
-                         fetched_at; a late older document never replaces a newer one.
 * ``branded_stream``     lands foods, brand rows and master rows by ranges of food ids and
                          rebuilds the ranges that a micro-batch touches, so a late brand row
                          completes the foods before it.
@@ -25,15 +23,11 @@ from pyspark.sql import types as T
 
 from velolake.operators.quality import evaluate
 from velolake.plans import foods as fd
-from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.plans import produce as pr
-from velolake.sources.payloads import accepted, triage, with_documents
 from velolake.sources.tables import TableStore
 
 LANDED_CALLS = "incidents_landed"
-LATEST_HOURLY_DOCS = "forecast_latest_hourly_docs"
-STREAM_HOURLY = "forecast_hourly_current"
 BRANDED_CURRENT = "branded_nutrients_current"
 FOOD_KEYS = {"nutrient_foods": "fdcId", "branded_food": "fdc_id", "food": "fdc_id"}
 
@@ -87,45 +81,6 @@ def incidents_stream(
     return store.read(inc.GOLD).select(*inc.SILVER_COLUMNS)
 
 
-# ---------------------------------------------------------------------------------------
-# forecasts
-# ---------------------------------------------------------------------------------------
-def merge_latest_documents(store: TableStore, docs: DataFrame) -> None:
-    """Keep per url the document with the greatest (fetched_at, body); order-independent."""
-    candidates = docs.select("url", "kind", "fetched_at", "body")
-    if store.exists(LATEST_HOURLY_DOCS):
-        candidates = candidates.unionByName(store.read(LATEST_HOURLY_DOCS))
-    latest = candidates.groupBy("url", "kind").agg(F.max(F.struct("fetched_at", "body")).alias("pick"))
-    store.overwrite(
-        latest.select("url", "kind", F.col("pick.fetched_at").alias("fetched_at"), F.col("pick.body").alias("body")),
-        LATEST_HOURLY_DOCS,
-    )
-
-
-def forecast_stream(
-    spark: SparkSession,
-    landing_dir: str,
-    schema: T.StructType,
-    store: TableStore,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Keep the latest hourly forecast per location current; returns the snapshot rows."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    responses = reader.parquet(landing_dir)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        docs = accepted(triage(batch), "hourly")
-        merge_latest_documents(store, docs)
-        latest = with_documents(store.read(LATEST_HOURLY_DOCS), F.col("body"))
-        store.overwrite(fc.typed_periods(fc.period_rows(latest)).select(*fc.HOURLY_COLUMNS), STREAM_HOURLY)
-
-    _run(responses.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint))
-    return store.read(STREAM_HOURLY)
-
-
 # ---------------------------------------------------------------------------------------
 # branded foods
 # ---------------------------------------------------------------------------------------
