@@ -22,6 +22,8 @@ LABELLED_PAGES = [
     # an article with links in its text and a list of links that belongs to it
     "<nav><a>{-4}</a></nav><article><h2>{+5}</h2><p>{+30}<a>word word word</a></p><ul><li><a>{+4}</a></li><li><a>{+6}</a></li></ul>"
     "<p>{+44}</p></article><div class='banner'>{-10}</div>",
+    # unnamed lines before and after a marked article
+    "<div>{-7}</div><article><h1>{+6}</h1><p>{+40}</p><p>{+30}</p><p>{+4}</p><p>{+52}</p></article><p>{-9}</p><div>{-3}</div>",
     # no telling names at all: only lengths and links are left
     "<div><a>{-1}</a></div><div><a>{-1}</a></div><div><a>{-2}</a></div><div>{+8}</div><div>{+75}</div><div>{+52}</div>"
     "<div>{+12}</div><div>{+90}</div><div><a>{-3}</a></div><div><a>{-5}</a></div><div>{-6}</div>",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 import numpy as np
@@ -17,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velolake.llm.page_examples import LABELLED_PAGES
 
+# Every piece of markup ends somewhere, at the latest with the page, and no repetition gives back what it has
+# taken, so the time is linear in the size of the page. A quote counts only after an equals sign.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|template)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|title|template)\b[^>]*+(?:>|\Z).*?(?:</\1\s*+>|\Z)"
+    r"|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -50,6 +53,7 @@ _KNOWN_NAMES = _OTHER_NAMES | _COMMENT_NAMES | _HEADER_NAMES | _PLAIN_NAMES
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ARTICLE_TAGS = frozenset(("article", "main"))
 
+MARKED = 8  # column of the block features
 ARTICLE, OTHER, FIRM = 1, 2, 4  # inside the article; inside something else; and no article in it counts
 
 
@@ -86,6 +90,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     """(text, words, words in links, page part) of every block with text, in page order."""
     blocks, pieces, linked, link_from = [], [], [], None
     open_parts: list[tuple[str, int]] = []
+    open_tags: Counter[str] = Counter()
     part = at = 0
 
     def close() -> None:
@@ -115,15 +120,16 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         close()
         link_from = None
         if found[2]:
-            for depth in range(len(open_parts) - 1, -1, -1):
-                if open_parts[depth][0] == tag:
-                    part = open_parts[depth][1]
-                    del open_parts[depth:]
-                    break
+            inner = "" if open_tags[tag] else tag  # an end tag without its start tag closes nothing
+            while inner != tag:
+                inner, part = open_parts.pop()
+                open_tags[inner] -= 1
         elif tag not in _VOID:
             if open_parts and open_parts[-1][0] in _ENDS_ITSELF and (open_parts[-1][0] in ("p", tag)):
-                part = open_parts.pop()[1]
+                inner, part = open_parts.pop()
+                open_tags[inner] -= 1
             open_parts.append((tag, part))
+            open_tags[tag] += 1
             part = _part(tag, found[4] or "", part)
     take(page[at:])
     close()
@@ -131,11 +137,13 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
 
 
 def block_features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
-    """Words and link density of each block and of its neighbours, and its page part."""
+    """Words and link density of each block and its neighbours, its page part, and whether the page marks an article."""
     own = np.array([(words, links / words) for _, words, links, _ in blocks], dtype=float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     parts = np.array([part for *_, part in blocks], dtype=int)
-    return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], ((parts & OTHER) > 0)[:, None], ((parts & ARTICLE) > 0)[:, None]])
+    inside = (parts & ARTICLE) > 0
+    flags = np.column_stack([(parts & OTHER) > 0, inside, np.full(len(parts), inside.any())])
+    return np.hstack([own, np.vstack([edge, own])[:-1], np.vstack([own, edge])[1:], flags])
 
 
 def grow_tree(features: np.ndarray, label: np.ndarray, depth: int = 6) -> tuple | float:
@@ -164,14 +172,23 @@ def tree_accepts(tree: tuple | float, features: np.ndarray) -> np.ndarray:
     return np.where(features[:, column] <= limit, tree_accepts(below, features), tree_accepts(above, features))
 
 
-def train_block_tree(outlines: list[str] = LABELLED_PAGES) -> tuple | float:
-    features, labels = [], []
-    for outline in outlines:
+def train_block_tree(outlines: list[str] = LABELLED_PAGES) -> tuple:
+    """Grow the tree from labelled outlines; its first question is whether the page marks an article at all.
+
+    For pages that don't, every outline is learned again without its article tags, and once more as a page
+    of plain ``div`` without any telling name. There, words and links of a block and its neighbours decide.
+    """
+    articles = [outline for outline in outlines if "+" in outline]
+    untold = [re.sub(r"<(/?)(article|main)>", r"<\1div>", outline) for outline in articles]
+    plain = [re.sub(r"<(/?)(?!(?:a|p|li|h\d)\b)\w+[^>]*>", r"<\1div>", outline) for outline in articles]
+    branches: dict[bool, list[tuple[np.ndarray, list[bool]]]] = {False: [], True: []}
+    for outline in [*outlines, *untold, *plain]:
         page = re.sub(r"\{([+-])(\d+)\}", lambda m: " ".join([m[1] + "word", *["word"] * (int(m[2]) - 1)]), outline)
         blocks = text_blocks(page)
-        features.append(block_features(blocks))
-        labels += [text.startswith("+") for text, *_ in blocks]
-    return grow_tree(np.vstack(features), np.array(labels))
+        features = block_features(blocks)
+        branches[bool(features[0, MARKED])].append((features, [text.startswith("+") for text, *_ in blocks]))
+    grown = {marked: grow_tree(np.vstack([x for x, _ in rows]), np.concatenate([y for _, y in rows])) for marked, rows in branches.items()}
+    return MARKED, 0.5, grown[False], grown[True]
 
 
 def main_text(page: str, tree: tuple | float) -> str:
