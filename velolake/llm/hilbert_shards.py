@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.llm.columns import keeps_input_columns
 from velolake.llm.row_ranks import ranked
 
 BITS = 5
@@ -76,16 +77,17 @@ def hilbert_index(rows: DataFrame, dimensions: int, bits: int = BITS, name: str
     return rows.withColumn(name, reduce(Column.bitwiseOR, digits)).drop(*axes, "_cell", "_gray", "_turn")
 
 
+@keeps_input_columns
 def hilbert_shards(rows: DataFrame, columns: list[str], ties: list[str], shards: int = SHARDS, bits: int = BITS) -> DataFrame:
     """Add ``curve``, ``shard`` (0 to shards - 1) and ``slot`` (from 0 without gaps inside its shard).
 
     Shards differ by one row at most. Rows of one cell are ordered by ``ties``, NULLs first. An empty
-    input gives an empty result. Needs spark.checkpoint.dir.
+    input gives an empty result. Input columns named curve, shard or slot are replaced, all others stay.
     """
-    placed = ranked(hilbert_index(grid_cells(rows, columns, bits), len(columns), bits), [F.col("curve"), *map(F.col, ties)])
+    placed = ranked(hilbert_index(grid_cells(rows, columns, bits), len(columns), bits), [F.col("curve"), *map(F.col, ties)], "_rank")
     total = placed.count()
     first = F.expr(f"({total}L * shard + {shards - 1}) DIV {shards}")
-    return placed.withColumn("shard", F.expr(f"CAST(rank * {shards} DIV {max(total, 1)} AS INT)")).withColumn("slot", F.col("rank") - first).drop("rank")
+    return placed.withColumn("shard", F.expr(f"CAST(_rank * {shards} DIV {max(total, 1)} AS INT)")).withColumn("slot", F.col("_rank") - first).drop("_rank")
 
 
 def run_shard_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.columns import keeps_input_columns
 from velolake.llm.saved import saved
 
 MAX_PASSES = 2.0
@@ -79,6 +80,7 @@ def mix_schedule(blocks: DataFrame, max_passes: float = MAX_PASSES, target_entro
     )
 
 
+@keeps_input_columns
 def mix_sources(docs: DataFrame, max_passes: float = MAX_PASSES, target_entropy: float | None = None, blocks: int = BLOCKS, seed: int = 0) -> DataFrame:
     """Every reading of every document: the columns of ``docs`` with ``pass`` and ``place`` added.
 

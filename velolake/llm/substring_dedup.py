@@ -17,7 +17,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake.llm.columns import keeps_input_columns
+from velolake.llm.saved import saved
 from velolake.llm.text_arrays import TextArrays, row_chunks
+from velolake.operators.joins import heavy_keys, join_salted
 
 #: shorter lines are ordinary wording ("All rights reserved."), not copied passages
 MIN_WORDS = 10
@@ -77,9 +80,13 @@ def repeated_words(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     A range that overlaps its own first occurrence stays, so one whole occurrence is always left.
     """
     units = _units(docs, min_words)
-    earliest = units.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last").drop("last")
+    ends = [F.min("place").alias("first"), F.max("place").alias("last"), F.count("*").alias("copies")]
+    earliest = saved(units.groupBy("digest").agg(*ends).where("first < last").drop("last"))
+    # a very common passage is compared with its first occurrence in many tasks
+    common = heavy_keys(earliest, "digest", "copies")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     apart = (F.col("place.id") != F.col("first.id")) | (F.col("place.at") >= F.col("first.at") + F.col("words"))
-    later = units.join(earliest, "digest").where("place > first").where(apart)
+    later = join_salted(units, earliest.drop("copies"), "digest", common, parts).where("place > first").where(apart)
     return later.groupBy(F.col("place.id").alias("_id")).agg(F.collect_list(F.struct("place.at", "words")).alias("_ranges"))
 
 
@@ -131,6 +138,7 @@ def _own_ranges(text: str, min_words: int) -> list[tuple[int, int]]:
     return [(end - count, end) for count, end in zip(counts, ends) if count >= min_words]
 
 
+@keeps_input_columns
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with cleaned ``text`` and a new column ``removed``: ranges (start, end) of the original text.
 
