@@ -206,3 +206,15 @@ def test_branded_join_adds_no_explicit_repartition(spark, small_dir):
     tables = [spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("nutrient_foods", "branded_food", "food")]
     plan = _plan(foods.branded_candidates(*tables))
     assert "RoundRobinPartitioning" not in plan and "REPARTITION_BY_NUM" not in plan
+
+
+def test_salted_join_gives_the_rows_of_a_plain_join(spark):
+    fact = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("k"), (F.col("id") % 50).alias("v"))
+    fact = fact.unionByName(spark.createDataFrame([(None, 1)], "k string, v long"))
+    dimension = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), ("x", 4), (None, 5)], "k string, d int")
+    heavy = joins.heavy_keys(fact.groupBy("k").count(), "k", "count")
+    assert heavy == ["hot"]
+    for how in ("inner", "left"):
+        got = joins.join_salted(fact, dimension, "k", heavy, 7, how)
+        assert sorted(map(str, got.collect())) == sorted(map(str, fact.join(dimension, "k", how).collect()))
+    assert joins.join_salted(fact, dimension, "k", [], 7).count() == fact.join(dimension, "k").count()

@@ -26,6 +26,24 @@ def left_enrich(fact: DataFrame, dimensions: Sequence[DataFrame], key: str) -> D
     return out
 
 
+def heavy_keys(counts: DataFrame, key: str, count: str, share: float = 0.001) -> list:
+    """Keys that hold more than ``share`` of all rows, given each key's ``count``: at most 1 / share of them."""
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    return [row[0] for row in counts.where(F.col(count) > share * total).select(key).collect()]
+
+
+def join_salted(fact: DataFrame, dimension: DataFrame, key: str, heavy: Sequence, salts: int, how: str = "inner") -> DataFrame:
+    """Equi-join in which the rows of ``heavy`` keys are dealt over ``salts`` tasks; all others join as usual.
+
+    Only the few dimension rows of heavy keys are copied, once for each salt. A fact row's salt is a hash of
+    its values, so a task that is run again deals the same rows.
+    """
+    is_heavy = F.coalesce(F.col(key).isin(list(heavy)), F.lit(False))
+    dealt = fact.withColumn("_salt", F.when(is_heavy, F.pmod(F.xxhash64(*fact.columns), F.lit(salts)).cast("int")).otherwise(0))
+    copies = F.when(is_heavy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(dimension.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
+
+
 def normalise_address(c: ColumnOrName) -> Column:
     """The comparison key for addresses: outer white space trimmed, upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
