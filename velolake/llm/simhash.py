@@ -4,14 +4,16 @@ The terms of a text are its runs of two words. Each term's hash votes on every b
 grows with the logarithm of how often the term occurs; the sign of the sum is the bit. Two fingerprints
 agree on the more bits the more their texts share.
 
-``near_fingerprints`` finds all pairs within a Hamming radius by block tables: fingerprints that differ
-in at most r bits are equal in one of r + 1 blocks, so each block in turn serves as a join key.
+``near_fingerprints`` finds all pairs within a Hamming radius by block tables, in which each block of the
+bits in turn serves as a join key.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import combinations
 from math import isqrt
 
 import numpy as np
@@ -19,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velolake.llm.saved import stored
 from velolake.llm.text_arrays import TextArrays, mix, window_hashes
 
 BITS = 128
 TERM_WORDS = 2
+RADIUS = 7
 
 _SIGNS = (np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1).astype(np.float32)
 
@@ -148,24 +152,50 @@ def _compared(rows: list[tuple], id_type: pa.DataType) -> pa.RecordBatch:
     })
 
 
-def near_fingerprints(prints: DataFrame, radius: int = 7) -> DataFrame:
-    """All pairs (a, b, distance) of different values in column ``fingerprint`` at most ``radius`` bits apart, a < b.
+def _block(fingerprint: str, k: int) -> Column:
+    """Bits 32 k to 32 k + 31 of a column of hex fingerprints, as a number."""
+    return F.conv(F.substring(fingerprint, 8 * k + 1, 8), 16, 10).cast("long")
 
-    Equal fingerprints count once, however many texts have them. NULLs are left out.
+
+def near_fingerprints(prints: DataFrame, radius: int = RADIUS, queries: DataFrame | None = None) -> DataFrame:
+    """Pairs (a, b, distance) of different fingerprints at most ``radius`` bits apart, a from ``queries``, b from ``prints``.
+
+    Both have a column ``fingerprint``. Without ``queries``, all pairs are returned, once each with a < b. Equal
+    fingerprints count once, however many texts have them, and NULLs are left out. There is a table for each block of 32 bits. Of two
+    fingerprints within the radius, one block at least differs in no more than its share of the bits, so a
+    query looks up its own blocks and those with so many bits flipped. The first such block gives the pair.
     """
-    distinct = prints.select(F.col("fingerprint").alias("a")).where("a IS NOT NULL").distinct()
-    digits = BITS // 4
-    edges = [k * digits // (radius + 1) for k in range(radius + 2)]
-    blocks = F.array(*(F.struct(F.lit(k).alias("block"), F.substring("a", low + 1, high - low).alias("bits")) for k, (low, high) in enumerate(zip(edges, edges[1:]))))
-    table = distinct.select("a", F.inline(blocks))
-    parts = [F.bit_count(F.conv(F.substring("a", k + 1, 8), 16, 10).cast("long").bitwiseXOR(F.conv(F.substring("b", k + 1, 8), 16, 10).cast("long"))) for k in range(0, digits, 8)]
-    return (
-        table.join(table.withColumnRenamed("a", "b"), ["block", "bits"]).where("a < b")
-        .withColumn("distance", sum(parts[1:], parts[0])).where(F.col("distance") <= radius)
-        .select("a", "b", "distance").distinct()
+    blocks = BITS // 32
+    flips = [sum(1 << bit for bit in bits) for size in range(radius // blocks + 1) for bits in combinations(range(32), size)]
+    distinct = lambda rows, name: rows.select(F.col("fingerprint").alias(name)).where(f"{name} IS NOT NULL").distinct()
+    parts = lambda name: F.array(*(_block(name, k) for k in range(blocks)))
+    index = distinct(prints, "b").select("b", F.posexplode(parts("b")).alias("block", "bits"))
+    asked = distinct(prints if queries is None else queries, "a").select("a", F.posexplode(parts("a")).alias("block", "own"))
+    asked = asked.select("a", "block", F.explode(F.transform(F.array(*map(F.lit, flips)), lambda flip: F.col("own").bitwiseXOR(flip))).alias("bits"))
+    apart = [F.bit_count(_block("a", k).bitwiseXOR(_block("b", k))) for k in range(blocks)]
+    earlier = reduce(Column.__or__, ((F.lit(k) < asked["block"]) & (apart[k] <= radius // blocks) for k in range(blocks)))
+    order = F.col("a") < F.col("b") if queries is None else F.col("a") != F.col("b")
+    near = (asked["block"] == index["block"]) & (asked["bits"] == index["bits"]) & order & (sum(apart[1:], apart[0]) <= radius) & ~earlier
+    return asked.join(index, near).select("a", "b", sum(apart[1:], apart[0]).alias("distance"))
+
+
+def count_near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """Add ``near_documents``: how many other rows have a fingerprint within the radius; NULL where ``asked`` isn't true."""
+    asked = F.coalesce(asked, F.lit(False))
+    sizes = prints.groupBy("fingerprint").agg(F.count("*").alias("_n"))
+    queries = prints.where(asked)
+    others = near_fingerprints(sizes, radius, queries).join(sizes, F.col("b") == F.col("fingerprint")).select(F.col("a").alias("fingerprint"), "_n")
+    own = sizes.join(queries.select("fingerprint").distinct(), "fingerprint", "left_semi").select("fingerprint", F.col("_n") - 1)
+    near = others.unionByName(own.toDF("fingerprint", "_n")).groupBy("fingerprint").agg(F.sum("_n").alias("near_documents"))
+    return queries.join(near, "fingerprint").select(*prints.columns, "near_documents").unionByName(
+        prints.where(~asked).withColumn("near_documents", F.lit(None).cast("long"))
     )
 
 
 def run_document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of all documents, each beside that of a half-replaced copy and of the next document."""
-    return fingerprint_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    """Fingerprints of all documents, each beside that of a half-replaced copy and of the next document.
+
+    For every hundredth doc_id, also the number of documents with nearly the same fingerprint.
+    """
+    prints = stored(fingerprint_documents(spark.read.parquet(f"{source_dir}/documents.parquet")))
+    return count_near_documents(prints, F.col("doc_id") % 100 == 0)
