@@ -176,7 +176,8 @@ def near_fingerprints(prints: DataFrame, radius: int = RADIUS, queries: DataFram
     earlier = reduce(Column.__or__, ((F.lit(k) < asked["block"]) & (apart[k] <= radius // blocks) for k in range(blocks)))
     order = F.col("a") < F.col("b") if queries is None else F.col("a") != F.col("b")
     near = (asked["block"] == index["block"]) & (asked["bits"] == index["bits"]) & order & (sum(apart[1:], apart[0]) <= radius) & ~earlier
-    return asked.join(index, near).select("a", "b", sum(apart[1:], apart[0]).alias("distance"))
+    # look-ups are many times the queries, so their number must not be taken for a small table's
+    return asked.join(index.hint("merge"), near).select("a", "b", sum(apart[1:], apart[0]).alias("distance"))
 
 
 def count_near_documents(prints: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
