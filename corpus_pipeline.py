@@ -3,6 +3,9 @@
 The stages drop documents of low quality, keep one of each group of near-identical texts, remove
 passages that earlier documents already have, repeat small sources to their target weights, and pack
 what is left into sequences. Each stage reads what the one before it has written.
+
+Every stage takes any row. NULL texts count as empty; rows with equal texts or a shared doc_id are texts of
+their own; an empty table gives an empty result; further columns come through to the last stage.
 """
 
 from __future__ import annotations
@@ -19,18 +22,21 @@ from velolake.session import checkpoint_dir, run_label
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose lines are mostly good, as learned from the quality labels."""
+    """Documents whose lines are mostly good, as learned from the quality labels; all of them without labels."""
     field = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_documents(docs, field).where(F.col("score") >= ACCEPT).drop("score")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word sequences."""
+    """One document of each group that shares four fifths of its five-word sequences: the smallest doc_id.
+
+    Texts without words, NULL ones too, have no group and all stay.
+    """
     return keep_one_per_group(docs, words=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines and passages that occur earlier; those that have nothing else go."""
+    """Documents without lines and passages that occur earlier, by doc_id; those that have nothing else go."""
     cleaned = remove_repeated_lines(docs)
     left = cleaned.where((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.drop("removed").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
