@@ -37,9 +37,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple(
-        (x is None, str(type(x)), f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row
-    )
+    """Floats are rounded first, as they may differ in the last digits; rows alike so far are told apart in full."""
+    rounded = tuple((x is None, str(type(x)), f"{x:.4g}" if isinstance(x, float) else str(x)) for x in row)
+    return rounded, tuple(map(str, row))
 
 
 def _same(a, b) -> bool:
