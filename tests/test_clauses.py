@@ -7,8 +7,7 @@ import datetime as _dt
 import pytest
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import to_instant, try_double
-from velolake.operators.joins import normalise_address
+from velolake.functions.columns import comparison_text, to_instant, try_double
 from velolake.plans.foods import energy_consistency, ingredient_terms
 from velolake.plans.forecasts import PERIOD_CURRENT, merge_periods
 from velolake.plans.incident_weather import accident_clusters
@@ -34,7 +33,7 @@ def test_an_instant_needs_date_time_and_offset(spark):
 
 
 def test_addresses_lose_every_kind_of_outer_white_space(spark):
-    assert values(spark, ["\t1 Elm St \n", "1  Elm St"], normalise_address) == ["1 ELM ST", "1  ELM ST"]
+    assert values(spark, ["\t1 Elm St \n", "1  Elm St"], comparison_text) == ["1 ELM ST", "1  ELM ST"]
 
 
 def test_terms_outside_nested_parentheses(spark):

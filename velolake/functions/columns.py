@@ -56,6 +56,11 @@ def text_before(c: ColumnOrName, *delimiters: str) -> Column:
     return out
 
 
+def comparison_text(c: ColumnOrName) -> Column:
+    """Names and addresses as they are compared: without outer white space of any kind, upper-cased."""
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
 def upper_text(c: ColumnOrName) -> Column:
     return F.upper(_col(c))
 

@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import ColumnOrName
+from velolake.functions.columns import comparison_text
+from velolake.operators.quality import exists_where
 from velolake.session import checkpoint_dir
 
 
@@ -44,12 +45,6 @@ def join_salted(fact: DataFrame, dimension: DataFrame, key: str, heavy: Sequence
     return dealt.join(dimension.withColumn("_salt", F.explode(copies)), [key, "_salt"], how).drop("_salt")
 
 
-def normalise_address(c: ColumnOrName) -> Column:
-    """The comparison key for addresses: outer white space trimmed, upper-cased."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.regexp_replace(col, r"^\s+|\s+$", ""))
-
-
 def gazetteer_index(gazetteer: DataFrame, address: str = "address") -> DataFrame:
     """One row per normalised address: the smallest usable (latitude, longitude) pair and
     the number of usable rows. Rows with a NULL coordinate are not usable.
@@ -58,7 +53,7 @@ def gazetteer_index(gazetteer: DataFrame, address: str = "address") -> DataFrame
     on each executor before the shuffle.
     """
     usable = gazetteer.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return usable.groupBy(normalise_address(address).alias("geo_key")).agg(
+    return usable.groupBy(comparison_text(address).alias("geo_key")).agg(
         F.min(F.struct("latitude", "longitude")).alias("geo"),
         F.count(F.lit(1)).alias("candidates"),
     )
@@ -73,7 +68,7 @@ def geocode_lookup(
     key), so the row count never changes. A NULL address matches nothing.
     """
     index = gazetteer_index(gazetteer)
-    joined = df.join(index, normalise_address(address) == F.col("geo_key"), "left")
+    joined = df.join(index, comparison_text(address) == F.col("geo_key"), "left")
     extra = [F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates")] if with_candidates else []
     return joined.select(
         *[F.col(c) for c in df.columns],
@@ -103,7 +98,7 @@ def nearest_sites(
     # nothing is computed twice and a lost executor re-reads instead of recomputing
     checkpoint_dir(points.sparkSession)
     sites = sites.select("sid", "s_lat", "s_lon").checkpoint()
-    if not sites.limit(1).collect():
+    if not exists_where(sites, F.lit(True)):
         max_levels = 1
     settled_parts = []
     remaining = points.select("pid", "lat", "lon")
@@ -146,7 +141,7 @@ def nearest_sites(
             settled.select("pid", F.col("best.sid").alias("sid"), F.sqrt("best.d2").alias("distance"))
         )
         remaining = remaining.join(settled.select("pid"), "pid", "left_anti").checkpoint()
-        if last or not remaining.limit(1).collect():
+        if last or not exists_where(remaining, F.lit(True)):
             break
     out = settled_parts[0]
     for part in settled_parts[1:]:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from velolake.operators.quality import GateReport, Rules, enforce, evaluate
-from velolake.sources.tables import TableStore
+from velolake.operators.transforms import filter_batch
+from velolake.sources.tables import TableStore, delete_batch
 
 
 def promote(
@@ -26,9 +25,8 @@ def promote(
     """
     rows = store.read(silver)
     if batch is not None:
-        column, value = batch
-        rows = rows.where(F.col(column) == F.lit(value))
-    report = enforce(evaluate(rows, rules), gold)
+        rows = filter_batch(rows, *batch)
+    report = enforce(evaluate(rows, rules), gold if batch is None else f"{gold} {batch[1]}")
     if mode == "overwrite":
         store.overwrite(rows, gold)
     elif mode == "partition":
@@ -38,5 +36,5 @@ def promote(
     else:
         raise ValueError(f"unknown mode {mode!r}")
     if purge and batch is not None:
-        store.drop_partitions(silver, batch[0], [batch[1]])
+        delete_batch(store, silver, *batch)
     return report

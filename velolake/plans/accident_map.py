@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from velolake.functions.columns import to_double
 from velolake.plans import incidents as inc
 from velolake.session import checkpoint_dir, source_table
 
@@ -102,7 +103,7 @@ def hotspot_scores(silver: DataFrame, gazetteer: DataFrame, cell_degrees: float
     around = F.array(*[F.struct((F.col("cell_lat") + a).alias("cell_lat"), (F.col("cell_lon") + b).alias("cell_lon")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
     areas = city.select("accidents", F.inline(around)).groupBy(*key).agg(F.sum("accidents").alias("area_accidents"), F.count("*").alias("w"))
     whole = city.agg(F.count("*").alias("n"), F.avg("accidents").alias("m"), F.stddev_pop("accidents").alias("s"))  # one row
-    n, w = F.col("n").cast("double"), F.col("w").cast("double")
+    n, w = to_double("n"), to_double("w")
     spread: Column = F.when(n > 1, F.col("s") * F.sqrt((n * w - w * w) / F.nullif(n - 1, F.lit(0.0))))
     score = F.when(spread > 0, (F.col("area_accidents") - F.col("m") * w) / spread)
     return city.join(areas, key).join(F.broadcast(whole)).select(*key, "accidents", "area_accidents", score.alias("score"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,11 @@ MASTER_RULES = {
 }
 
 
+def _short(text: Column) -> Column:
+    """Long texts as their 64-character digest, so that counting distinct ones does not shuffle whole bodies."""
+    return F.when(F.length(text) >= 64, F.sha2(text, 256)).otherwise(text)
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_name, row_count, nulls, blanks, distinct_values."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -48,7 +53,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
             aggs.append(F.count_if(~c.rlike(r"\S")).alias(f"b{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
+        aggs.append(F.count_distinct(_short(c) if isinstance(field.dataType, T.StringType) else c).alias(f"d{i}"))
     summary = df.agg(*aggs)
     rows = []
     for i, field in enumerate(df.schema.fields):

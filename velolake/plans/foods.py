@@ -19,10 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import stamp_date
+from velolake.functions.columns import comparison_text, stamp_date
 from velolake.operators.joins import left_enrich
-from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
-from velolake.operators.transforms import explode_array, filter_any_of, filter_not_equal, flatten_struct
+from velolake.operators.publish import promote
+from velolake.operators.quality import GateFailed, GateReport, Rules
+from velolake.operators.transforms import explode_array, filter_any_of, filter_not_equal, flatten_struct, redistribute, rename_columns, row_count, union_all
 from velolake.session import run_label, source_table
 from velolake.sources.files import csv_multiline
 from velolake.sources.tables import TableStore
@@ -89,7 +90,7 @@ KJ_PER_KCAL = 4.184
 def explode_nutrients(foods: DataFrame) -> DataFrame:
     """One row per element of ``foodNutrients``; a NULL or empty array gives no row."""
     items = explode_array(foods, "foodNutrients", ["fdcId", "description", "publicationDate"])
-    named = items.withColumnsRenamed({"fdcId": "fdc_id", "description": "food_description", "publicationDate": "publication_date"})
+    named = rename_columns(items, {"fdcId": "fdc_id", "description": "food_description", "publicationDate": "publication_date", "item": "item"})
     fields = {
         "amount": "amount", "derivationCode": "derivation_code", "derivationDescription": "derivation_description",
         "name": "nutrient", "number": "nutrient_number", "unitName": "unit_name",
@@ -117,9 +118,7 @@ def branded_candidates(foods: DataFrame, branded: DataFrame, food: DataFrame) ->
 def publish_branded(store: TableStore, rows: DataFrame) -> GateReport:
     """Write silver; only if the written rows pass the gate is gold replaced."""
     store.overwrite(rows, BRANDED_SILVER)
-    report = enforce(evaluate(store.read(BRANDED_SILVER), BRANDED_RULES), BRANDED_GOLD)
-    store.overwrite(store.read(BRANDED_SILVER), BRANDED_GOLD)
-    return report
+    return promote(store, BRANDED_SILVER, BRANDED_GOLD, BRANDED_RULES)
 
 
 def bronze_load(
@@ -129,17 +128,19 @@ def bronze_load(
 
     ``manifest`` maps a table name to its file(s). Quoted cells may hold commas, doubled quotes
     and newlines. ``schemas`` declares the columns of a table; those of a table that it lacks are
-    inferred. Each table is replaced whole.
+    inferred. Each table is replaced whole. A file with newlines in its cells is read by one task, so its
+    rows are dealt out before they are written.
     Returns one row per table: table_name, row_count, column_count.
     """
     spark = store.spark
-    rows = []
+    report = [spark.createDataFrame([], "table_name string, row_count bigint, column_count int")]
     for name, path in manifest.items():
-        table = stamp_date(csv_multiline(spark, path, schemas.get(name)), "uploaded_date", day)
-        store.overwrite(table, f"{name}{suffix}")
+        rows = csv_multiline(spark, path, schemas.get(name))
+        dealt = redistribute(rows, keys=[f"`{column}`" for column in rows.columns])
+        store.overwrite(stamp_date(dealt, "uploaded_date", day), f"{name}{suffix}")
         written = store.read(f"{name}{suffix}")
-        rows.append((name, written.count(), len(written.columns)))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
+        report.append(row_count(written).select(F.lit(name).alias("table_name"), "row_count", F.lit(len(written.columns)).alias("column_count")))
+    return union_all(*report)
 
 
 def food_documents(flat: DataFrame, food: DataFrame, nutrient: DataFrame) -> DataFrame:
@@ -363,7 +364,7 @@ def top_protein_per_category(exploded: DataFrame, branded: DataFrame, k: int = 1
 def brand_owner_summary(branded: DataFrame) -> DataFrame:
     """Per owner (compared without case or outer spaces): foods, brands, categories, last change."""
     rows = branded.where(F.col("brand_owner").isNotNull())
-    return rows.groupBy(F.upper(F.trim("brand_owner")).alias("owner")).agg(
+    return rows.groupBy(comparison_text("brand_owner").alias("owner")).agg(
         F.count_distinct("fdc_id").alias("foods"),
         F.count_distinct("brand_name").alias("brands"),
         F.count_distinct("branded_food_category").alias("categories"),
@@ -451,7 +452,7 @@ def food_duplicate_groups(branded: DataFrame, min_terms: int = 3) -> DataFrame:
     Grows with the number of foods, unlike the pairs of ``food_near_duplicates``.
     """
     members = food_term_sets(branded, min_terms).select("fdc_id", "set_key")
-    owners = branded.select("fdc_id", F.upper(F.trim("brand_owner")).alias("owner")).distinct()
+    owners = branded.select("fdc_id", comparison_text("brand_owner").alias("owner")).distinct()
     groups = members.join(owners, "fdc_id").groupBy("set_key").agg(
         F.min("fdc_id").alias("group_id"),
         F.count_distinct("fdc_id").alias("group_size"),

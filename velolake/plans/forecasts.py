@@ -20,8 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import flag_text, to_instant, upper_text
-from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate
+from velolake.functions.columns import flag_text, stamp_time, to_instant, upper_text
+from velolake.operators.publish import promote
+from velolake.operators.quality import GateFailed, GateReport, Rules, evaluate
+from velolake.operators.transforms import derive_columns
 from velolake.session import checkpoint_dir, run_label, source_table
 from velolake.sources.payloads import (
     CALL_FIELDS,
@@ -172,7 +174,7 @@ def weekly_rows(triaged: DataFrame) -> DataFrame:
     ).distinct()
     docs = accepted(triaged, "forecast").join(reached, "url", "left_semi")
     latest = latest_documents(docs.select("url", "kind", "fetched_at", "body"))
-    return typed_periods(period_rows(latest)).withColumn("name", upper_text("name"))
+    return derive_columns(typed_periods(period_rows(latest)), {"name": upper_text("name")})
 
 
 def hourly_snapshot(triaged: DataFrame) -> DataFrame:
@@ -189,20 +191,17 @@ def weekly_snapshot(triaged: DataFrame) -> DataFrame:
 def publish_snapshot(store: TableStore, rows: DataFrame, silver: str, gold: str, rules: Rules) -> GateReport:
     """Write silver, gate the written rows, and replace gold only if every rule passes."""
     store.overwrite(rows, silver)
-    report = evaluate(store.read(silver), rules)
-    enforce(report, gold)
-    store.overwrite(store.read(silver), gold)
-    return report
+    return promote(store, silver, gold, rules)
 
 
 def forecast_refresh(store: TableStore, responses: DataFrame) -> DataFrame:
     """The whole forecast run; returns responses and parsed periods per (kind, outcome).
 
-    Triage is written once and every later step reads the written table, so each
+    Triage is written once, with the time of the run, and every later step reads the written table, so each
     response is parsed a bounded number of times. A snapshot whose gate fails leaves its
     gold table as it was; the other snapshot is still published.
     """
-    store.overwrite(triage(responses).drop("doc"), TRIAGE_TABLE)
+    store.overwrite(stamp_time(triage(responses).drop("doc"), "judged_at"), TRIAGE_TABLE)
     triaged = with_documents(store.read(TRIAGE_TABLE), F.col("body"))
     docs = accepted(triaged, "forecast", "hourly")
     store.overwrite(period_rows(docs), PERIODS_BRONZE)

@@ -17,8 +17,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import call_time, wall_clock_instant
+from velolake.functions.columns import call_time, to_double, wall_clock_instant
 from velolake.operators.joins import nearest_sites
+from velolake.operators.quality import exists_where
 from velolake.plans import forecasts as fc
 from velolake.plans import incidents as inc
 from velolake.session import checkpoint_dir, source_table
@@ -52,7 +53,7 @@ def accident_points(silver: DataFrame) -> DataFrame:
         .select("latitude", "longitude", "incident_number", inc.DAY)
         .distinct()
     )
-    return points.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).cast("double").alias("w"))
+    return points.groupBy("latitude", "longitude").agg(to_double(F.count(F.lit(1))).alias("w"))
 
 
 def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed: int = 7) -> DataFrame:
@@ -94,9 +95,7 @@ def accident_clusters(silver: DataFrame, k: int = 12, max_rounds: int = 50, seed
             moved = list(centres)
             for r in step:
                 moved[r["c"]] = (float(r["lat"]), float(r["lon"]))
-            changed = (
-                weighted.where(nearest(lat, lon, centres) != nearest(lat, lon, moved)).limit(1).count() > 0
-            )
+            changed = exists_where(weighted, nearest(lat, lon, centres) != nearest(lat, lon, moved))
             centres = moved
             if not changed:
                 break

@@ -22,9 +22,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import build_address, call_time
-from velolake.operators.joins import geocode_lookup, gazetteer_index, normalise_address
-from velolake.operators.quality import GateFailed, GateReport, Rules, enforce, evaluate, report_by_group
+from velolake.functions.columns import build_address, call_time, comparison_text
+from velolake.operators.joins import gazetteer_index, geocode_lookup
+from velolake.operators.publish import promote
+from velolake.operators.quality import GateFailed, GateReport, Rules, report_by_group
 from velolake.operators.transforms import distinct_rows, filter_batch, filter_like, mask_when_missing, select_columns
 from velolake.session import run_label, source_table
 from velolake.sources.tables import TableStore
@@ -116,13 +117,6 @@ def build_silver(store: TableStore, day) -> DataFrame:
     return filter_batch(store.read(SILVER), DAY, day)
 
 
-def check_day(store: TableStore, day) -> GateReport:
-    """Evaluate the gate on silver day D (the already written rows)."""
-    if not store.exists(SILVER):
-        raise ValueError(f"no silver table in {store.database}")
-    return evaluate(filter_batch(store.read(SILVER), DAY, day), GATE)
-
-
 def publish_day(store: TableStore, day) -> GateReport:
     """Gate silver day D; only if every rule passes, replace gold day D and purge silver D.
 
@@ -130,10 +124,7 @@ def publish_day(store: TableStore, day) -> GateReport:
     gold write succeeded, so a failed run can always be retried. Raises ``GateFailed``
     naming every failed rule; then neither table changes.
     """
-    report = enforce(check_day(store, day), f"{GOLD} {day}")
-    store.replace_partition(filter_batch(store.read(SILVER), DAY, day), GOLD, DAY, day)
-    store.drop_partitions(SILVER, DAY, [day])
-    return report
+    return promote(store, SILVER, GOLD, GATE, mode="partition", batch=(DAY, day), purge=True)
 
 
 def daily_refresh(store: TableStore, calls: DataFrame, gazetteer: DataFrame, day, city: str = CITY) -> GateReport:
@@ -331,7 +322,7 @@ def geocode_misses(bronze: DataFrame, pattern: str = ACCIDENT_PATTERN) -> DataFr
         & F.col("latitude").isNull()
     )
     return (
-        misses.groupBy(normalise_address("address").alias("address"))
+        misses.groupBy(comparison_text("address").alias("address"))
         .agg(
             F.count(F.lit(1)).alias("calls"),
             F.count_distinct("incident_number").alias("incidents"),
@@ -355,7 +346,7 @@ def incident_geocode(calls: DataFrame, gazetteer: DataFrame, city: str = CITY) -
         .agg(F.count(F.lit(1)).alias("calls"))
     )
     index = gazetteer_index(gazetteer)
-    joined = addresses.join(index, normalise_address("address") == F.col("geo_key"), "left")
+    joined = addresses.join(index, comparison_text("address") == F.col("geo_key"), "left")
     return joined.select(
         "address",
         F.col("geo.latitude").alias("latitude"),
@@ -369,7 +360,7 @@ def gazetteer_conflicts(gazetteer: DataFrame) -> DataFrame:
     """Normalised addresses with more than one distinct usable coordinate pair."""
     usable = gazetteer.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return (
-        usable.groupBy(normalise_address("address").alias("address"))
+        usable.groupBy(comparison_text("address").alias("address"))
         .agg(
             F.count_distinct("latitude", "longitude").alias("pairs"),
             F.count(F.lit(1)).alias("usable_rows"),
@@ -481,7 +472,7 @@ def repeat_accident_locations(calls: DataFrame, min_days: int = 3, pattern: str
         & F.col("location").isNotNull()
     )
     return (
-        rows.groupBy("block", F.upper(F.trim("location")).alias("location"))
+        rows.groupBy("block", comparison_text("location").alias("location"))
         .agg(
             F.count_distinct("load_date").alias("accident_days"),
             F.count_distinct("incident_number").alias("incidents"),

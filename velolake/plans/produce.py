@@ -21,12 +21,12 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from velolake.functions.columns import map_values, text_before, try_double
+from velolake.functions.columns import map_values, split_pair, stamp_date, text_before, try_double
 from velolake.operators.quality import GateFailed, GateReport, Rules, evaluate
 from velolake.operators.transforms import filter_batch, union_all, unpivot_measures
 from velolake.session import run_label, source_table
 from velolake.sources.files import csv_typed
-from velolake.sources.tables import TableStore
+from velolake.sources.tables import TableStore, delete_batch
 
 # The 20 measure columns of a produce file, in file order.
 MEASURES = (
@@ -135,7 +135,7 @@ def publish_produce(store: TableStore, files: dict[str, DataFrame], day) -> dict
     reports: dict[str, GateReport] = {}
     for kind, rows in files.items():
         bronze, silver, _ = TABLES[kind]
-        store.replace_partition(rows.withColumn(DAY, F.lit(day).cast("date")), bronze, DAY, day)
+        store.replace_partition(stamp_date(rows, DAY, day), bronze, DAY, day)
         typed = filter_batch(store.read(bronze), DAY, day)
         store.replace_partition(nutrient_rows(typed, kind, day), silver, DAY, day)
         reports[kind] = evaluate(filter_batch(store.read(silver), DAY, day), RULES)
@@ -148,7 +148,7 @@ def publish_produce(store: TableStore, files: dict[str, DataFrame], day) -> dict
         store.overwrite(rows, TABLES[kind][2])
     store.overwrite(union_all(*[store.read(TABLES[k][2]) for k in checked]), COMBINED_GOLD)
     for kind in checked:
-        store.drop_partitions(TABLES[kind][1], DAY, [day])
+        delete_batch(store, TABLES[kind][1], DAY, day)
     return reports
 
 
@@ -168,7 +168,7 @@ def read_produce_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def load_produce_bronze(store: TableStore, typed: DataFrame, day) -> None:
     """Write each kind's typed rows to its bronze table, stamped with the load day."""
     for kind, (bronze, _, _) in TABLES.items():
-        rows = typed.where(F.col("kind") == kind).drop("kind").withColumn(DAY, F.lit(day).cast("date"))
+        rows = stamp_date(typed.where(F.col("kind") == kind).drop("kind"), DAY, day)
         store.replace_partition(rows, bronze, DAY, day)
 
 
@@ -201,10 +201,8 @@ def top_nutrient(silver: DataFrame, k: int = 5) -> DataFrame:
 
 def energy_check(produce: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows whose energy text is not two numbers joined by ``/``, or whose parts disagree."""
-    parts = F.split(F.col("energy_kcal_kj"), "/")
-    kcal = try_double(F.get(parts, 0))
-    kj = try_double(F.get(parts, 1))
-    readable = (F.size(parts) == 2) & kcal.isNotNull() & kj.isNotNull()
+    kcal, kj = (try_double(part) for part in split_pair("energy_kcal_kj"))
+    readable = (F.regexp_count("energy_kcal_kj", F.lit("/")) == 1) & kcal.isNotNull() & kj.isNotNull()
     staged = produce.select(
         "kind", "name", "energy_kcal_kj", kcal.alias("kcal"), kj.alias("kj"),
         F.coalesce(readable, F.lit(False)).alias("_readable"),

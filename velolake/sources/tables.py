@@ -76,8 +76,7 @@ class TableStore:
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Scan a table, whole or projected; the projection reaches the Parquet reader."""
         self._finish_swap(name)
-        df = self.spark.table(self.qualified(name))
-        return df.select(*columns) if columns else df
+        return table_scan(self.spark, self.qualified(name), columns)
 
     def columns(self, name: str) -> list[str]:
         return self.spark.table(self.qualified(name)).columns
@@ -122,7 +121,7 @@ class TableStore:
         """
         self._ensure_partitioned(df, name, column)
         rows = df.drop(column) if column in df.columns else df
-        if not rows.limit(1).collect():
+        if rows.isEmpty():
             self.drop_partitions(name, column, [value])
             return
         self.replace_partitions(rows.withColumn(column, F.lit(value)), name, column)
@@ -158,13 +157,6 @@ class TableStore:
         finally:
             session.catalog.dropTempView(view)
 
-    def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Plain append, creating the table on first use (no de-duplication)."""
-        writer = df.write.mode("append").format("parquet")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
-
     def drop_partitions(self, name: str, column: str, values: Iterable) -> None:
         """Delete the rows of the given batch dates; nothing happens for a missing table."""
         values = list(values)
