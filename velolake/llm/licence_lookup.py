@@ -44,13 +44,13 @@ def known_licences(spark: SparkSession, texts: dict[str, list[str]] = LICENCE_TE
 def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """One row per doc_id: ``text_licence`` if the whole text is a known one, and ``notices``, the licences its lines name.
 
-    ``known`` holds one small row per licence text and is broadcast. Texts without any match, NULL and
+    ``known`` holds one small row per licence text; Spark broadcasts it as long as it is small. Texts without any match, NULL and
     empty ones have a NULL licence and no notices. Rows that share a doc_id are taken together.
     """
     signal = docs.where(F.col("text").rlike(SIGNAL_WORDS))
     lines = F.transform(F.filter(F.split("text", "\n"), lambda line: line.rlike(SIGNAL_WORDS)), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("unit")))
     units = signal.select("doc_id", F.inline(F.concat(F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("unit"))), lines)))
-    matches = units.select("doc_id", "whole", F.sha2(canonical_licence(F.col("unit")), 256).alias("digest")).join(F.broadcast(known), "digest")
+    matches = units.select("doc_id", "whole", F.sha2(canonical_licence(F.col("unit")), 256).alias("digest")).join(known, "digest")
     found = matches.groupBy(F.col("doc_id").alias("_id")).agg(
         F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"), F.sort_array(F.collect_set("licence")).alias("notices")
     )

@@ -30,6 +30,16 @@ CONDITIONS_BSD = (
     "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
     "following disclaimer in the documentation and/or other materials provided with the distribution.\n"
 )
+UNLICENSE = (
+    "This is free and unencumbered software released into the public domain.\n\n"
+    "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or "
+    "as a compiled binary, for any purpose, commercial or non-commercial, and by any means.\n\n"
+    "In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright "
+    "interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the "
+    "detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of "
+    "all present and future rights to this software under copyright law.\n\n"
+    + WARRANTY_MIT.replace("AUTHORS OR COPYRIGHT HOLDERS", "AUTHORS")
+)
 
 LICENCE_TEXTS = {
     "MIT": [
@@ -57,6 +67,35 @@ LICENCE_TEXTS = {
         "contributors may be used to endorse or promote products derived from this software without specific prior written "
         "permission.\n" + WARRANTY_BSD,
     ],
+    "Zlib": [
+        "zlib License\n\nThis software is provided 'as-is', without any express or implied warranty. In no event will the "
+        "authors be held liable for any damages arising from the use of this software.\n\n"
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to "
+        "alter it and redistribute it freely, subject to the following restrictions:\n\n"
+        "1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. "
+        "If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is "
+        "not required.\n"
+        "2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original "
+        "software.\n"
+        "3. This notice may not be removed or altered from any source distribution.",
+    ],
+    "BSL-1.0": [
+        "Boost Software License - Version 1.0 - August 17th, 2003\n\nPermission is hereby granted, free of charge, to any "
+        "person or organization obtaining a copy of the software and accompanying documentation covered by this license (the "
+        "\"Software\") to use, reproduce, display, distribute, execute, and transmit the Software, and to prepare derivative "
+        "works of the Software, and to permit third-parties to whom the Software is furnished to do so, all subject to the "
+        "following:\n\n"
+        "The copyright notices in the Software and this entire statement, including the above license grant, this restriction "
+        "and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all "
+        "derivative works of the Software, unless such copies or derivative works are solely in the form of "
+        "machine-executable object code generated by a source language processor.\n\n"
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL "
+        "THE COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN "
+        "CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN "
+        "THE SOFTWARE.",
+    ],
+    "Unlicense": [f"The Unlicense\n\n{UNLICENSE}\n\nFor more information, please refer to <{address}>" for address in ("https://unlicense.org", "http://unlicense.org")],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
     "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
