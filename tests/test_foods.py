@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,30 @@ def test_pairs_of_a_common_ingredient_list_are_complete(spark):
     assert sorted(got) == [(a, b) for a in range(65) for b in range(a + 1, 65)]
 
 
+def test_near_ingredient_sets_are_complete_and_never_shuffled(spark):
+    # made-up ingredient lists: copies and near copies of 3 to 60 terms, some of them shared by many foods
+    pick = random.Random(5)
+    lists = []
+    for size in (3, 8, 9, 10, 11, 18, 19, 20, 21, 28, 29, 37, 38, 40, 57, 60):
+        terms = {f"T{n}" for n in pick.sample(range(200), size)}
+        near = [terms, terms, *[terms - set(pick.sample(sorted(terms), min(k, size))) for k in (1, 1, 1, 2, 2, 3, 4)], terms | {"X"}, terms | {"X", "Y"}]
+        near += [set(pick.sample(sorted(terms), size - k)) | {f"N{j}" for j in range(k)} for k in (1, 2, 3)]
+        lists += near + [terms] * (4 if size % 2 else 0)
+    lists = [terms for terms in lists if len(terms) >= 3]
+    branded = spark.createDataFrame([(k, ", ".join(sorted(terms))) for k, terms in enumerate(lists)], "fdc_id long, ingredients string")
+    expected = {
+        (a, b): len(x & y) / len(x | y)
+        for a, x in enumerate(lists) for b, y in enumerate(lists) if a < b and len(x & y) / len(x | y) >= 0.9
+    }
+    for block_foods in (3, 1000):
+        rows = fd.food_near_duplicates(branded, block_foods=block_foods).collect()
+        assert len(rows) == len(expected) and {(r[0], r[1]): r[2] for r in rows} == expected
+
+    sets = spark.createDataFrame([(1, [1], [7, 8, 9])], "set_id long, foods array<long>, term_hashes array<long>")
+    plan = fd._near_sets(sets, sets, 0.9)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange")  # keys are shuffled, pairs are not
+
+
 def test_ranks_are_exact_across_slices(spark):
     # made-up amounts: one group with many distinct values, one with a single value
     values = [("a", float(i * i % 997)) for i in range(3000)] + [(None, 2.0)] * 5

@@ -156,7 +156,7 @@ def test_jobs_run_without_python_udfs(spark, small_dir):
     for job in (incidents.run_incident_hotspots, forecasts.run_forecast_compare, foods.run_category_nutrient_stats):
         plan = _plan(job(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # near-duplicate search computes MinHash minima in one vectorised (Arrow) step only
+    # near-duplicate search computes the keys of ingredient sets in one vectorised (Arrow) step only
     plan = _plan(foods.run_food_near_duplicates(spark, small_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
 

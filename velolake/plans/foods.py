@@ -15,16 +15,16 @@ foodNutrients array<struct>``), the food master rows and the brand rows.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velolake.functions.columns import comparison_text, stamp_date
 from velolake.operators.joins import left_enrich
 from velolake.operators.publish import promote
-from velolake.operators.quality import GateFailed, GateReport, Rules
+from velolake.operators.quality import GateFailed, GateReport, Rules, exists_where
 from velolake.operators.transforms import explode_array, filter_any_of, filter_not_equal, flatten_struct, redistribute, rename_columns, row_count, union_all
-from velolake.session import run_label, source_table
+from velolake.session import checkpoint_dir, run_label, source_table
 from velolake.sources.files import csv_multiline
 from velolake.sources.tables import TableStore
 
@@ -401,38 +401,51 @@ def ingredient_term_counts(branded: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "foods")
 
 
-def minhash_band_ids(bands: int, rows_per_band: int, seed: int = 17):
-    """A vectorised UDF: array of term hashes -> ``bands`` band ids.
+def near_set_keys(threshold: float):
+    """A vectorised UDF: distinct term hashes of a set -> keys of which near sets share at least one.
 
-    Each of the ``bands * rows_per_band`` hash functions is a 64-bit finaliser (xor-shift
-    and multiply) applied to the term hash plus a per-function offset; a band id hashes
-    the band's minimum values. Everything the UDF needs is defined inside it, so it ships
-    to Python workers without the package installed there.
+    A set of n terms and a smaller one with Jaccard similarity >= ``threshold`` differ in at most
+    n / (threshold / (1 - threshold) + 1/2) terms. The terms are dealt by hash into half as many parts, plus
+    one, so in some part the two differ by one term at most. Each part gives the digest of its terms, and
+    those of its terms without each single one (``cut``). The smaller set may need the number of parts of the
+    larger one, so a set near the next number gives keys for both; ``own`` marks those of its own number.
+    Everything the UDF needs is defined inside it, so it ships to Python workers without the package.
     """
-
-    def mix(z):
-        z = z ^ (z >> np.uint64(30))
-        z = z * np.uint64(0xBF58476D1CE4E5B9)
-        z = z ^ (z >> np.uint64(27))
-        z = z * np.uint64(0x94D049BB133111EB)
-        return z ^ (z >> np.uint64(31))
-
-    with np.errstate(over="ignore"):
-        offsets = mix(np.arange(1, bands * rows_per_band + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15 + seed))
-        weights = mix(np.arange(1, rows_per_band + 1, dtype=np.uint64) + np.uint64(seed))
-
-    def signature(hashes):
-        h = np.asarray(hashes, dtype=np.int64).view(np.uint64)
-        with np.errstate(over="ignore"):
-            mins = mix(h[:, None] + offsets[None, :]).min(axis=0).reshape(bands, rows_per_band)
-            ids = mix((mins * weights[None, :]).sum(axis=1, dtype=np.uint64))
-        return ids.view(np.int64).tolist()
-
-    @F.pandas_udf("array<bigint>")
-    def band_ids(term_hashes: pd.Series) -> pd.Series:
-        return term_hashes.map(signature)
-
-    return band_ids
+    per_difference, margin = threshold / (1 - threshold) + 0.5, 1e-9
+
+    def number_of_parts(sizes):
+        return np.floor(sizes / per_difference + margin).astype(np.int64) // 2 + 1
+
+    @F.arrow_udf("array<struct<parts:int,part:int,digest:bigint,cut:boolean,own:boolean>>")
+    def keys(term_hashes: pa.Array) -> pa.Array:
+        sizes = np.diff(term_hashes.offsets.to_numpy())
+        hashes, owner = term_hashes.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        least, most = number_of_parts(sizes), number_of_parts(np.floor(sizes / threshold + margin))
+        found = []
+        for parts in range(least.min(initial=1), most.max(initial=0) + 1):
+            wanted = (least <= parts) & (parts <= most)
+            terms = wanted[owner]
+            cell = owner[terms] * parts + hashes[terms] % parts
+            digests = np.zeros(len(sizes) * parts, np.int64)
+            np.bitwise_xor.at(digests, cell, hashes[terms])
+            whole = np.flatnonzero(np.repeat(wanted, parts))
+            # in a single part, a set without one term is near the whole set only if that has enough terms
+            single = np.ones(len(cell), bool) if parts > 1 else (sizes - 1 >= threshold * sizes - margin)[owner[terms]]
+            cells = np.concatenate([whole, cell[single]])
+            digest = np.concatenate([digests[whole], (digests[cell] ^ hashes[terms])[single]])
+            found.append((cells // parts, np.full(len(cells), parts), cells % parts, digest, np.arange(len(cells)) >= len(whole)))
+        if not found:
+            return pa.array([[]] * len(sizes), keys_type)
+        of, parts, part, digest, cut = (np.concatenate(column) for column in zip(*found))
+        order = np.argsort(of, kind="stable")
+        columns = [parts.astype(np.int32), part.astype(np.int32), digest, cut, parts == least[of]]
+        rows = pa.StructArray.from_arrays([pa.array(column[order]) for column in columns], fields=list(keys_type.value_type))
+        until = np.append(0, np.cumsum(np.bincount(of, minlength=len(sizes)))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(until), rows)
+
+    named = {"parts": pa.int32(), "part": pa.int32(), "digest": pa.int64(), "cut": pa.bool_(), "own": pa.bool_()}
+    keys_type = pa.list_(pa.struct(list(named.items())))
+    return keys
 
 
 def food_term_sets(branded: DataFrame, min_terms: int = 3) -> DataFrame:
@@ -484,53 +497,63 @@ def _food_pairs(links: DataFrame, members: DataFrame, block_foods: int = 1000) -
     )
 
 
-def food_near_duplicates(
-    branded: DataFrame, threshold: float = 0.9, bands: int = 25, rows_per_band: int = 10, min_terms: int = 3
-) -> DataFrame:
-    """Pairs of foods whose ingredient term sets have Jaccard similarity >= ``threshold``.
-
-    Identical term sets are grouped first (their members pair at similarity 1.0). Distinct
-    sets are compared through MinHash banding: sets sharing any band become candidates,
-    and every candidate's exact Jaccard similarity is computed from the term arrays, so
-    no false pair is returned. With 25 bands of 10 hashes a pair at 0.95 is missed with
-    probability about 1e-10 and a pair at 0.9 about 2e-5, while a pair at 0.4 becomes a
-    candidate with probability about 0.003; this keeps candidates near the output size
-    even when vocabularies are small and sets overlap heavily. Two sets can only reach
-    the threshold if the smaller holds at least ``threshold`` times the larger's terms,
-    so the band join also requires that size ratio. Term hashing, grouping, the band join
-    and the exact scoring are Spark operators; only the MinHash minima are computed by a
-    vectorised numpy helper, one set per row.
+def _near_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different sets (set_id, foods, term_hashes) with similarity >= ``threshold``, each once.
+
+    A set of ``left`` meets a set of ``right`` that has the same terms in some part, or one more. With both
+    frames the same, these are all near pairs. Returns ka, kb, foods_a, foods_b, similarity.
     """
-    sets = food_term_sets(branded, min_terms)
-    distinct_sets = sets.groupBy("set_key").agg(F.first("terms").alias("terms"))
-
-    band_ids = minhash_band_ids(bands, rows_per_band)
-    banded = distinct_sets.select(
-        "set_key",
-        F.size("terms").alias("n"),
-        F.posexplode(band_ids(F.transform("terms", lambda t: F.xxhash64(t)))).alias("band", "bucket"),
-    )
-    a, b = banded.alias("a"), banded.alias("b")
-    candidates = (
-        a.join(
-            b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.bucket") == F.col("b.bucket"))
-            & (F.col("a.set_key") < F.col("b.set_key"))
-            & (F.least("a.n", "b.n") >= F.lit(threshold) * F.greatest("a.n", "b.n")),
+    def keyed(sets: DataFrame, name: str) -> DataFrame:
+        rows = sets.select("*", F.inline(near_set_keys(threshold)("term_hashes")))
+        hashes = F.when(F.col("parts") > 1, F.col("term_hashes"))  # a single part needs no further look
+        columns = {"k": "set_id", "foods_": "foods", "cut_": "cut", "own_": "own"}
+        return rows.select(
+            "parts", "part", "digest", F.size("term_hashes").alias(f"n_{name}"), hashes.alias(f"terms_{name}"),
+            *[F.col(column).alias(f"{prefix}{name}") for prefix, column in columns.items()],
         )
-        .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
-        .distinct()
+
+    met = keyed(left, "a").where("NOT cut_a").join(keyed(right, "b"), ["parts", "part", "digest"]).where(
+        "ka <> kb AND (own_a OR own_b) AND (cut_b OR ka < kb)"
     )
-    ta = distinct_sets.select(F.col("set_key").alias("ka"), F.col("terms").alias("ta"))
-    tb = distinct_sets.select(F.col("set_key").alias("kb"), F.col("terms").alias("tb"))
-    scored = candidates.join(ta, "ka").join(tb, "kb").select(
-        "ka",
-        "kb",
-        (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("similarity"),
+    common = F.size(F.array_intersect("terms_a", "terms_b"))
+    scored = met.withColumn(
+        "similarity", F.when(F.col("parts") == 1, F.col("n_a") / F.col("n_b")).otherwise(common / (F.col("n_a") + F.col("n_b") - common))
     ).where(F.col("similarity") >= threshold)
-    same = distinct_sets.select(F.col("set_key").alias("ka"), F.col("set_key").alias("kb"), F.lit(1.0).alias("similarity"))
-    pairs = _food_pairs(scored.unionByName(same), sets.select("set_key", "fdc_id"))
+    # a pair that also meets in an earlier part counts there
+    differing = "concat(array_except(terms_a, terms_b), array_except(terms_b, terms_a))"
+    earlier = f"exists(sequence(0, part), q -> q < part AND size(filter({differing}, h -> pmod(h, parts) = q)) <= 1)"
+    return scored.where(f"part = 0 OR NOT {earlier}").select("ka", "kb", "foods_a", "foods_b", "similarity")
+
+
+def food_near_duplicates(branded: DataFrame, threshold: float = 0.9, min_terms: int = 3, block_foods: int = 1000) -> DataFrame:
+    """Pairs of foods whose ingredient term sets have Jaccard similarity >= ``threshold``; none is missed.
+
+    Identical term sets are grouped first (their members pair at similarity 1.0). Distinct sets meet through
+    keys that near sets must share (``near_set_keys``). For sets of up to 18 terms at 0.9 every meeting is a
+    result; larger ones are compared term by term where they meet. The foods of a set travel with its keys,
+    so that pairs, which can outgrow the input by far, are made in the join itself and are never shuffled.
+    Only sets of more than ``block_foods`` foods are paired afterwards, by blocks.
+    """
+    sets = food_term_sets(branded, min_terms)
+    checkpoint_dir(branded.sparkSession)
+    members = sets.select("set_key", "fdc_id")
+    common = members.groupBy("set_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_foods)
+    groups = sets.join(common, "set_key", "left").groupBy("set_key").agg(
+        F.first(F.transform("terms", lambda term: F.xxhash64(term))).alias("term_hashes"),
+        F.min("fdc_id").alias("set_id"),
+        F.collect_list(F.when(F.col("_n").isNull(), F.col("fdc_id"))).alias("foods"),  # empty for a common set
+        F.count(F.lit(1)).alias("n_foods"),
+    ).checkpoint()
+    few, many = groups.where("size(foods) > 0"), groups.where("size(foods) = 0")
+    near = _near_sets(few, few, threshold).select("foods_b", "similarity", F.explode("foods_a").alias("x"))
+    near = near.select("x", F.explode("foods_b").alias("y"), "similarity")
+
+    links = groups.where("n_foods > 1").select(F.col("set_id").alias("ka"), F.col("set_id").alias("kb"), F.lit(1.0).alias("similarity"))
+    if exists_where(many, F.lit(True)):
+        for one, other in ((many, groups), (few, many)):
+            links = links.unionByName(_near_sets(one, other, threshold).select("ka", "kb", "similarity"))
+    keyed = members.join(groups.select("set_key", "set_id"), "set_key").select(F.col("set_id").alias("set_key"), "fdc_id")
+    pairs = near.unionByName(_food_pairs(links, keyed, block_foods))
     return pairs.select(
         F.least("x", "y").alias("fdc_id_a"), F.greatest("x", "y").alias("fdc_id_b"), "similarity"
     )
