@@ -161,6 +161,12 @@ def test_jobs_run_without_python_udfs(spark, small_dir):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" in plan
 
 
+def test_repeated_nutrient_rows_are_told_without_holding_their_texts(spark, small_dir):
+    plan = foods.run_category_nutrient_stats(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line.split("], [")[0] for line in plan.splitlines() if "Aggregate [" in line]
+    assert grouped and not any("ingredients" in keys for keys in grouped)
+
+
 def test_accident_filter_reaches_the_parquet_scan(spark, small_dir):
     calls = source_table(spark, small_dir, "police_calls")
     plan = _plan(tf.filter_like(calls, "nature_of_call", "%Accident%").select("incident_number"))

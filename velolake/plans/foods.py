@@ -266,9 +266,15 @@ def macro_energy_check(exploded: DataFrame) -> DataFrame:
 
 
 def category_nutrient_stats(candidates: DataFrame) -> DataFrame:
-    """Per brand category, nutrient and unit: foods, count, mean, min, max, lower median."""
-    rows = candidates.dropDuplicates()
+    """Per brand category, nutrient and unit: foods, count, mean, min, max, lower median.
+
+    Repeated rows are told by a digest of their texts, so that no task holds whole ingredient lists.
+    """
     keys = ["branded_food_category", "nutrient", "unit_name"]
+    used = ["fdc_id", *keys, "nutrient_amount"]
+    # each text with its length, so that different columns never read the same
+    texts = [F.coalesce(F.concat(F.length(c), F.lit(":"), c), F.lit("-")) for c in candidates.columns if c not in used]
+    rows = candidates.select(*used, F.unhex(F.sha2(F.concat(*texts), 256)).alias("_texts")).dropDuplicates()
     stats = rows.groupBy(*keys).agg(
         F.count_distinct("fdc_id").alias("foods"),
         F.count("nutrient_amount").alias("n"),
