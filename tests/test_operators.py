@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from velolake.functions import columns as fn
 from velolake.operators import joins, quality, transforms as tf
 from velolake.operators.publish import promote
-from velolake.plans import foods, forecasts, incidents
+from velolake.plans import feed_quality, foods, forecasts, incidents
 from velolake.session import source_table
 from velolake.sources.tables import TableStore, delete_batch
 
@@ -167,6 +167,14 @@ def test_repeated_nutrient_rows_are_told_without_holding_their_texts(spark, smal
     assert grouped and not any("ingredients" in keys for keys in grouped)
 
 
+def test_column_profile_counts_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([("a", 1), (" " * 70, 1), (None, None), ("a", 2)], "t string, n int")
+    profile = feed_quality.column_profile(rows, "made_up")
+    assert [tuple(r)[1:] for r in profile.collect()] == [("t", 4, 1, 1, 2), ("n", 4, 1, 0, 2)]
+    assert "Expand" not in _plan(profile)  # which would hold all columns in every row
+    assert [r["row_count"] for r in feed_quality.column_profile(rows.limit(0), "made_up").collect()] == [0, 0]
+
+
 def test_accident_filter_reaches_the_parquet_scan(spark, small_dir):
     calls = source_table(spark, small_dir, "police_calls")
     plan = _plan(tf.filter_like(calls, "nature_of_call", "%Accident%").select("incident_number"))

@@ -1,8 +1,8 @@
 """Feed-quality reports over the raw tables: a per-column profile and the reusable gate.
 
-``column_profile`` runs one aggregate per table (row count, NULLs, blank text and exact
-distinct counts for every column) and turns its single row into one row per column, so
-the driver never sees more than the report.
+``column_profile`` counts the rows of each distinct value, one column at a time, and adds
+up row count, NULLs, blank text and distinct values from these counts. A task holds values
+of a single column, and the driver never sees more than the report.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from velolake.operators.quality import Rules, evaluate
+from velolake.operators.transforms import union_all
 from velolake.session import source_table
 
 # The raw tables whose columns are profiled.
@@ -47,28 +48,22 @@ def _short(text: Column) -> Column:
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_name, row_count, nulls, blanks, distinct_values."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(~c.rlike(r"\S")).alias(f"b{i}"))
-        aggs.append(F.count_distinct(_short(c) if isinstance(field.dataType, T.StringType) else c).alias(f"d{i}"))
-    summary = df.agg(*aggs)
-    rows = []
-    for i, field in enumerate(df.schema.fields):
-        blanks = F.col(f"b{i}") if isinstance(field.dataType, T.StringType) else F.lit(0)
-        rows.append(
-            F.struct(
-                F.lit(table_name).alias("table_name"),
-                F.lit(field.name).alias("column_name"),
-                F.col("__rows").cast("long").alias("row_count"),
-                F.col(f"n{i}").cast("long").alias("nulls"),
-                blanks.cast("long").alias("blanks"),
-                F.col(f"d{i}").cast("long").alias("distinct_values"),
-            )
-        )
-    return summary.select(F.inline(F.array(*rows)))
+    return union_all(*[_profile(df, field, table_name) for field in df.schema.fields])
+
+
+def _profile(df: DataFrame, field: T.StructField, table_name: str) -> DataFrame:
+    value, is_text = F.col(f"`{field.name}`"), isinstance(field.dataType, T.StringType)
+    blank = F.coalesce(~value.rlike(r"\S"), F.lit(False)) if is_text else F.lit(False)
+    values = df.select((_short(value) if is_text else value).alias("value"), blank.alias("blank"))
+    counted = values.groupBy("value", "blank").agg(F.count(F.lit(1)).alias("n"))
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+
+    return counted.agg(
+        rows_where(F.lit(True)).alias("row_count"), rows_where(F.col("value").isNull()).alias("nulls"),
+        rows_where(F.col("blank")).alias("blanks"), F.count("value").alias("distinct_values"),
+    ).select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), "row_count", "nulls", "blanks", "distinct_values")
 
 
 def table_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
