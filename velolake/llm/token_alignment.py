@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 
 from velolake.llm.saved import stored
 from velolake.llm.text_arrays import row_chunks
+from velolake.session import session_setting
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 500_000
+BATCH_ROWS = 1000
 REMEMBERED_WORDS = 150_000
 SCORED_ROWS = 250
 LANE_TOKENS = 1024
@@ -279,8 +281,10 @@ def run_token_alignment(spark: SparkSession, source_dir: str, tokenizer_dir: str
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     aligned = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    kept = stored(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"))
     n_links = F.size("links").cast("long")
-    return score_links(kept).select(
-        F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256",
-    )
+    # rows with whole texts or all their links are large: fewer at once keep the workers small
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS)):
+        kept = stored(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"))
+        return stored(score_links(kept).select(
+            F.col("doc_id").cast("long").alias("doc_id"), "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256",
+        ))
