@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from velolake.operators.quality import GateFailed
 from velolake.plans import forecasts as fc
 from velolake.plans import forecasts_sql as sql
+from velolake.sources.payloads import accepted, triage
 from velolake.sources.tables import TableStore
 
 from oracle import assert_matches, duck_rows
@@ -179,3 +180,11 @@ def test_ride_window_joins_touching_periods_and_ends_at_gaps(spark):
     hourly = spark.createDataFrame(rows, "url string, start_time timestamp, end_time timestamp, is_daytime string, temperature int, wind_speed string, short_forecast string")
     got = [(r.window_start.hour, r.window_end.hour, r.hours, r.min_temp, r.max_temp) for r in fc.ride_windows(hourly).orderBy("window_start").collect()]
     assert got == [(8, 13, 5.0, 50, 70), (14, 15, 1.0, None, None)]
+
+
+def test_a_response_is_parsed_once(spark):
+    made_up = [("https://api.example/gridpoints/X/1,1/forecast/hourly", 200, '{"properties": {"periods": [{"number": 1}]}}', None)]
+    responses = spark.createDataFrame(made_up, "url string, status int, body string, fetched_at timestamp")
+    periods = fc.period_rows(accepted(triage(responses), "hourly"))
+    assert [row["number"] for row in periods.collect()] == [1]
+    assert periods._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1

@@ -108,7 +108,9 @@ def with_documents(rows: DataFrame, text: Column) -> DataFrame:
     with session_setting(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
         staged = rows.withColumns({"_boxed": boxed, "_check": check})
     complete = F.try_variant_get("_boxed", "$[1]", "bigint") == F.col("_check")
-    return staged.withColumn("doc", F.when(complete, F.try_variant_get("_boxed", "$[0]", "variant"))).drop("_boxed", "_check")
+    doc = F.when(complete, F.try_variant_get("_boxed", "$[0]", "variant"))
+    # exploded, so that Spark doesn't parse the text again for each condition on the document
+    return staged.select(*rows.columns, F.explode(F.array(doc)).alias("doc"))
 
 
 def triage(responses: DataFrame, keep_document: bool = True) -> DataFrame:

@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from velolake.operators.transforms import redistribute
 from velolake.plans import forecasts as fc
 from velolake.session import session_setting
 from velolake.sources.payloads import accepted, triage, with_documents
@@ -56,25 +58,25 @@ class RideAlerts(StatefulProcessor):
     """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.fetches = handle.getListState("fetches", "start_us long, fetched_us long, rideable boolean")
+        # one packed value: a list state is read and written row by row
+        self.fetches = handle.getValueState("fetches", "start_fetched_rideable binary")
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        columns = ["start_us", "fetched_us", "rideable"]
-        known = pd.DataFrame(list(self.fetches.get()) if self.fetches.exists() else [], columns=columns)
-        landed = [frame[columns] for frame in rows]
-        seen = pd.concat([known, *landed] if len(known) else landed)
-        seen = seen.astype({"start_us": "int64", "fetched_us": "int64", "rideable": "bool"})
-        # periods of the same hour and fetch must all be rideable; rows come out in order
-        seen = seen.groupby(["start_us", "fetched_us"], as_index=False)["rideable"].min()
-        if len(seen) == len(known) and (seen["rideable"].to_numpy() == known["rideable"].to_numpy()).all():
+        known = self.fetches.get()[0] if self.fetches.exists() else b""
+        known = np.frombuffer(known, dtype="<i8").reshape(-1, 3)
+        seen = np.concatenate([known, *(frame[["start_us", "fetched_us", "rideable"]].to_numpy("<i8") for frame in rows)])
+        # in order of hour and fetch; periods of the same hour and fetch must all be rideable, so the unfit come first
+        seen = seen[np.lexsort(seen.T[::-1])]
+        seen = seen[np.append(True, (seen[1:, :2] != seen[:-1, :2]).any(axis=1))]
+        if np.array_equal(seen, known):
             return
-        self.fetches.put(list(seen.itertuples(index=False, name=None)))
-        before = seen.shift()
-        changed = (seen["start_us"] == before["start_us"]) & (seen["rideable"] != before["rideable"])
-        alerts = seen[changed].assign(previous_us=before["fetched_us"][changed])
-        alerts = pd.concat([alerts.astype(object), pd.DataFrame([[None] * 4], columns=alerts.columns)])
-        whole = {name: alerts[name].astype("Int64") for name in ("start_us", "fetched_us", "previous_us")}
-        yield pd.DataFrame({"url": key[0], "start_day": key[1], **whole, "rideable": alerts["rideable"].astype("boolean")})
+        self.fetches.update((seen.tobytes(),))
+        before, after = seen[:-1], seen[1:]
+        changed = (after[:, 0] == before[:, 0]) & (after[:, 2] != before[:, 2])
+        start, fetched, rideable = after[changed].T.tolist()
+        alerts = {"start_us": start, "fetched_us": fetched, "previous_us": before[changed, 1].tolist()}
+        whole = {name: pd.array([*values, None], dtype="Int64") for name, values in alerts.items()}
+        yield pd.DataFrame({"url": key[0], "start_day": key[1], **whole, "rideable": pd.array([*map(bool, rideable), None], dtype="boolean")})
 
     def close(self) -> None:
         pass
@@ -109,7 +111,8 @@ def _landing_documents(spark: SparkSession, landing_dir: str, schema: T.StructTy
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return accepted(triage(reader.parquet(landing_dir)), "hourly")
+    # a landed file is read by few tasks however many documents it holds, so they are dealt out before they are parsed
+    return accepted(triage(redistribute(reader.parquet(landing_dir), keys=["url", "fetched_at"])), "hourly")
 
 
 def forecast_stream(
