@@ -1,4 +1,4 @@
-"""Forecast streams: late documents, restarts, and which keys a micro-batch touches."""
+"""Streams: late documents, restarts, and what a micro-batch touches and moves."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ import json
 
 import pytest
 
+from velolake.plans import incidents as inc
 from velolake.session import run_label, stream_checkpoint, warehouse_dir
 from velolake.sources.tables import TableStore
+from velolake.streaming import incremental
 from velolake.streaming import keyed_forecasts as kf
 
 URL = "https://api.example/gridpoints/X/{},1/forecast/hourly"
@@ -75,3 +77,18 @@ def test_late_documents_correct_the_alerts_around_them(landing):
         (hour(10), False, hour(8)), (hour(11), True, hour(10)), (hour(12), False, hour(11))]
     # the earliest forecast was dry too, but another document of the same fetch says wet: no hour was fit before 11
     assert alerts(landing(kf.ride_alerts, _response(1, 8, sky=wet))) == [(hour(11), True, hour(10)), (hour(12), False, hour(11))]
+
+
+def test_a_day_is_rebuilt_without_moving_its_calls(spark):
+    """Calls of one day landed in two batches; each is written again by the task that reads it."""
+    store, day = TableStore(spark, run_label("rebuild_test")), _dt.date(2024, 3, 10)
+    gazetteer = spark.createDataFrame([("1 Main St, Dallas, TX", 32.7, -96.8)], "address string, latitude double, longitude double")
+    for batch in (0, 1):
+        made_up = [(*(f"{name} {batch}" for name in inc.FEED_COLUMNS), day, batch)]
+        calls = spark.createDataFrame(made_up, [*inc.FEED_COLUMNS, "load_date", "batch_id"])
+        store.replace_partitions(calls, incremental.LANDED_CALLS, ["load_date", "batch_id"])
+    for _ in range(2):  # a rebuilt day replaces its old rows
+        incremental.refresh_days(store, gazetteer, [day])
+        bronze = store.read(inc.BRONZE)
+        assert sorted(row["incident_number"] for row in bronze.collect()) == ["incident_number 0", "incident_number 1"]
+        assert len(bronze.inputFiles()) == 2

@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 from velolake.session import session_setting
 
+# Files that one task may have open at once; with more partitions than these it sorts its rows by partition.
+GATHERED_WRITERS = 64
+
 
 def _sql_literal(value) -> str:
     if value is None:
@@ -126,10 +129,14 @@ class TableStore:
             return
         self.replace_partitions(rows.withColumn(column, F.lit(value)), name, column)
 
-    def replace_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
-        """Replace every partition present in ``df``; other partitions are kept."""
+    def replace_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str], gathered: bool = False) -> None:
+        """Replace every partition present in ``df``; other partitions are kept.
+
+        ``gathered`` says that the rows come from a table with the same partitions and no step since has
+        shuffled them. Then each task writes the rows that it reads, and none are moved.
+        """
         parts = [columns] if isinstance(columns, str) else list(columns)
-        self._insert(df, name, parts, self._ensure_partitioned(df, name, parts))
+        self._insert(df, name, parts, self._ensure_partitioned(df, name, parts), gathered)
 
     def merge_partitions(self, df: DataFrame, name: str, columns: str | Sequence[str]) -> None:
         """Replace every partition present in ``df``, which may read the table's own old rows."""
@@ -139,20 +146,25 @@ class TableStore:
         self._rename(staging, f"{name}__merged")
         self._finish_swap(name)
 
-    def _insert(self, df: DataFrame, name: str, parts: Sequence[str], data_cols: Sequence[str]) -> None:
+    def _insert(self, df: DataFrame, name: str, parts: Sequence[str], data_cols: Sequence[str], gathered: bool = False) -> None:
         session = df.sparkSession
         view = f"_velolake_{uuid.uuid4().hex[:12]}"
         df.select(*data_cols, *parts).createOrReplaceTempView(view)
         try:
-            with session_setting(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            # a task that reads a few partitions can keep all their files open, and need not sort its rows
+            writers = GATHERED_WRITERS if gathered else session.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            with (
+                session_setting(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+                session_setting(session, "spark.sql.maxConcurrentOutputFileWriters", str(writers)),
+            ):
                 # REBALANCE clusters rows by partition value; adaptive execution then
                 # splits oversized days and merges small ones, so each partition gets a
                 # few right-sized files instead of one file per task
+                hint = "" if gathered else f"/*+ REBALANCE({', '.join(f'`{c}`' for c in parts)}) */ "
                 session.sql(
                     f"INSERT OVERWRITE TABLE {self.qualified(name)} "
                     f"PARTITION ({', '.join(f'`{c}`' for c in parts)}) "
-                    f"SELECT /*+ REBALANCE({', '.join(f'`{c}`' for c in parts)}) */ "
-                    f"{', '.join(f'`{c}`' for c in [*data_cols, *parts])} FROM {view}"
+                    f"SELECT {hint}{', '.join(f'`{c}`' for c in [*data_cols, *parts])} FROM {view}"
                 )
         finally:
             session.catalog.dropTempView(view)

@@ -48,7 +48,8 @@ def refresh_days(store: TableStore, gazetteer: DataFrame, days: list, city: str
     if not days:
         return
     landed = store.read(LANDED_CALLS).where(F.col("load_date").isin(days)).drop("batch_id")
-    store.replace_partitions(inc.bronze_calls(landed, gazetteer, city), inc.BRONZE, inc.DAY)
+    # landed rows lie by day already and stay where they are: the addresses of one city fit into every task
+    store.replace_partitions(inc.bronze_calls(landed, F.broadcast(gazetteer), city), inc.BRONZE, inc.DAY, gathered=True)
     inc.publish_days(store, days)
 
 
